@@ -11,6 +11,11 @@ def all_labels(**conditions: Column) -> Column:
     return F.array_compact(F.array(*_names_where_true(conditions)))
 
 
+def label_list(**conditions: Column) -> Column:
+    """The same names as comma-separated text, which is empty if none holds."""
+    return F.concat_ws(",", *_names_where_true(conditions))
+
+
 def first_label(**conditions: Column) -> Column:
     """The name of the first condition that holds, else null."""
     return F.coalesce(*_names_where_true(conditions))

@@ -6,13 +6,12 @@ may therefore overlap and come late, and after a stop the last one is simply mer
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import exact_timestamp
-from forecourt.operators.dedup import keep_last, null_greatest
+from forecourt.operators.dedup import Order, keep_last, null_greatest
+from forecourt.operators.joins import stack
 from forecourt.plans.issues import without_blanks
 from forecourt.sources.schemas import SCHEMAS, conform
 from forecourt.storage.files import Path, join_path
@@ -34,7 +33,9 @@ def merge_reservations(extract: DataFrame, output: Path, extract_name: str) -> D
     columns = dict.fromkeys(["reservation_id", *SCHEMAS["reservations"]])
     states = rows.selectExpr(*columns, "created_at AS first_created_at")
     path = join_path(output, "current_reservations")
-    return _merge(KeyedTable(rows.sparkSession, path, ["reservation_id"]), states, _newest_version)
+    table = KeyedTable(rows.sparkSession, path, ["reservation_id"])
+    first_saved = F.min("first_created_at").alias("first_created_at")
+    return _merge(table, states, [null_greatest("created_at"), "id"], first_saved)
 
 
 def merge_issue_export(export: DataFrame, output: Path, extract_name: str) -> DataFrame:
@@ -47,34 +48,21 @@ def merge_issue_export(export: DataFrame, output: Path, extract_name: str) -> Da
     _set_aside(rows.where("issue_key IS NULL"), output, "issues_set_aside", extract_name)
     states = rows.withColumn("updated_at", exact_timestamp("updated"))
     table = KeyedTable(rows.sparkSession, join_path(output, "current_issues"), ["issue_key"])
-    return _merge(table, states.select("issue_key", *ISSUE_STATE), _latest_update)
-
-
-def _newest_version(states: DataFrame) -> DataFrame:
-    first_saved = F.min("first_created_at").alias("first_created_at")
-    return keep_last(states, ["reservation_id"], [null_greatest("created_at"), "id"], first_saved)
-
-
-def _latest_update(states: DataFrame) -> DataFrame:
-    return keep_last(states, ["issue_key"], ISSUE_STATE)
+    return _merge(table, states.select("issue_key", *ISSUE_STATE), ISSUE_STATE)
 
 
-def _merge(
-    table: KeyedTable, states: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store the keys whose state ``resolve`` changes; only their stored rows are looked up."""
+def _merge(table: KeyedTable, states: DataFrame, order: Order, *also: Column) -> DataFrame:
+    """Give each key its last state in ``order``, and store the keys for which that is news."""
     states = states.dropna(subset=table.key)
-    if table.exists():
-        stored = table.rows_of(states)
-        before = stored.select(*table.key, F.struct(*states.columns).alias("_before"))
-        changed = (
-            resolve(states.unionByName(stored))
-            .join(before, table.key, "left")
-            .where(~F.struct(*states.columns).eqNullSafe(F.col("_before")))
-        )
-        table.upsert(changed.drop("_before"))
-    else:
-        table.upsert(resolve(states))
+    if not table.exists():
+        table.upsert(keep_last(states, table.key, order, *also))
+        return table.read()
+
+    state = F.struct(*states.columns)
+    contenders = stack([states, table.rows_of(states).withColumn("_stored", F.lit(True))])
+    before = F.first(F.when(F.col("_stored"), state), ignorenulls=True).alias("_before")
+    merged = keep_last(contenders, table.key, order, *also, before)
+    table.upsert(merged.where(~state.eqNullSafe(F.col("_before"))).select(*states.columns))
     return table.read()
 
 

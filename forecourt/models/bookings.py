@@ -17,8 +17,9 @@ from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_tables
 from forecourt.storage.scratch import checkpoint
 
-# The ways in which a booking can be entered.
+# The ways in which a booking can be entered, and the one assumed while there is no history.
 REGISTRATION_TYPES = ("APP", "BROKER", "CALL_CENTER", "COUNTER", "WEB")
+USUAL_REGISTRATION_TYPE = "APP"
 
 _FEATURE_SLOTS = 2**13
 
@@ -72,7 +73,9 @@ def registration_type_model(
     features = ["lead", "length", "time_of_day", "paid_online", "in_instalments"]
     model = _train(booked.where(is_example), "known_type", features)
     predicted = model.predict(booked.where(~is_example), "predicted_type")
-    return predicted.select("reservation_id", "known_type", "predicted_type")
+    return predicted.select("reservation_id", "known_type", "predicted_type").fillna(
+        {"predicted_type": USUAL_REGISTRATION_TYPE}
+    )
 
 
 def _booking_features(reservations: DataFrame, settings: Settings, *also: Column) -> DataFrame:

@@ -7,6 +7,7 @@ trend to the whole network and divides it by each group's recent share of the bo
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +37,26 @@ def network_trend(history: Mapping[int, int], horizon: int) -> list[float]:
 
 
 def weekly_demand_forecast(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE, weeks: Weeks | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = EXAMPLE,
+    first_week: date | None = None,
+    weeks: int = 4,
 ) -> DataFrame:
-    """Each dealer group's forecast and actual bookings for ``weeks``, from the weeks before them.
+    """Each dealer group's forecast and actual bookings for some weeks, from the time before them.
 
-    By default these are the last four complete weeks, so the forecast can be checked at once.
+    Without ``first_week`` these are the last complete weeks, so the forecast can be checked at once.
     """
-    weeks = weeks or Weeks.before(settings.as_of, 4)
-    saves = dated_saves(load_table(spark, source, "reservations"))
+    first = first_week or Weeks.before(settings.as_of, weeks).first
+    horizon = Weeks(first, Weeks.opening_day(first, weeks - 1))
+    return forecast_bookings(load_table(spark, source, "reservations"), horizon)
+
+
+def forecast_bookings(reservations: DataFrame, weeks: Weeks) -> DataFrame:
+    """A row for each of ``weeks`` and each dealer group that had a booking before them."""
+    saves = dated_saves(reservations).select("reservation_id", "group_id", *SAVE_ORDER)
     counts = checkpoint(
-        keep_first(saves.select("reservation_id", "group_id", *SAVE_ORDER), ["reservation_id"], SAVE_ORDER)
+        keep_first(saves, ["reservation_id"], SAVE_ORDER)
         .where("group_id IS NOT NULL")
         .groupBy("group_id", weeks.index_of(F.col("created_at")).alias("week"))
         .count()

@@ -9,8 +9,6 @@ is processed, and any cuts give the same result.
 
 from __future__ import annotations
 
-import json
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -96,6 +94,21 @@ def row_after(*columns: str) -> Measure:
     )
 
 
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Where large groups are cut. All are literals, so a repeated task cuts in the same places.
+
+    Attributes:
+        points: A sorted array of (keys, order) structs.
+        count: The length of that array.
+        is_large: Whether a row belongs to a group that has cuts.
+    """
+
+    points: Column
+    count: int
+    is_large: Column
+
+
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order`` (ascending, nulls first).
@@ -105,8 +118,7 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
-    cut_count: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
     def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -115,74 +127,83 @@ class OrderedGroups:
         This reads the key columns once, and the order columns too if a group is large, so pass
         rows that are cheap to read. The result also serves any rows derived from them.
         """
-        spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        conf = rows.sparkSession.conf
+        slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         rate = _sample_rate(slice_rows)
         sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
         sampled, largest = sizes.agg(total("_size"), F.zeroifnull(F.max("_size"))).first()
 
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        slice_rows = max(slice_rows, int(sampled / rate / slices))
+        slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(slice_rows, int(sampled / rate / min(slices, MAX_SLICES)))
         if largest / rate <= slice_rows:
             return cls(keys, order)
-
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        points = (
-            rows.sample(_sample_rate(slice_rows), seed=0)
-            .select(_position(keys, order).alias("position"), rank.alias("rank"))
-            .where(F.col("rank") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
-        )
-        # The cuts become a literal, so that a task that is run again slices its rows the same way.
-        (text,) = points.agg(F.to_json(F.collect_set("position"), _JSON_OPTIONS)).first()
-        cuts = F.from_json(F.lit(text), ArrayType(points.schema["position"].dataType), _JSON_OPTIONS)
-        count = len(json.loads(text))
-        return cls(keys, order, F.sort_array(cuts), count) if count else cls(keys, order)
+        return cls(keys, order, _find_cuts(rows, keys, order, slice_rows))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """``rows`` with one new column for each measure."""
+        """``rows`` with one new column for each measure, and the number of their ``_slice``.
+
+        A further scan by the same object finds that number and needs no new shuffle.
+        """
+        sliced = self._with_slices(rows)
         if self.cuts is None:
             group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: m.over(m.value, group) for name, m in measures.items()})
+            return sliced.withColumns({n: m.over(m.value, group) for n, m in measures.items()})
 
-        sliced = rows.withColumns({"_group": F.struct(*self.keys), "_slice": self._slice_number()})
         one_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        inside = {name: m.over(m.value, one_slice) for name, m in measures.items()}
-        whole = {name: m.combine(F.col(name), F.col(f"_rest.{name}")) for name, m in measures.items()}
+        inside = {n: m.over(m.value, one_slice) for n, m in measures.items()}
+        whole = {n: m.combine(F.col(n), F.col(f"_rest.{n}")) for n, m in measures.items()}
+        rest = self._across_slices(self._with_slices(rows.where(self.cuts.is_large)), measures)
         return (
             sliced.withColumns(inside)
-            .join(F.broadcast(self._across_slices(sliced, measures)), ["_group", "_slice"], "left")
-            .select(*rows.columns, *named(whole))
+            .join(F.broadcast(rest), F.struct(*self.keys, "_slice") == F.col("_of"), "left")
+            .select(*sliced.columns, *named(whole))
         )
 
-    def _slice_number(self) -> Column:
-        """How many cuts are at or before a row, by binary search."""
-        position = _position(self.keys, self.order)
-        strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_behind = F.get(self.cuts, passed + stride - 1) <= position
-            return F.when(is_behind, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def _across_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a cut group learns from the others; at most two rows per cut."""
-        number = F.col("_slice")
-        borders = (F.get(self.cuts, at)["key"] == F.col("_group") for at in (number - 1, number))
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row of a large group, by binary search."""
+        if "_slice" in rows.columns:
+            return rows
+        rows = rows.withColumn("_slice", F.lit(0))
+        if self.cuts is not None:
+            passed, position = F.col("_slice"), F.struct(*self.keys, *self.order)
+            for stride in (1 << bit for bit in reversed(range(self.cuts.count.bit_length()))):
+                is_behind = F.get(self.cuts.points, passed + (stride - 1)) <= position
+                advance = F.when(self.cuts.is_large & is_behind, stride).otherwise(0)
+                rows = rows.withColumn("_slice", passed + advance)
+        return rows
+
+    def _across_slices(self, large: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice of a large group learns from the others; at most two rows per cut."""
         order = F.struct(*self.order)
-        summaries = (
-            sliced.where(operator.or_(*borders))
-            .groupBy("_group", "_slice")
-            .agg(*named({name: m.summarise(m.value, order) for name, m in measures.items()}))
+        summaries = large.groupBy("_slice", *self.keys).agg(
+            *named({n: m.summarise(m.value, order) for n, m in measures.items()})
+        )
+        group = Window.partitionBy(*self.keys).orderBy("_slice")
+        rest = named({n: m.over(F.col(n), group) for n, m in measures.items()})
+        return summaries.select(
+            F.struct(*self.keys, "_slice").alias("_of"), F.struct(*rest).alias("_rest")
         )
-        group = Window.partitionBy("_group").orderBy("_slice")
-        rest = named({name: m.over(F.col(name), group) for name, m in measures.items()})
-        return summaries.select("_group", "_slice", F.struct(*rest).alias("_rest"))
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> Cuts | None:
+    """Take evenly spaced rows of each group's sample. Small groups have too few to yield one."""
+    fingerprint = F.xxhash64(*keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    picked = (
+        rows.sample(_sample_rate(slice_rows), seed=0)
+        .select(*keys, F.struct(*keys, *order).alias("_point"), rank.alias("_rank"))
+        .where(F.col("_rank") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
+    )
+    points = F.sort_array(F.collect_set("_point"))
+    text, count, large = picked.agg(
+        F.to_json(points, _JSON_OPTIONS), F.size(points), F.collect_set(fingerprint)
+    ).first()
+    if not count:
+        return None
+    literal = F.from_json(F.lit(text), ArrayType(picked.schema["_point"].dataType), _JSON_OPTIONS)
+    return Cuts(F.sort_array(literal), count, fingerprint.isin(large))
 
 
 def _sample_rate(slice_rows: int) -> float:

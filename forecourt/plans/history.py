@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import totals
+from forecourt.functions.bitsets import BLOCK_BITS, has_bit, range_bits
 from forecourt.functions.records import RENTAL_END, RENTAL_START, has_active_status, is_active
 from forecourt.functions.spans import Span
 from forecourt.operators.dedup import keep_first
@@ -101,23 +103,25 @@ def report_restatement(
     Later cancellations and confirmations are why a rerun differs from the report of the time.
     """
     weeks = settings.past_weeks
-    # A version stood at the ends of a run of weeks. Runs are far fewer than versions, so a
-    # reservation's set of them is bounded by the calendar however often it was saved.
-    first, after = (weeks.first_ending_from(F.col(name)) for name in ("created_at", "deleted_at"))
-    run = F.struct(first.alias("first"), after.alias("after"))
+    # Which week a reservation belongs to is only known once all its versions have been seen, so
+    # the weeks at whose end it stood are gathered as a set of bits.
+    saved, removed = (weeks.first_ending_from(F.col(time)) for time in ("created_at", "deleted_at"))
+    blocks = (
+        F.bit_or(F.when(has_active_status(), range_bits(saved, removed, block)).otherwise(0))
+        for block in range(math.ceil(len(weeks) / BLOCK_BITS))
+    )
     lives = (
         load_table(spark, source, "reservations")
         .where("reservation_id IS NOT NULL")
         .groupBy("reservation_id")
         .agg(
             booked_at(settings),
-            F.collect_set(F.when(has_active_status() & (first < after), run)).alias("runs"),
+            F.array(*blocks).alias("weeks_standing"),
             (F.count_if(is_active()) > 0).alias("stands"),
         )
     )
     booked, _ = split_by_period(lives, Span.of("booked_at", "booked_at"), weeks)
-    week = weeks.index_of(F.col("booked_at"))
-    stood = F.exists("runs", lambda run: (run["first"] <= week) & (week < run["after"]))
+    stood = has_bit(F.col("weeks_standing"), weeks.index_of(F.col("booked_at")))
     counts = (
         booked.withColumn("stood", stood)
         .groupBy("week_start")

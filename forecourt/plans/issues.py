@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.labels import all_labels
+from forecourt.functions.labels import label_list
 from forecourt.functions.text import blank_as_null, key_number, leading_date, recode, report_date
 from forecourt.operators.joins import stack
 from forecourt.operators.numbering import number_rows
@@ -44,13 +44,13 @@ def split_issues(issues: DataFrame, settings: Settings) -> tuple[DataFrame, Data
     status = reported_status(settings)
     is_done = status == DONE
     created, updated = leading_date("created"), leading_date("updated")
-    reasons = all_labels(
+    reasons = label_list(
         malformed_key=key_number("issue_key").isNull(),
         malformed_created=F.isnotnull("created") & created.isNull(),
         malformed_updated=is_done & F.isnotnull("updated") & updated.isNull(),
     )
     checked = issues.withColumn("reasons", reasons)
-    report = checked.where("size(reasons) = 0").select(
+    report = checked.where("reasons = ''").select(
         F.col("security_level").alias("region"),
         "issue_type",
         F.col("issue_key").alias("issue_id"),
@@ -60,7 +60,7 @@ def split_issues(issues: DataFrame, settings: Settings) -> tuple[DataFrame, Data
         report_date(created).alias("reported_date"),
         F.when(is_done, report_date(updated)).alias("resolved_date"),
     )
-    return report, checked.where("size(reasons) > 0")
+    return report, checked.where("reasons != ''")
 
 
 def issue_status_report(
@@ -76,8 +76,9 @@ def issue_status_report(
     rows whose key or dates are malformed.
     """
     rows, rejected = split_issues(load_issues(spark, source), settings)
-    report = number_rows(rows, [key_number("issue_id"), *map(F.asc_nulls_last, rows.columns)])
-    parts = {"report": report, "quarantine": rejected.withColumn("reasons", _as_text("reasons"))}
+    keyed = rows.select(key_number("issue_id").alias("number"), "*")
+    report = number_rows(keyed, [F.asc_nulls_last(column) for column in keyed.columns])
+    parts = {"report": report.drop("number"), "quarantine": rejected}
     output = output or scratch_folder(spark)
     return publish_bundle(parts, output, "issue_status", settings.run_date, file_format)["report"]
 
@@ -85,9 +86,7 @@ def issue_status_report(
 def rejected_issues(spark: SparkSession, source: Source, settings: Settings = EXAMPLE) -> DataFrame:
     """The exported rows that the status report leaves out, with what is wrong with each."""
     _, rejected = split_issues(load_issues(spark, source), settings)
-    return rejected.select(
-        "issue_key", "status", "created", "updated", _as_text("reasons").alias("reasons")
-    )
+    return rejected.select("issue_key", "status", "created", "updated", "reasons")
 
 
 def issue_report_profile(
@@ -117,7 +116,3 @@ def values_in_use(spark: SparkSession, source: Source, settings: Settings = EXAM
     )
     lists = (rows.unpivot([], None, "list_name", "value") for rows in (locations, issues))
     return stack(lists).distinct()
-
-
-def _as_text(reasons: str) -> Column:
-    return F.array_join(reasons, ",")

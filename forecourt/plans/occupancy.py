@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.bitsets import BLOCK_BITS, range_bits
 from forecourt.functions.records import RENTAL_END, RENTAL_START, is_active, rental_span
 from forecourt.functions.spans import moment
 from forecourt.operators.joins import skew_join
@@ -19,9 +20,6 @@ from forecourt.plans import dimensions
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_tables
 
-_BLOCK_DAYS = 63
-_MASKS = ("out", "pickups", "returns")
-
 
 def daily_station_occupancy(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
@@ -34,11 +32,11 @@ def daily_station_occupancy(
     per_vehicle = (
         skew_join(assigned, calendars, "reservation_id")
         .groupBy("pickup_station_id", "vehicle_id", "block")
-        .agg(*_united_masks())
+        .agg(*(F.bit_or(days).alias(days) for days in ("out", "pickups", "returns")))
     )
-    day = F.date_add(moment(weeks.first), F.expr(f"int(block * {_BLOCK_DAYS} + bit)"))
+    day = F.date_add(moment(weeks.first), F.expr(f"int(block * {BLOCK_BITS} + bit)"))
     return (
-        per_vehicle.selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS bit")
+        per_vehicle.selectExpr("*", f"explode(sequence(0, {BLOCK_BITS - 1})) AS bit")
         .where("getbit(out, bit) = 1")
         .groupBy(F.col("pickup_station_id").alias("station_id"), day.alias("rental_date"))
         .agg(
@@ -51,38 +49,17 @@ def daily_station_occupancy(
 
 def _rental_calendars(reservations: DataFrame, first_day: date, days: int) -> DataFrame:
     """For each reservation and block of days: the days it covers, starts on and ends on."""
-    origin = moment(first_day)
-    blocks = f"sequence(greatest(first, 0) DIV {_BLOCK_DAYS}, least(last, {days - 1}) DIV {_BLOCK_DAYS})"
+    first, last = (F.datediff(time, moment(first_day)) for time in (RENTAL_START, RENTAL_END))
+    first_shown, last_shown = F.greatest(first, F.lit(0)), F.least(last, F.lit(days - 1))
+    blocks = F.sequence(F.floor(first_shown / BLOCK_BITS), F.floor(last_shown / BLOCK_BITS))
+    block = F.col("block")
     return (
-        reservations.where(is_active() & rental_span().is_ordered())
-        .select(
-            "reservation_id",
-            F.datediff(RENTAL_START, origin).alias("first"),
-            F.datediff(RENTAL_END, origin).alias("last"),
-        )
-        .where(f"first < {days} AND last >= 0")
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .withColumns(
-            {
-                "out": _day_mask("first", f"least(last, {days - 1})"),
-                "pickups": _day_mask("first", "first"),
-                "returns": _day_mask("last", "last"),
-            }
-        )
+        reservations.where(is_active() & rental_span().is_ordered() & (first_shown <= last_shown))
+        .withColumn("block", F.explode(blocks))
         .groupBy("reservation_id", "block")
-        .agg(*_united_masks())
+        .agg(
+            F.bit_or(range_bits(first_shown, last_shown + 1, block)).alias("out"),
+            F.bit_or(range_bits(first, first + 1, block)).alias("pickups"),
+            F.bit_or(range_bits(last, last + 1, block)).alias("returns"),
+        )
     )
-
-
-def _day_mask(first: str, last: str) -> Column:
-    """The bits of the row's block for the days numbered ``first`` through ``last``."""
-
-    def days_before(day: str) -> str:
-        count = f"least(greatest({day} - block * {_BLOCK_DAYS}, 0), {_BLOCK_DAYS})"
-        return f"~shiftleft(-1L, int({count}))"
-
-    return F.expr(f"{days_before(f'{last} + 1')} ^ {days_before(first)}")
-
-
-def _united_masks() -> list[Column]:
-    return [F.bit_or(mask).alias(mask) for mask in _MASKS]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from forecourt.sources.schemas import SCHEMAS, TEXT, Schema, ddl
 from forecourt.sources.tracker import HEADERS
 from forecourt.storage.files import Path
-from forecourt.storage.reports import CSV_OPTIONS
+from forecourt.storage.formats import READ_OPTIONS
 
 
 def arriving_rows(
@@ -29,7 +29,7 @@ def arriving_exports(
     Any other header stops the stream rather than being misread.
     """
     reader = _reader(spark, dict.fromkeys(HEADERS, TEXT), files_per_batch)
-    exports = reader.options(**CSV_OPTIONS).csv(os.fspath(folder), enforceSchema=False)
+    exports = reader.options(**READ_OPTIONS["csv"]).csv(os.fspath(folder), enforceSchema=False)
     return exports.withColumnsRenamed(HEADERS)
 
 

@@ -85,14 +85,14 @@ SCHEMAS: Mapping[str, Schema] = {
     },
 }
 
-# The physical types that may stand for each declared type. Databases hand over flags as booleans
-# and unsigned integers as decimals.
+# The physical types that may stand for each declared type. Databases hand over flags as booleans,
+# unsigned integers as decimals, and sometimes times as ISO text.
 _WHOLE_NUMBERS = r"boolean|tinyint|smallint|int|bigint|decimal\(\d+,0\)"
 _ACCEPTED_TYPES = {
     ID: _WHOLE_NUMBERS,
     INT: _WHOLE_NUMBERS,
     TEXT: r"string.*|(var)?char\(\d+\)",
-    TIME: r"timestamp_ntz|timestamp|date",
+    TIME: r"timestamp_ntz|timestamp|date|string",
 }
 
 

@@ -7,6 +7,7 @@ files; here files are grouped by their header and each group is read with its ow
 
 from __future__ import annotations
 
+import csv
 import os
 import re
 from collections import defaultdict
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import stack
 from forecourt.sources.schemas import SchemaError
 from forecourt.storage.files import Path
-from forecourt.storage.reports import CSV_OPTIONS
+from forecourt.storage.formats import READ_OPTIONS
 
 # The headers of the export that are used, and the columns they become.
 HEADERS = {
@@ -33,6 +34,10 @@ HEADERS = {
     "Updated": "updated",
 }
 
+# Quoted line breaks can spread a header over several lines.
+_MAX_HEADER_LINES = 100
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class TrackerExport:
@@ -52,29 +57,43 @@ class TrackerExport:
 
     def _files_by_header(self, spark: SparkSession) -> list[list[str]]:
         """The files, grouped by their first line. One short row per file is collected."""
-        lines = spark.read.text(os.fspath(self.path)).where("_metadata.file_block_start = 0")
+        lines = _lines(spark, os.fspath(self.path)).where("_metadata.file_block_start = 0")
+        # A line that leaves a quote open is only part of a header, so its file stands alone.
+        is_whole = F.regexp_count("value", F.lit('"')) % 2 == 0
+        layout = F.xxhash64("value", F.when(~is_whole, F.col("file")))
         first_lines = (
-            lines.selectExpr(
-                "_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS at"
+            lines.select(
+                F.col("_metadata.file_path").alias("file"),
+                F.monotonically_increasing_id().alias("place"),
+                "value",
             )
-            .groupBy("file_path")
-            .agg(F.min_by("line", "at"))
+            .groupBy("file")
+            .agg(F.min_by(layout, "place"))
         )
         files = defaultdict(list)
-        for uri, first_line in sorted(first_lines.collect()):
-            files[first_line].append(unquote(uri))
+        for uri, fingerprint in sorted(first_lines.collect()):
+            files[fingerprint].append(unquote(uri))
         return list(files.values())
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Physical lines, each with its carriage return if it has one."""
+    return spark.read.text(path, lineSep="\n")
+
+
 def _read_alike(spark: SparkSession, files: list[str]) -> DataFrame:
     """Read files that share a header. Of a repeated header, the first column is taken."""
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    header = list(spark.read.options(**CSV_OPTIONS).csv(paths[0], header=False).first() or ())
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+    lines = [f"{line}\n" for (line,) in _lines(spark, paths[0]).take(_MAX_HEADER_LINES)]
+    records = csv.reader(lines, strict=True)
+    header = next(records)
     if missing := [name for name in HEADERS if name not in header]:
         raise SchemaError(f"The export {files[0]} lacks the columns {missing}")
 
     schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    rows = spark.read.options(**CSV_OPTIONS).csv(paths, schema)
+    # Left to detect the line end, the parser would also rewrite those inside quoted text.
+    line_end = "\r\n" if lines[records.line_num - 1].endswith("\r\n") else "\n"
+    rows = spark.read.options(**READ_OPTIONS["csv"]).csv(paths, schema, lineSep=line_end)
     return rows.selectExpr(
         *(f"nullif(field_{header.index(name)}, '') AS {column}" for name, column in HEADERS.items())
     )

@@ -62,7 +62,7 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in ``keys``."""
-        return self.read().join(keys.select(*self.key), self.key, "left_semi")
+        return self.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the rows of every key in ``rows``; all other keys stay as they are."""

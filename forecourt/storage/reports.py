@@ -9,19 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import concurrently
 from forecourt.storage.files import Folder, Path, join_path
+from forecourt.storage.formats import READ_OPTIONS, WRITE_OPTIONS
 from forecourt.storage.versions import VersionedFolder
 
-# CSV as spreadsheets read and write it: a header, doubled quotes, and line breaks inside quotes.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-
 
 def dated_path(output: Path, name: str, run_date: date) -> str:
     return join_path(output, f"{name}_{run_date.isoformat()}")
@@ -58,7 +48,7 @@ def publish_bundle(
             path = join_path(bundle, report)
             _write(reports[report], path, file_format)
             reader = spark.read.schema(reports[report].schema)
-            return reader.load(path, file_format, **FORMAT_OPTIONS[file_format])
+            return reader.load(path, file_format, **READ_OPTIONS[file_format])
 
         return concurrently(spark, write, reports)
 
@@ -68,7 +58,7 @@ def read_report(
 ) -> DataFrame:
     """The current report of that name and date. The columns of a CSV report come back as text."""
     path = VersionedFolder(spark, dated_path(output, name, run_date)).current()
-    return spark.read.load(path, file_format, **FORMAT_OPTIONS[file_format])
+    return spark.read.load(path, file_format, **READ_OPTIONS[file_format])
 
 
 def read_bundle(
@@ -78,11 +68,11 @@ def read_bundle(
     bundle = VersionedFolder(spark, dated_path(output, name, run_date)).current()
 
     def read(report: str) -> DataFrame:
-        return spark.read.load(join_path(bundle, report), file_format, **FORMAT_OPTIONS[file_format])
+        return spark.read.load(join_path(bundle, report), file_format, **READ_OPTIONS[file_format])
 
     reports = [entry for entry in Folder(spark, bundle).names() if entry[0] not in "._"]
     return concurrently(spark, read, reports)
 
 
 def _write(rows: DataFrame, path: str, file_format: str) -> None:
-    rows.write.save(path, file_format, **FORMAT_OPTIONS[file_format])
+    rows.write.save(path, file_format, **WRITE_OPTIONS[file_format])
