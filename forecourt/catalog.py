@@ -14,6 +14,7 @@ from forecourt.plans import (
     estimates,
     facts,
     fleet,
+    fleet_history,
     history,
     issue_trends,
     issues,
@@ -25,7 +26,7 @@ from forecourt.plans import (
     vehicle_use,
     weekly,
 )
-from forecourt.quality import consistency, join_audits, validation
+from forecourt.quality import consistency, follow_ups, join_audits, timeliness, validation
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -49,6 +50,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         fleet.fleet_by_dealer,
         fleet.fleet_rollup,
         fleet.rentable_fleet,
+        fleet_history.weekly_fleet_history,
+        fleet_history.vehicle_transfers,
         master_data.first_assignments,
         master_data.last_vehicle_versions,
         master_data.newest_local_models,
@@ -98,6 +101,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         consistency.orphan_reference_audit,
         consistency.status_reconciliation,
         consistency.excluded_location_leaks,
+        follow_ups.payment_audit,
+        follow_ups.overdue_rentals,
+        timeliness.late_arrivals,
         booking_models.cancellation_risk_model,
         booking_models.registration_type_model,
         demand.weekly_demand_forecast,

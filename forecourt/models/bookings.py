@@ -42,7 +42,7 @@ def cancellation_risk_model(
     )
     model = _train(booked.where("is_past"), "canceled", ["dealer_group", "lead", "length", "entry"])
     scored = model.probability(booked.where("NOT is_past"), "risk", of=True)
-    return scored.select("reservation_id", "canceled", "risk")
+    return scored.select("reservation_id", "canceled", F.round("risk", 6).alias("risk"))
 
 
 def registration_type_model(
@@ -102,5 +102,6 @@ def _train(examples: DataFrame, label: str, features: Sequence[str]) -> Classifi
     encoder = FeatureHasher(
         inputCols=features, categoricalCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    # Unscaled, the penalty pulls rare categories towards the average more than common ones.
+    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
     return Classifier.train(examples.select(label, *features), label, encoder, learner)

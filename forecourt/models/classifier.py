@@ -34,9 +34,10 @@ class Classifier:
         """Learn ``label`` from the other columns, which ``encoder`` turns into ``features``.
 
         Equal examples are counted first, so the learner's passes run over one weighted row per
-        different example instead of over the whole history.
+        different example instead of over the whole history, and in the same order every time.
         """
-        counted = checkpoint(examples.groupBy(*examples.columns).agg(F.count("*").alias("weight")))
+        counted = examples.groupBy(*examples.columns).agg(F.count("*").alias("weight"))
+        counted = checkpoint(counted.sortWithinPartitions(*examples.columns))
         found = counted.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)
         classes = [value for (value,) in found]
         if len(classes) > MAX_CLASSES:

@@ -73,7 +73,7 @@ def forecast_bookings(reservations: DataFrame, weeks: Weeks) -> DataFrame:
         F.struct(
             F.lit(day).alias("week_start"),
             total("count", where=week == number).alias("actual_count"),
-            (share * expected).alias("forecast_count"),
+            F.round(share * expected, 6).alias("forecast_count"),
         )
         for number, (day, expected) in enumerate(
             zip(weeks.days(), network_trend(network, len(weeks)), strict=True)

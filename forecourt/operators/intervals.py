@@ -77,8 +77,9 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], owner: str) ->
         *keys, "struct(*) AS a", f"explode({blocks}) AS block"
     )
     later = numbered.selectExpr(*keys, "struct(*) AS b", f"number DIV {_PARTNER_BLOCK} AS block")
+    # A broadcast would leave all of a busy key's pairs to the few tasks that hold its intervals.
     return (
-        skew_join(earlier, later, *keys, "block")
+        skew_join(earlier, later.hint("merge"), *keys, "block")
         .where("b.number > a.number AND b.number <= a.last_partner")
         .selectExpr(
             *keys,

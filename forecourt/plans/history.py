@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import totals
 from forecourt.functions.bitsets import BLOCK_BITS, has_bit, range_bits
-from forecourt.functions.records import RENTAL_END, RENTAL_START, has_active_status, is_active
+from forecourt.functions.periods import Periods
+from forecourt.functions.records import (
+    RENTAL_END,
+    RENTAL_START,
+    has_active_status,
+    is_active,
+    is_live,
+)
 from forecourt.functions.spans import Span
-from forecourt.operators.dedup import keep_first
+from forecourt.operators.dedup import keep_first, keep_last, null_greatest
 from forecourt.operators.quantiles import median, ranked_values
 from forecourt.operators.scans import (
     Measure,
@@ -45,6 +52,24 @@ def first_saves(reservations: DataFrame, *also: Column) -> DataFrame:
     return keep_first(saves, ["reservation_id"], SAVE_ORDER, *also)
 
 
+def current_versions(reservations: DataFrame, *columns: str) -> DataFrame:
+    """These columns of each reservation's newest live version; an undated one counts as newest."""
+    live = reservations.where(is_live() & F.isnotnull("reservation_id"))
+    versions = live.select("reservation_id", *columns, *SAVE_ORDER)
+    newest = keep_last(versions, ["reservation_id"], [null_greatest("created_at"), "id"])
+    return newest.drop(*SAVE_ORDER)
+
+
+def periods_standing(periods: Periods, where: Column | bool = True) -> Column:
+    """Aggregate over versions: the periods at whose end one of them was live, as a set of bits."""
+    saved, removed = (periods.first_ending_from(F.col(at)) for at in ("created_at", "deleted_at"))
+    blocks = (
+        F.bit_or(F.when(F.lit(where), range_bits(saved, removed, block)).otherwise(0))
+        for block in range(math.ceil(len(periods) / BLOCK_BITS))
+    )
+    return F.array(*blocks)
+
+
 def lead_time() -> Span:
     """From saving a version to the start of its rental."""
     return Span.of("created_at", RENTAL_START)
@@ -104,19 +129,14 @@ def report_restatement(
     """
     weeks = settings.past_weeks
     # Which week a reservation belongs to is only known once all its versions have been seen, so
-    # the weeks at whose end it stood are gathered as a set of bits.
-    saved, removed = (weeks.first_ending_from(F.col(time)) for time in ("created_at", "deleted_at"))
-    blocks = (
-        F.bit_or(F.when(has_active_status(), range_bits(saved, removed, block)).otherwise(0))
-        for block in range(math.ceil(len(weeks) / BLOCK_BITS))
-    )
+    # all the weeks at whose end it stood are gathered.
     lives = (
         load_table(spark, source, "reservations")
         .where("reservation_id IS NOT NULL")
         .groupBy("reservation_id")
         .agg(
             booked_at(settings),
-            F.array(*blocks).alias("weeks_standing"),
+            periods_standing(weeks, where=has_active_status()).alias("weeks_standing"),
             (F.count_if(is_active()) > 0).alias("stands"),
         )
     )

@@ -1,6 +1,6 @@
 """The fleet reports and the views of the master data."""
 
-from forecourt.plans.sql.common import ASSIGNED, MODELS, OFFERS, STATIONS
+from forecourt.plans.sql.common import ASSIGNED, MODELS, OFFERS, STATIONS, WEEKS
 
 _FLEET = f"""{STATIONS},
 fleet AS (
@@ -52,6 +52,25 @@ FROM fleet WHERE country_name IS NOT NULL AND standard_model IS NOT NULL
 GROUP BY country_name, standard_model
 """
 
+WEEKLY_FLEET_HISTORY = f"""
+WITH {WEEKS}
+SELECT group_id, week_start, count(DISTINCT vehicle_id) AS vehicle_count
+FROM vehicles JOIN weeks ON created_at <= closes AND (deleted_at IS NULL OR deleted_at > closes)
+WHERE group_id IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY ALL
+"""
+
+VEHICLE_TRANSFERS = """
+SELECT *, count(*) AS transfer_count
+FROM (
+    SELECT date_trunc('month', created_at)::DATE AS month_start,
+           lag(station_id) OVER life AS from_station_id, station_id AS to_station_id
+    FROM vehicles
+    WHERE vehicle_id IS NOT NULL AND station_id IS NOT NULL AND created_at IS NOT NULL
+    WINDOW life AS (PARTITION BY vehicle_id ORDER BY created_at, seq)
+)
+WHERE from_station_id <> to_station_id GROUP BY ALL
+"""
+
 FIRST_ASSIGNMENTS = f"""
 WITH {ASSIGNED}
 SELECT seq, reservation_id, vehicle_id, pickup_station_id FROM assigned

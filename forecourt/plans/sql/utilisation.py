@@ -67,6 +67,15 @@ registered_per_plan AS (
     SELECT v.* FROM registered v JOIN chargevehicle o USING (vehicle_id) WHERE o.deleted_at IS NULL
 )"""
 
+REGIONAL_REGISTRATIONS = f"""
+WITH {REGISTERED}
+SELECT *, greatest(created_at, {MONTH_START}) AS available_from FROM (
+    SELECT 'A' AS region, created_at FROM registered
+    UNION ALL
+    SELECT 'B', created_at FROM registered_per_plan
+)
+"""
+
 
 def _available(fleet: str, opens: str, closes: str) -> str:
     seconds = f"{micros(f'greatest(created_at, {opens})', closes)} // {SECOND}"

@@ -11,9 +11,9 @@ from forecourt.functions.aggregates import total
 from forecourt.functions.labels import first_label
 from forecourt.functions.records import is_live
 from forecourt.functions.text import fold_ascii
-from forecourt.operators.dedup import keep_last, null_greatest
 from forecourt.operators.joins import stack
 from forecourt.plans import dimensions
+from forecourt.plans.history import current_versions
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_tables
 
@@ -76,15 +76,11 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 def status_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The reservations that the core and fleet databases disagree on, or that one of them lacks."""
     tables = load_tables(spark, source, "reservations", "reservation_short")
-    core, fleet = (rows.where(is_live() & F.isnotnull("reservation_id")) for rows in tables.values())
-    newest = keep_last(
-        core.select("reservation_id", "reservation_status", "created_at", "id"),
-        ["reservation_id"],
-        [null_greatest("created_at"), "id"],
-    )
+    core = current_versions(tables["reservations"], "reservation_status")
+    fleet = tables["reservation_short"].where(is_live() & F.isnotnull("reservation_id"))
     claims = stack(
         [
-            newest.selectExpr("reservation_id", "reservation_status AS status", "true AS in_core"),
+            core.selectExpr("reservation_id", "reservation_status AS status", "true AS in_core"),
             fleet.selectExpr("reservation_id", "reservation_status AS status", "false AS in_core"),
         ]
     )

@@ -1,6 +1,6 @@
 """Each check stated in plain DuckDB SQL, under the example settings, for the tests to compare."""
 
-from forecourt.plans.sql.common import FACTS, STATIONS
+from forecourt.plans.sql.common import DAY, FACTS, SECOND, STATIONS, WEEK_END, micros
 
 RESERVATION_VALIDATION = """
 WITH checked AS (
@@ -130,14 +130,17 @@ ORPHAN_REFERENCE_AUDIT = " UNION ALL ".join(
     for table, column, targets in _POINTERS
 )
 
-STATUS_RECONCILIATION = """
-WITH core AS (
-    SELECT reservation_id, id, reservation_status AS core_status FROM reservations
-    WHERE deleted_at IS NULL AND reservation_id IS NOT NULL
+_NEWEST = """
+newest AS (
+    SELECT * FROM reservations WHERE deleted_at IS NULL AND reservation_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY reservation_id ORDER BY created_at DESC NULLS FIRST, id DESC
     ) = 1
-),
+)"""
+
+STATUS_RECONCILIATION = f"""
+WITH {_NEWEST},
+core AS (SELECT reservation_id, id, reservation_status AS core_status FROM newest),
 fleet AS (
     SELECT reservation_id, reservation_status, 1 AS present FROM reservation_short
     WHERE deleted_at IS NULL AND reservation_id IS NOT NULL
@@ -163,3 +166,41 @@ FROM stations l
 JOIN (VALUES ('Test'), ('Headquarters')) t(excluded_name)
   ON lower(trim(name, ' ')) = lower(excluded_name)
 """
+
+PAYMENT_AUDIT = f"""
+WITH {_NEWEST},
+checked AS (
+    SELECT r.reservation_id, reservation_status, count(p.seq) AS payment_count,
+           reservation_status IN ('INUSE', 'RETURNED') AND payment_count = 0 AS unpaid,
+           reservation_status IN ('DELETED', 'CANCELED') AND payment_count > 0 AS not_refunded,
+           count(reservation_count) > count(DISTINCT reservation_count) AS paid_twice,
+           max(reservation_count) > count(DISTINCT reservation_count) FILTER (reservation_count > 0)
+               AS instalment_missing
+    FROM newest r
+    LEFT JOIN payment p ON p.reservation_id = r.reservation_id AND p.deleted_at IS NULL
+    GROUP BY 1, 2
+)
+SELECT reservation_id, finding, reservation_status, payment_count
+FROM checked UNPIVOT (holds FOR finding IN (unpaid, not_refunded, paid_twice, instalment_missing))
+WHERE holds
+"""
+
+OVERDUE_RENTALS = f"""
+WITH {_NEWEST}
+SELECT reservation_id, group_id, reservation_end_time AS due_at,
+       {micros("due_at", WEEK_END)} // {DAY} AS days_overdue
+FROM newest WHERE reservation_status = 'INUSE' AND due_at <= {WEEK_END}
+"""
+
+LATE_ARRIVALS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, date_trunc('month', created_at)::DATE AS month_start,
+           count(*) AS row_count,
+           count(*) FILTER (seen >= created_at + INTERVAL 1 DAY) AS a_day_late,
+           count(*) FILTER (seen >= created_at + INTERVAL 7 DAY) AS a_week_late,
+           count(*) FILTER (created_at < date_trunc('week', seen)) AS after_their_week,
+           max({micros("created_at", "seen")} // {SECOND}) AS max_delay_seconds
+    FROM (SELECT created_at, max(created_at) OVER (ORDER BY {arrival}) AS seen FROM {table})
+    WHERE created_at IS NOT NULL GROUP BY month_start"""
+    for table, arrival in (("reservations", "id"), ("payment", "seq"), ("vehicles", "seq"))
+)

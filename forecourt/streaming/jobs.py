@@ -45,15 +45,17 @@ def track_reservations_by_model(
 ) -> LiveResult:
     """The bookings-by-model report of the week in ``settings``, as reservation versions arrive.
 
-    Assignments, vehicles and rate plans are read from ``source`` once, when the job starts. The
-    saved state is tied to the week, so each week needs a destination of its own.
+    Assignments, vehicles and rate plans are read from ``source`` once, when the job starts. Each
+    reporting week has its own folder in the destination, and starts from the first file.
     """
     tables = load_tables(reservations.sparkSession, source, *facts.ASSIGNMENT_TABLES)
     weights = checkpoint(facts.assignment_weights(tables, settings, "standard_model"))
     this_week = settings.week.span().contains("booked_at")
 
     def shares(booked: DataFrame) -> DataFrame:
-        return booked.join(weights, "reservation_id", "left").select(
+        # A semi-join can broadcast a small batch, where an outer join would shuffle all weights.
+        touched = weights.join(booked, "reservation_id", "left_semi")
+        return booked.join(touched, "reservation_id", "left").select(
             "reservation_id",
             "standard_model",
             F.when(this_week, facts.fact_count()).alias("week_count"),
@@ -61,7 +63,8 @@ def track_reservations_by_model(
         )
 
     booked = facts.bookings(reservations, settings)
-    return maintain_totals(booked, destination, "reservation_id", shares, by="standard_model")
+    folder = destination.through(settings.week)
+    return maintain_totals(booked, folder, "reservation_id", shares, by="standard_model")
 
 
 def track_payment_channels(
@@ -89,9 +92,14 @@ def track_payment_channels(
 def track_reserved_days(
     reservations: DataFrame, destination: Destination, settings: Settings
 ) -> LiveResult:
-    """Each dealer group's reserved days in the weeks from go-live to the one in ``settings``."""
-    days = days_per_week(reservations.where("group_id IS NOT NULL"), settings.past_weeks, "group_id")
-    return upsert_rows(days, destination, ["group_id", "week_start"])
+    """Each dealer group's reserved days in the weeks from go-live to the one in ``settings``.
+
+    Each last week has its own folder in the destination, and starts from the first file. To follow
+    weeks that are still to come, set ``as_of`` to a day after them.
+    """
+    sold = reservations.where("group_id IS NOT NULL")
+    days = days_per_week(sold, settings.past_weeks, "group_id")
+    return upsert_rows(days, destination.through(settings.week), ["group_id", "week_start"])
 
 
 def track_fleet_size(vehicles: DataFrame, destination: Destination) -> LiveResult:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.functions.aggregates import totals
+from forecourt.functions.periods import Weeks
 from forecourt.operators.joins import stack
 from forecourt.session import temporary_conf
 from forecourt.storage.files import Path, join_path
@@ -41,6 +43,10 @@ class Destination:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
+    def through(self, week: Weeks) -> Destination:
+        """A folder inside this one, for state that only holds up to a given reporting week."""
+        return Destination(self.path(f"week_{week.last.isoformat()}"), self.every)
+
 
 @dataclass(frozen=True)
 class LiveResult:
@@ -106,10 +112,10 @@ def maintain_totals(
             _drain(changed)
             return
         # The sums go first: if the job stops in between, the ledger still holds the old shares.
-        new = shares(changed)
-        if not sums.has_batch(batch):
-            sums.replace(adjusted(new), batch)
-        ledger.upsert(new, batch)
+        with _cached(shares(changed)) as new:
+            if not sums.has_batch(batch):
+                sums.replace(adjusted(new), batch)
+            ledger.upsert(new, batch)
 
     return LiveResult(_start_updates(aggregate, store, destination), sums.read)
 
@@ -119,11 +125,8 @@ def _start_updates(
 ) -> StreamingQuery:
     def store_once(changed: DataFrame, batch: int) -> None:
         # Without the cache, every use of the batch would update the state anew.
-        changed.persist()
-        try:
+        with _cached(changed):
             store(changed, batch)
-        finally:
-            changed.unpersist()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store_once)
     return _start(aggregate, writer, destination)
@@ -137,6 +140,14 @@ def _start(rows: DataFrame, writer: DataStreamWriter, destination: Destination)
         return writer.trigger(**trigger).start(checkpointLocation=destination.path("progress"))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _drain(batch: DataFrame) -> None:
     """Run a repeated batch without storing it; its state is only committed once it has run."""
     batch.write.format("noop").mode("append").save()

@@ -55,7 +55,9 @@ TEXTS = [
     "#hash",
     "null",
     "007",
-    "￿",
+    "nul\0byte",
+    "\ufeffmarked",
+    "\uffff",
     "🚗 бронь",
 ]
 ISSUE_KEYS = [f"TASK-{number}" for number in range(1, 40)] + [
@@ -199,7 +201,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             25,
             vehicle_model_id=model,
             standard_model_id=key(5),
-            vehicle_model_name=one_of(["Hatch", "hatch", "Van", "🚗", "￿", ""], nulls=0.15),
+            vehicle_model_name=one_of(["Hatch", "hatch", "Van", "🚗", "\uffff", ""], nulls=0.15),
             is_standard=one_of([0, 0, 0, 1, 1, 2]),
             created_at=time(nulls=0.2),
             deleted_at=deleted,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -63,3 +64,15 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan, as it stands after the result has been computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def jvm_zone(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run a block as if the machine stood in another time zone."""
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(name))
+    try:
+        yield
+    finally:
+        zones.setDefault(before)

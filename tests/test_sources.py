@@ -1,7 +1,6 @@
 import csv
 import random
 import uuid
-from contextlib import contextmanager
 
 import pytest
 
@@ -11,7 +10,7 @@ from forecourt.sources.schemas import SchemaError
 from forecourt.sources.tables import SourceError, load_table
 from forecourt.sources.tracker import HEADERS, TrackerExport
 from tests.awkward_tables import TEXTS
-from tests.helpers import at, bag, executed_plan, rows
+from tests.helpers import at, bag, executed_plan, jvm_zone, rows
 
 
 def embedded_database(spark, *statements):
@@ -24,17 +23,6 @@ def embedded_database(spark, *statements):
     return Database(url, connections=3)
 
 
-@contextmanager
-def jvm_zone(spark, name):
-    zones = spark._jvm.java.util.TimeZone
-    before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone(name))
-    try:
-        yield
-    finally:
-        zones.setDefault(before)
-
-
 @pytest.fixture(scope="module")
 def saves(spark):
     database = embedded_database(
