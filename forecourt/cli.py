@@ -41,8 +41,8 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SETTING_OPTIONS = {
     "as_of": {**_DAY, "help": "report on the last complete period before this day (today, UTC)"},
     "run_date": {**_DAY, "help": "the date in the names of the output (today, UTC)"},
-    "excluded_locations": {"nargs": "*", "metavar": "NAME", "help": "sites left out weekly"},
-    "monthly_excluded_locations": {"nargs": "*", "metavar": "NAME", "help": "sites left out monthly"},
+    "excluded_locations": {"nargs": "*", "metavar": "NAME", "help": "left out of weekly jobs"},
+    "monthly_excluded_locations": {"nargs": "*", "metavar": "NAME", "help": "and of monthly ones"},
 }
 
 # The parameters that only some jobs have. A job gets the options that its signature names.
@@ -100,7 +100,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace, deployment: Depl
     if "source" in _parameters(job):
         inputs["source"] = _source(spark, arguments, deployment)
     destination = Destination(arguments.output, arguments.every)
-    _call(job, destination=destination, settings=deployment.settings, **inputs).query.awaitTermination()
+    started = _call(job, destination=destination, settings=deployment.settings, **inputs)
+    started.query.awaitTermination()
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace, deployment: Deployment) -> Source:

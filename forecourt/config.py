@@ -1,4 +1,4 @@
-"""Reading a deployment's settings and sources from a TOML file; see ``examples/deployment.toml``."""
+"""A deployment's settings and sources, from a TOML file such as ``examples/deployment.toml``."""
 
 from __future__ import annotations
 
@@ -58,10 +58,13 @@ def _database(url: str, options: Mapping[str, Any] | None = None, **rest: Any) -
     def expand(value: Any) -> str:
         return Template(str(value)).substitute(os.environ)
 
-    return Database(expand(url), {key: expand(value) for key, value in (options or {}).items()}, **rest)
+    expanded = {key: expand(value) for key, value in (options or {}).items()}
+    return Database(expand(url), expanded, **rest)
 
 
-def _location(table: str, entry: str | dict[str, Any], databases: Mapping[str, Database]) -> Location:
+def _location(
+    table: str, entry: str | dict[str, Any], databases: Mapping[str, Database]
+) -> Location:
     if isinstance(entry, str):
         return entry
     if "csv" in entry:

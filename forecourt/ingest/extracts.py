@@ -57,6 +57,9 @@ def assignments_per_station(
         )
         .join(dimensions.pickup_stations(tables, settings), "pickup_station_id")
         .selectExpr(
-            "pickup_station_id AS station_id", "station_name", "assignment_count", "reservation_count"
+            "pickup_station_id AS station_id",
+            "station_name",
+            "assignment_count",
+            "reservation_count",
         )
     )

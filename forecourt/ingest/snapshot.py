@@ -46,7 +46,8 @@ def source_snapshot(
 
     def copy_and_count(name: str) -> DataFrame:
         folder = folders[name]
-        return _counts(name, folder.publish(originals[name]) if name in originals else folder.read())
+        copy = folder.publish(originals[name]) if name in originals else folder.read()
+        return _counts(name, copy)
 
     manifest = stack(concurrently(spark, copy_and_count, names).values())
     return VersionedFolder(spark, join_path(root, _MANIFEST)).publish(manifest)

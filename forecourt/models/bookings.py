@@ -100,7 +100,10 @@ def _magnitude(span: Span) -> Column:
 def _train(examples: DataFrame, label: str, features: Sequence[str]) -> Classifier:
     # Hashing needs no vocabulary: missing and unseen categories simply carry no weight.
     encoder = FeatureHasher(
-        inputCols=features, categoricalCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS
+        inputCols=features,
+        categoricalCols=features,
+        outputCol="features",
+        numFeatures=_FEATURE_SLOTS,
     )
     # Unscaled, the penalty pulls rare categories towards the average more than common ones.
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)

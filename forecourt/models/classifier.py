@@ -53,7 +53,8 @@ class Classifier:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with their likeliest class; null if there were no examples."""
         if self.model is None:
-            return rows.withColumn(name, F.lit(next(iter(self.classes), None)).cast(self.label_type))
+            only_class = self.classes[0] if self.classes else None
+            return rows.withColumn(name, F.lit(only_class).cast(self.label_type))
         return self._score(rows, name, F.get(F.lit(self.classes), F.col("prediction").cast("int")))
 
     def probability(self, rows: DataFrame, name: str, of: Any) -> DataFrame:

@@ -45,7 +45,7 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Each dealer group's forecast and actual bookings for some weeks, from the time before them.
 
-    Without ``first_week`` these are the last complete weeks, so the forecast can be checked at once.
+    Without ``first_week`` these are the last complete weeks, whose outcome is already known.
     """
     first = first_week or Weeks.before(settings.as_of, weeks).first
     horizon = Weeks(first, Weeks.opening_day(first, weeks - 1))

@@ -106,7 +106,7 @@ def overlap_links(intervals: DataFrame, keys: Sequence[str], owner: str) -> Data
 
 
 def concurrency(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many intervals of a key are ``running`` from each time ``at`` when that number changes."""
+    """How many intervals of a key are ``running``, from each time ``at`` which that changes."""
     events = F.expr("inline(array(struct(start AS at, 1 AS step), struct(end AS at, -1 AS step)))")
     steps = checkpoint(
         intervals.select(*keys, events)

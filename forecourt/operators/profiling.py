@@ -18,7 +18,7 @@ _MERGE_GROUPS = 128
 
 
 def describe_text(rows: DataFrame) -> DataFrame:
-    """An exact profile with one row per column. Nulls are ignored; ties go to the smallest value."""
+    """An exact profile, one row per column. Nulls are ignored; ties go to the smallest value."""
     frequencies = _cells(rows).groupBy("column_name", "value").count()
     profile = frequencies.groupBy("column_name").agg(
         F.sum("count").alias("value_count"),

@@ -49,7 +49,7 @@ def versions_per_band(rules: CountingRules) -> list[Column]:
 
 
 def bookings(reservations: DataFrame, settings: Settings, *also: Column) -> DataFrame:
-    """One row per booked, active reservation: ``booked_at``, its active ``versions``, and ``also``."""
+    """Each booked, active reservation with ``booked_at``, its active ``versions`` and ``also``."""
     summary = reservations.groupBy("reservation_id").agg(
         booked_at(settings), active_versions(), *also
     )
@@ -57,7 +57,7 @@ def bookings(reservations: DataFrame, settings: Settings, *also: Column) -> Data
 
 
 def bookings_per_group(reservations: DataFrame, settings: Settings, *also: Column) -> DataFrame:
-    """Like :func:`bookings`, with a row for each dealer group that a reservation's versions name."""
+    """Like :func:`bookings`, with a row for each dealer group that the active versions name."""
     summary = reservations.groupBy("reservation_id", "group_id").agg(
         booked_at(settings), active_versions(), *also
     )

@@ -88,7 +88,8 @@ def fleet_rollup(spark: SparkSession, source: Source, settings: Settings = EXAMP
         "country_id", "group_id AS business_id", "station_id", "vehicle_id"
     )
     counted = fleet.rollup(*levels).agg(
-        F.count("*").alias("vehicle_count"), F.count_distinct("vehicle_id").alias("distinct_vehicles")
+        F.count("*").alias("vehicle_count"),
+        F.count_distinct("vehicle_id").alias("distinct_vehicles"),
     )
     # A rollup of no rows has no grand total, so one of zeros is added in.
     zeros = spark.sql("SELECT 0L AS vehicle_count, 0L AS distinct_vehicles")

@@ -92,10 +92,12 @@ def issue_backlog_weekly(
 ) -> DataFrame:
     """Each region's opened, resolved and still open issues for every week since go-live."""
     weeks = settings.past_weeks
-    opening = "struct(reported AS day, 1 AS opened, 0 AS closed)"
-    closing = "struct(greatest(resolved, reported) AS day, 0 AS opened, nvl2(resolved, 1, 0) AS closed)"
     events = issue_lifetimes(load_issues(spark, source), settings).selectExpr(
-        "region", f"inline(array({opening}, {closing}))"
+        "region",
+        """inline(array(
+            struct(reported AS day, 1 AS opened, 0 AS closed),
+            struct(greatest(resolved, reported) AS day, 0 AS opened, nvl2(resolved, 1, 0) AS closed)
+        ))""",
     )
     weekly = running_totals(
         events, ["region"], weeks.index_of(F.col("day")), weeks, ["opened", "closed"]

@@ -110,7 +110,8 @@ def issues_of_reporter(spark: SparkSession, source: Source, reporter: str = "use
 def values_in_use(spark: SparkSession, source: Source, settings: Settings = EXAMPLE) -> DataFrame:
     """The location names, reporters and statuses in use, to keep exclusions and labels current."""
     tables = load_tables(spark, source, "locations", "issues")
-    locations = dimensions.reportable_locations(tables, settings).selectExpr("name AS location_name")
+    reportable = dimensions.reportable_locations(tables, settings)
+    locations = reportable.selectExpr("name AS location_name")
     issues = without_blanks(tables["issues"].select("reporter", "status")).withColumn(
         "reporter_recoded", recode("reporter", settings.reporter_labels)
     )

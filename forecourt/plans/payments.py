@@ -49,7 +49,8 @@ def bookings_with_sales(tables: Tables, settings: Settings, *also: Column) -> Da
     """Bookings with ``is_sold``: a live dealer group has a version that :func:`is_sale`."""
     groups = dimensions.dealer_groups(tables).selectExpr("group_id", "true AS group_is_live")
     is_sold = F.bool_or(is_sale(settings) & F.col("group_is_live")).alias("is_sold")
-    return bookings(tables["reservations"].join(groups, "group_id", "left"), settings, is_sold, *also)
+    versions = tables["reservations"].join(groups, "group_id", "left")
+    return bookings(versions, settings, is_sold, *also)
 
 
 def with_channel(sold: DataFrame, payment: DataFrame) -> DataFrame:
@@ -105,10 +106,8 @@ def payment_channel_backfill(
 ) -> DataFrame:
     """Online and offline bookings, and the online share, for every week since go-live."""
     tables = load_tables(spark, source, *PAYMENT_TABLES)
-    sold = bookings_with_sales(tables, settings).where("is_sold")
-    weekly, _ = split_by_period(
-        with_channel(sold, tables["payment"]), Span.of("booked_at", "booked_at"), settings.past_weeks
-    )
+    sold = with_channel(bookings_with_sales(tables, settings).where("is_sold"), tables["payment"])
+    weekly, _ = split_by_period(sold, Span.of("booked_at", "booked_at"), settings.past_weeks)
     counts = weekly.groupBy("week_start").agg(
         F.count_if(F.col("channel") == ONLINE).alias("online_count"),
         F.count_if(F.col("channel") == OFFLINE).alias("offline_count"),

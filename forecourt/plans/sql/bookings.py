@@ -20,7 +20,8 @@ def _bands(last_day_of_month_band: int) -> str:
     count(*) AS total"""
 
 
-_WEEK_AND_TOTAL = f"count(*) FILTER (booked_at >= {WEEK_START}) AS week_count, count(*) AS total_count"
+_WEEK_AND_TOTAL = f"""
+count(*) FILTER (booked_at >= {WEEK_START}) AS week_count, count(*) AS total_count"""
 
 _BY_MODEL = f"""
 SELECT standard_model, {_WEEK_AND_TOTAL}

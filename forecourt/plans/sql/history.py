@@ -46,7 +46,7 @@ REPORT_RESTATEMENT = f"""
 WITH {BOOKED}, {WEEKS},
 standings AS (
     SELECT week_start,
-           count(*) FILTER (created_at <= closes AND (deleted_at IS NULL OR deleted_at > closes)) > 0
+           count(*) FILTER (created_at <= closes AND coalesce(deleted_at > closes, true)) > 0
                AS stood,
            bool_or(deleted_at IS NULL) AS stands
     FROM reservations JOIN booked USING (reservation_id)

@@ -136,7 +136,8 @@ def peak_concurrent_rentals(spark: SparkSession, source: Source) -> DataFrame:
     spans = (
         load_table(spark, source, "reservations")
         .where(is_active() & rental_span().has_length())
-        .selectExpr("group_id", "reservation_id", f"{RENTAL_START} AS start", f"{RENTAL_END} AS end")
+        .select("group_id", "reservation_id", RENTAL_START, RENTAL_END)
+        .toDF("group_id", "reservation_id", "start", "end")
         .dropna()
     )
     once_each = intervals.newly_covered(spans, ["group_id", "reservation_id"])
@@ -153,7 +154,7 @@ def vehicle_state_at_pickup(spark: SparkSession, source: Source) -> DataFrame:
     pickups = skew_join(active, assigned, "reservation_id").selectExpr(
         "id", "seq AS assignment_seq", "vehicle_id", RENTAL_START
     )
-    versions = tables["vehicles"].select("vehicle_id", "created_at", "seq", "model_id", "station_id")
+    versions = tables["vehicles"].drop("group_id", "deleted_at")
     found = as_of_join(
         checkpoint(pickups), versions, "vehicle_id", RENTAL_START, "created_at", tie_breaker="seq"
     )

@@ -41,9 +41,8 @@ def weekly_reports(tables: Tables, settings: Settings, suffix: str = "") -> dict
     """
     bands = facts.versions_per_band(settings.rules)
     weights = facts.assignment_weights(tables, settings, "standard_model")
-    booked = checkpoint(
-        payments.bookings_with_sales(tables, settings, *bands).join(weights, "reservation_id", "left")
-    )
+    summary = payments.bookings_with_sales(tables, settings, *bands)
+    booked = checkpoint(summary.join(weights, "reservation_id", "left"))
     weighted = booked.where("weight IS NOT NULL")
     vehicles = fleet.fleet_rows(tables, settings)
     reports = {
@@ -85,8 +84,8 @@ def weekly_bundle(
 ) -> DataFrame:
     """Publish the seven weekly reports as ``weekly_<run date>``, and list every figure written."""
     reports = weekly_reports(load_tables(spark, source, *WEEKLY_TABLES), settings)
-    output = output or scratch_folder(spark)
-    return flatten_reports(publish_bundle(reports, output, "weekly", settings.run_date, file_format))
+    output, day = output or scratch_folder(spark), settings.run_date
+    return flatten_reports(publish_bundle(reports, output, "weekly", day, file_format))
 
 
 def weekly_bundle_regional(

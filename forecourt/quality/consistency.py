@@ -109,7 +109,7 @@ def status_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def excluded_location_leaks(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
-    """Internal sites that slip past the exclusion list by case or spaces, and what they bring in."""
+    """Internal sites that slip past the exclusion list by case or spaces, with their rows."""
     tables = load_tables(spark, source, "locations", "rental_vehicles", "vehicles")
     folded = fold_ascii("name")
     look_alikes = (
@@ -120,7 +120,8 @@ def excluded_location_leaks(
         F.col("name").alias("station_name"),
         F.coalesce(*look_alikes, F.lit(None).cast("string")).alias("excluded_name"),
     )
-    assigned = dimensions.assignments(tables).groupBy(F.col("pickup_station_id").alias("station_id"))
+    station = F.col("pickup_station_id").alias("station_id")
+    assigned = dimensions.assignments(tables).groupBy(station)
     parked = tables["vehicles"].where(is_live()).groupBy("station_id")
     return (
         leaks.where("excluded_name IS NOT NULL")

@@ -15,7 +15,13 @@ from forecourt.functions.records import is_active, is_live
 from forecourt.operators.joins import skew_join
 from forecourt.operators.profiling import stage_counts
 from forecourt.plans import dimensions
-from forecourt.plans.facts import FACT_TABLES, active_versions, booked_at, fact_count, weighted_facts
+from forecourt.plans.facts import (
+    FACT_TABLES,
+    active_versions,
+    booked_at,
+    fact_count,
+    weighted_facts,
+)
 from forecourt.plans.fleet import FLEET_TABLES, any_models, fleet_catalogue
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_tables
@@ -60,7 +66,9 @@ def reservation_funnel(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def audit_row_counts(spark: SparkSession, source: Source, settings: Settings = EXAMPLE) -> DataFrame:
+def audit_row_counts(
+    spark: SparkSession, source: Source, settings: Settings = EXAMPLE
+) -> DataFrame:
     """The row count after each step from all reservation versions to the booking facts."""
     funnel = reservation_funnel(load_tables(spark, source, *FACT_TABLES), settings)
     is_booked = F.isnotnull("booked_at")
@@ -81,7 +89,7 @@ def audit_row_counts(spark: SparkSession, source: Source, settings: Settings = E
 def dropped_reservation_reasons(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
-    """The active reservation versions that no booking report counts, and the join that loses each."""
+    """The active versions that no booking report counts, each with the join that loses it."""
     tables = load_tables(spark, source, *FACT_TABLES)
     lost_at = first_label(
         **{stage: F.col(stage) == 0 for stage in ("assignment", "location", *_VEHICLE_STAGES)},
@@ -92,8 +100,9 @@ def dropped_reservation_reasons(
     # A version without a reservation id joins nothing, so it is lost at the first step.
     return (
         skew_join(active, losses.dropna(), "reservation_id", how="left")
-        .selectExpr("id", "reservation_id", "nvl2(reservation_id, lost_at, 'assignment') AS lost_at")
+        .withColumn("lost_at", F.nvl2("reservation_id", "lost_at", F.lit("assignment")))
         .where("lost_at IS NOT NULL")
+        .select("id", "reservation_id", "lost_at")
     )
 
 

@@ -50,11 +50,13 @@ class Database:
             for name, column in zip(rows.columns, map(self.quote, rows.columns), strict=True)
         )
         as_text = self._open(spark, f"(SELECT {columns} FROM {relation}) as_text", ranges)
-        return as_text.withColumns({name: F.col(quoted(name)).cast("timestamp_ntz") for name in times})
+        parsed = {name: F.col(quoted(name)).cast("timestamp_ntz") for name in times}
+        return as_text.withColumns(parsed)
 
     def _open(self, spark: SparkSession, relation: str, ranges: Sequence[str]) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        return spark.read.jdbc(self.url, relation, predicates=list(ranges) or None, properties=options)
+        predicates = list(ranges) or None
+        return spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
 
 
 @dataclass(frozen=True)

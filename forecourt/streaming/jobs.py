@@ -75,9 +75,9 @@ def track_payment_channels(
     The two streams feed one aggregate. A stream-to-stream join would have to keep every row of
     both; this keeps three values per reservation.
     """
-    sales = reservations.where(payments.is_sale(settings)).selectExpr("reservation_id", "true AS sold")
+    sales = reservations.where(payments.is_sale(settings))
     channels = (
-        stack([sales, payments.opening_payments(payment)])
+        stack([sales.withColumn("sold", F.lit(True)), payments.opening_payments(payment)])
         .where("reservation_id IS NOT NULL")
         .groupBy("reservation_id")
         .agg(
@@ -124,7 +124,9 @@ def track_fleet_size(vehicles: DataFrame, destination: Destination) -> LiveResul
     return maintain_totals(states, destination, "vehicle_id", shares, by="station_id")
 
 
-def log_issue_statuses(issues: DataFrame, destination: Destination, settings: Settings) -> LiveResult:
+def log_issue_statuses(
+    issues: DataFrame, destination: Destination, settings: Settings
+) -> LiveResult:
     """A log of each status that an issue was seen in, once, however many exports repeat it."""
     observations = without_blanks(issues).select(
         "issue_key",

@@ -147,7 +147,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     group, station, model = key(5), key(10), key(10)
     created, deleted = time(), time(nulls=0.8)
     time_text = one_of([f"{time(0)():%Y-%m-%d %H:%M}" for _ in range(40)] + ODD_TIME_TEXTS)
-    site_names = ["North", "South", "Süd|Ost", ""] * 2 + ["Test", "Headquarters", " tEST ", "Test\t"]
+    site_names = ["North", "South", "Süd|Ost", ""] * 2
+    site_names += ["Test", "Headquarters", " tEST ", "Test\t"]
     tables = {
         "reservations": table(
             600,
@@ -195,7 +196,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             created_at=created,
             deleted_at=deleted,
         ),
-        "chargevehicle": table(80, vehicle_id=key(40, hot=0.1), charge_id=key(13), deleted_at=deleted),
+        "chargevehicle": table(
+            80, vehicle_id=key(40, hot=0.1), charge_id=key(13), deleted_at=deleted
+        ),
         "charge": table(10, "id", deleted_at=deleted),
         "vehicle_models": table(
             25,
@@ -229,7 +232,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             security_level=one_of(["REGION_1", "REGION_2", "REGION_3", ""], nulls=0.4),
             issue_type=one_of(["Bug", "Task", "bug", ""]),
             summary=one_of(TEXTS),
-            reporter=one_of(["user0", "user7", "user10", "user11", "User10", "user01", "ORG_1", ""]),
+            reporter=one_of(
+                ["user0", "user7", "user10", "user11", "User10", "user01", "ORG_1", ""]
+            ),
             status=one_of(ISSUE_STATUSES),
             created=time_text,
             updated=time_text,

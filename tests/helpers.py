@@ -29,7 +29,8 @@ def table_frame(spark: SparkSession, name: str, data: Sequence[Mapping]) -> Data
     """Rows of a source table; a column that a row does not give is null."""
     table = arrow_table(name, data)
     kinds = {arrow: kind for kind, arrow in ARROW_TYPES.items()}
-    return spark.createDataFrame(table, ", ".join(f"{f.name} {kinds[f.type]}" for f in table.schema))
+    schema = ", ".join(f"{field.name} {kinds[field.type]}" for field in table.schema)
+    return spark.createDataFrame(table, schema)
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

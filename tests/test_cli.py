@@ -90,4 +90,5 @@ def test_a_stream_works_off_what_has_arrived(spark, tmp_path):
     vehicles = arrow_table("vehicles", [{"seq": 1, "vehicle_id": 1, "station_id": 10}])
     pq.write_table(vehicles, tmp_path / "in" / "1.parquet")
     command(f"stream fleet_size --vehicles {tmp_path / 'in'} --output {tmp_path / 'out'}")
-    assert rows(KeyedTable(spark, tmp_path / "out" / "table", ["station_id"]).read()) == [(10, 1, 0)]
+    counts = KeyedTable(spark, tmp_path / "out" / "table", ["station_id"]).read()
+    assert rows(counts) == [(10, 1, 0)]

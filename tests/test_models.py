@@ -66,7 +66,9 @@ def test_cancellation_risk(spark, sample_source):
     assert abs(risk.mean() - canceled.mean()) <= 0.05
 
     held_out = among("reservation_id", ids.tolist())
-    flipped = altered(spark, sample_source, "reservations", "reservation_status", "CANCELED", held_out)
+    flipped = altered(
+        spark, sample_source, "reservations", "reservation_status", "CANCELED", held_out
+    )
     again = dict(rows(cancellation_risk_model(spark, flipped), "reservation_id", "risk"))
     assert [again[key] for key in ids] == pytest.approx(risk, abs=1e-9)
 
@@ -84,7 +86,9 @@ def test_registration_type(spark, sample_source):
 
     predictions = dict(rows(result, "reservation_id", "predicted_type"))
     held_out = among("reservation_id", predictions)
-    blanked = altered(spark, sample_source, "reservation_short", "reservation_regist_type", "", held_out)
+    blanked = altered(
+        spark, sample_source, "reservation_short", "reservation_regist_type", "", held_out
+    )
     again = registration_type_model(spark, blanked)
     assert dict(rows(again, "reservation_id", "predicted_type")) == predictions
 
@@ -94,7 +98,8 @@ def test_issue_types(spark, sample_source):
     assert gain_over_commonest(rows(result, "issue_type", "predicted_type")) >= 0.20
 
     predictions = dict(rows(result, "issue_key", "predicted_type"))
-    blanked = altered(spark, sample_source, "issues", "issue_type", "", among("issue_key", predictions))
+    held_out = among("issue_key", predictions)
+    blanked = altered(spark, sample_source, "issues", "issue_type", "", held_out)
     again = issue_type_classifier(spark, blanked)
     assert dict(rows(again, "issue_key", "predicted_type")) == predictions
 
@@ -103,7 +108,10 @@ def test_issue_types_come_from_the_whole_summary_in_any_case(spark, tmp_path):
     past = [("Bug", "page crashes"), ("Bug", "export crashes"), ("Support", "help with export")]
     new = {"  HELP ": "Support", "crashes": "Bug", "1 " * 50_000 + "help": "Support", " ": "Bug"}
     issues = [
-        *({"issue_key": s, "summary": s, "issue_type": t, "created": "2021-01-01"} for t, s in past),
+        *(
+            {"issue_key": summary, "summary": summary, "issue_type": kind, "created": "2021-01-01"}
+            for kind, summary in past
+        ),
         *({"issue_key": str(number), "summary": summary} for number, summary in enumerate(new)),
     ]
     result = issue_type_classifier(spark, write_tables(tmp_path, {"issues": issues}))
@@ -137,7 +145,8 @@ def test_the_forecast_ignores_the_weeks_that_it_forecasts(spark, sample_source):
 
 
 def test_the_trend_is_a_line_that_stops_at_zero():
-    assert network_trend({week: 100 + 2 * week for week in range(-20, 0)}, 2) == pytest.approx([100, 102])
+    rising = {week: 100 + 2 * week for week in range(-20, 0)}
+    assert network_trend(rising, 2) == pytest.approx([100, 102])
     assert network_trend({week: -5 * week - 5 for week in range(-20, 0)}, 2) == [0, 0]
     assert network_trend({-1: 7}, 2) == pytest.approx([7, 7])
     assert network_trend({}, 2) == [0, 0]

@@ -162,7 +162,7 @@ def test_overlaps_agree_with_comparing_all_pairs(spans, span_frame):
 def test_concurrency_agrees_with_counting_every_point(spans, span_frame):
     running = Counter((key, point) for key, start, end, _ in spans for point in range(start, end))
     points = {(key, point) for key, start, end, _ in spans for point in (start, end)}
-    changes = [(key, t, running[key, t]) for key, t in points if running[key, t] != running[key, t - 1]]
+    changes = [(k, t, running[k, t]) for k, t in points if running[k, t] != running[k, t - 1]]
     assert bag(intervals.concurrency(span_frame, ["key"])) == bag(changes)
 
 
@@ -172,8 +172,10 @@ def test_as_of_join_agrees_with_searching_all_versions(spark, rng):
     versions = [(rng.choice(KEYS), rng.choice(times), seq) for seq in range(60)]
 
     def in_force(key, time):
+        if key is None or time is None:
+            return None
         known = [(since, seq) for k, since, seq in versions if k == key and since is not None]
-        return None if None in (key, time) else max((v for v in known if v[0] <= time), default=None)
+        return max((version for version in known if version[0] <= time), default=None)
 
     found = as_of_join(
         frame(spark, "key int, at int", probes),
@@ -211,6 +213,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, rng):
 
 def test_text_profile(spark):
     data = [("a", "y", None), ("a", "x", None), ("b", None, None), (None, None, None)]
-    assert bag(describe_text(frame(spark, "common string, tied string, unused string", data))) == bag(
+    table = frame(spark, "common string, tied string, unused string", data)
+    assert bag(describe_text(table)) == bag(
         [("common", 3, 2, "a", 2), ("tied", 2, 2, "x", 1), ("unused", 0, 0, None, None)]
     )

@@ -59,12 +59,15 @@ def test_counts_are_right_where_the_joined_rows_could_never_be_built(spark, awkw
                 "DATE '2021-09-28' AS created_at",
             ]
         ),
-        "rental_vehicles": copies(["1 AS reservation_id", "1 AS vehicle_id", "1 AS pickup_station_id"]),
+        "rental_vehicles": copies(
+            ["1 AS reservation_id", "1 AS vehicle_id", "1 AS pickup_station_id"]
+        ),
         "chargevehicle": copies(["1 AS vehicle_id", "id AS charge_id"]),
         "charge": copies([]),
     }
     tables["locations"] = tables["locations"].replace(["Test", "Headquarters"], "Open")
-    few = {name: tables[name].where("id = 0") for name in ("reservations", "rental_vehicles", "charge")}
+    repeated = ("reservations", "rental_vehicles", "charge")
+    few = {name: tables[name].where("id = 0") for name in repeated}
 
     single = rows(bookings.reservations_by_model(spark, tables | few))
     expected = {model: total * COPIES**3 for model, _, total in single}

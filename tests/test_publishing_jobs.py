@@ -14,7 +14,11 @@ from forecourt.plans import weekly
 from forecourt.plans.bookings import reservations_by_model
 from forecourt.plans.history import reservation_version_history
 from forecourt.plans.issues import issue_status_report
-from forecourt.plans.sql.weekly import WEEKLY_BOOKINGS_BACKFILL, WEEKLY_BUNDLE, WEEKLY_BUNDLE_REGIONAL
+from forecourt.plans.sql.weekly import (
+    WEEKLY_BOOKINGS_BACKFILL,
+    WEEKLY_BUNDLE,
+    WEEKLY_BUNDLE_REGIONAL,
+)
 from forecourt.quality.validation import reservation_validation
 from forecourt.settings import EXAMPLE
 from forecourt.sources.schemas import SCHEMAS, SchemaError
@@ -32,12 +36,13 @@ def tables(spark, awkward_source):
 
 
 def in_file_order(folder: Path, columns) -> list[tuple]:
-    parts = (pq.read_table(file, columns=list(columns)) for file in sorted(folder.glob("*.parquet")))
+    files = sorted(folder.glob("*.parquet"))
+    parts = (pq.read_table(file, columns=list(columns)) for file in files)
     return [tuple(row.values()) for part in parts for row in part.to_pylist()]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_rerun_later_in_the_week_replaces_the_bundle(spark, awkward_source, empty_source, tmp_path):
+def test_a_rerun_on_sunday_replaces_the_bundle(spark, awkward_source, empty_source, tmp_path):
     weekly.weekly_bundle(spark, empty_source, output=tmp_path)
     sunday = replace(EXAMPLE, as_of=date(2021, 10, 10))
     written = weekly.weekly_bundle(spark, awkward_source, sunday, tmp_path)
@@ -82,7 +87,8 @@ def test_the_backfill_adds_missing_weeks_and_replaces_only_rerun_ones(
     assert backfill({}) == without_week
     assert len(list((tmp_path / "bookings_by_model_weekly").iterdir())) == 3
 
-    on_the_day = reservations_by_model(spark, awkward_source, replace(EXAMPLE, as_of=date(2021, 4, 5)))
+    monday_after = replace(EXAMPLE, as_of=date(2021, 4, 5))
+    on_the_day = reservations_by_model(spark, awkward_source, monday_after)
     assert bag(on_the_day) == bag(row[1:] for row in everything if row[0] == week)
 
 
@@ -94,7 +100,8 @@ def test_a_stopped_snapshot_copies_only_what_is_missing(spark, tables, tmp_path)
     with pytest.raises(SourceError, match="no complete snapshot"):
         open_snapshot(spark, tmp_path, DAY)
 
-    manifest = bag(source_snapshot(spark, {"issues": tables["issues"]}, output=tmp_path, names=names))
+    only_issues = {"issues": tables["issues"]}
+    manifest = bag(source_snapshot(spark, only_issues, output=tmp_path, names=names))
     assert {row[:2] for row in manifest} == {(name, tables[name].count()) for name in names}
     assert bag(source_snapshot(spark, {}, output=tmp_path, names=names)) == manifest
     snapshot = open_snapshot(spark, tmp_path, DAY)
@@ -105,7 +112,8 @@ def test_a_stopped_snapshot_copies_only_what_is_missing(spark, tables, tmp_path)
 def test_validation_accepts_or_quarantines_every_row_once_and_whole(spark, tables, tmp_path):
     findings = rows(reservation_validation(spark, tables, output=tmp_path), "id", "reason")
     parts = read_bundle(spark, tmp_path, "reservation_validation", DAY)
-    assert bag(parts["accepted"]) + bag(parts["quarantine"].drop("reasons")) == bag(tables["reservations"])
+    written = bag(parts["accepted"]) + bag(parts["quarantine"].drop("reasons"))
+    assert written == bag(tables["reservations"])
     quarantined = rows(parts["quarantine"], "id", "reasons")
     assert bag((key, reason) for key, reasons in quarantined for reason in reasons) == bag(findings)
 

@@ -17,6 +17,7 @@ from tests.helpers import at, bag, rows, table_frame
 REGIONAL = replace(EXAMPLE, rules=REGIONAL_RULES)
 EARLIER = at("2021-08-15")
 DELETED = {"deleted_at": EARLIER}
+RENAMED_MODEL = {"vehicle_model_name": "Hatch GTX"}
 STANDARD_MODEL = {"vehicle_model_id": 9, "vehicle_model_name": "Hatch", "is_standard": 1}
 
 USUAL_ROWS = {
@@ -30,7 +31,13 @@ USUAL_ROWS = {
     },
     "rental_vehicles": {"reservation_id": 1, "vehicle_id": 1, "pickup_station_id": 1},
     "locations": {"name": "North", "business_id": 1, "created_at": EARLIER},
-    "vehicles": {"vehicle_id": 1, "model_id": 1, "group_id": 1, "station_id": 1, "created_at": EARLIER},
+    "vehicles": {
+        "vehicle_id": 1,
+        "model_id": 1,
+        "group_id": 1,
+        "station_id": 1,
+        "created_at": EARLIER,
+    },
     "vehicle_models": {
         "vehicle_model_id": 1,
         "standard_model_id": 9,
@@ -83,7 +90,7 @@ COUNTING_CASES = {
     "deleted vehicle": ({"vehicles": [DELETED]}, 1, 0, 0),
     "closed dealership": ({"locations": [DELETED]}, 1, 1, 0),
     "internal site": ({"locations": [{"name": "Test"}]}, 0, 0, 0),
-    "renamed model": ({"vehicle_models": [{}, {"vehicle_model_name": "X"}, STANDARD_MODEL]}, 2, 2, 2),
+    "renamed model": ({"vehicle_models": [{}, RENAMED_MODEL, STANDARD_MODEL]}, 2, 2, 2),
     "standard model saved twice": ({"vehicle_models": [{}, *[STANDARD_MODEL] * 2]}, 2, 2, 1),
 }
 
@@ -102,7 +109,9 @@ def test_what_counts_as_a_booking_and_as_a_vehicle(spark, source, case):
 def test_band_edges(spark, source):
     start = at("2021-09-29 23:00")
     ends = [at("2021-09-29 01:00") + timedelta(days) for days in (-1, 0, 6, 7, 28, 29, 30, 89, 90)]
-    versions = [{"reservation_start_time": start, "reservation_end_time": end} for end in [*ends, None]]
+    versions = [
+        {"reservation_start_time": start, "reservation_end_time": end} for end in [*ends, None]
+    ]
     tables = source(reservations=versions)
     assert rows(bookings.rental_duration_bands(spark, tables)) == [(2, 3, 2, 1, 10)]
     assert rows(bookings.rental_duration_bands_regional(spark, tables)) == [(2, 2, 3, 1, 10)]
@@ -138,7 +147,8 @@ def test_the_last_opening_payment_decides_the_channel(spark, source):
 
 def test_the_payment_extract_repeats_a_payment_for_its_history_and_detail(source):
     tables = source(payment=[{}, DELETED, {"reservation_id": None}], reservation_short=[{}] * 3)
-    extract = payments.payment_extract(tables["payment"], tables["payment"], tables["reservation_short"])
+    payment, detail = tables["payment"], tables["reservation_short"]
+    extract = payments.payment_extract(payment, history=payment, detail=detail)
     assert bag(extract) == bag([(1, 1, "Online")] * 6 + [(3, None, "Online")])
 
 

@@ -43,7 +43,8 @@ def write_export(path, header, records, **dialect):
 
 
 def test_names_and_types_are_conformed_and_extra_columns_pass(spark):
-    source = {"charge": spark.sql("SELECT 'x' AS `a.b c`, 7 AS ID, '2021-09-05 10:11' AS Deleted_At")}
+    charge = spark.sql("SELECT 'x' AS `a.b c`, 7 AS ID, '2021-09-05 10:11' AS Deleted_At")
+    source = {"charge": charge}
     table = load_table(spark, source, "charge", keep_extra=True)
     assert table.dtypes == [("id", "bigint"), ("deleted_at", "timestamp_ntz"), ("a.b c", "string")]
     assert rows(load_table(spark, source, "charge")) == [(7, at("2021-09-05 10:11"))]
@@ -84,7 +85,8 @@ def test_filters_reach_the_database(spark, saves):
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_the_database_computes_booking_times_within_the_bounds(spark, saves, zone):
     with jvm_zone(spark, zone):
-        times = extract_booking_times(spark, saves, at("2020-09-20 22:00"), at("2021-10-03 23:59:59"))
+        since, until = at("2020-09-20 22:00"), at("2021-10-03 23:59:59")
+        times = extract_booking_times(spark, saves, since, until)
         assert "Aggregate" not in executed_plan(times)
         assert dict(rows(times)) == {
             1: at("2020-10-25 02:30:00.000001"),
@@ -111,7 +113,8 @@ def test_tables_of_two_databases_are_joined(spark):
         "rental_vehicles": SqlTable(core, "ASSIGNMENTS", split_by="SEQ"),
         "locations": SqlTable(fleet, "SITES"),
     }
-    assert bag(assignments_per_station(spark, source)) == bag([(1, "Süd", 3, 1), (3, "Test ", 1, 1)])
+    counts = assignments_per_station(spark, source)
+    assert bag(counts) == bag([(1, "Süd", 3, 1), (3, "Test ", 1, 1)])
 
 
 def test_secrets_are_not_printed_and_names_are_quoted_per_dialect():

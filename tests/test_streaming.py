@@ -90,15 +90,16 @@ def test_a_moved_vehicle_leaves_its_station_once(spark, tmp_path, destination, m
     assert bag(start().wait()) == bag([(20, 2, 0), (30, 0, 1)])
 
 
-def test_payments_may_come_before_or_after_their_reservation(spark, tmp_path, reservations, destination):
+def test_payments_may_come_early_or_late(spark, tmp_path, reservations, destination):
     payments = Inbox(spark, tmp_path, "payment")
 
     def run():
-        job = jobs.track_payment_channels(reservations.stream, payments.stream, destination, EXAMPLE)
-        return bag(job.wait())
+        streams = reservations.stream, payments.stream
+        return bag(jobs.track_payment_channels(*streams, destination, EXAMPLE).wait())
 
     def paid(seq, reservation, gateway_id):
-        return {"seq": seq, "reservation_id": reservation, "pg_tid": gateway_id, "reservation_count": 0}
+        single = {"pg_tid": gateway_id, "reservation_count": 0}
+        return {"seq": seq, "reservation_id": reservation, **single}
 
     reservations.deliver(saved(1, "2021-09-28"), saved(3, "2021-09-28"))
     payments.deliver(paid(5, 2, ""), paid(6, 3, None), paid(7, 4, "T"))
@@ -112,7 +113,8 @@ def test_payments_may_come_before_or_after_their_reservation(spark, tmp_path, re
 def test_reserved_days_add_up_across_batches(reservations, destination):
     times = {"reservation_start_time": at("2021-09-25"), "reservation_end_time": at("2099-01-01")}
     for copies in (1, 2):
-        reservations.deliver(saved(1, "2021-09-01", group_id=7, **times), saved(2, "2021-09-01", **times))
+        without_group = saved(2, "2021-09-01", **times)
+        reservations.deliver(saved(1, "2021-09-01", group_id=7, **times), without_group)
         totals = jobs.track_reserved_days(reservations.stream, destination, EXAMPLE).wait()
         assert bag(totals) == bag(
             (7, at(monday).date(), copies, days * copies)
@@ -125,8 +127,9 @@ def test_the_streamed_report_ends_as_the_batch_report(awkward_source, reservatio
     newest_first = versions.sort_by([("created_at", "descending")]).to_pylist()
     for delivery in (newest_first[:250], newest_first[250:]):
         reservations.deliver(*delivery)
-        job = jobs.track_reservations_by_model(reservations.stream, awkward_source, destination, EXAMPLE)
-        report = job.wait()
+        report = jobs.track_reservations_by_model(
+            reservations.stream, awkward_source, destination, EXAMPLE
+        ).wait()
     assert_matches_sql(report, awkward_source, RESERVATIONS_BY_MODEL)
 
 
@@ -136,7 +139,8 @@ def test_a_status_is_logged_once_however_often_it_is_exported(spark, tmp_path, d
 
     def run(name, *records, header=tuple(HEADERS)):
         (folder / name).write_text("\n".join([",".join(header), *records]))
-        return bag(jobs.log_issue_statuses(arriving_exports(spark, folder), destination, EXAMPLE).wait())
+        exports = arriving_exports(spark, folder)
+        return bag(jobs.log_issue_statuses(exports, destination, EXAMPLE).wait())
 
     first = [("A", "2021-09-05", "New", "In review"), ("B", None, None, None)]
     assert run("1.csv", 'A,,,"two\nlines",,New,,2021-09-05', "B,,,,,,,", ",,,,,New,,") == bag(first)

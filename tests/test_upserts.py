@@ -24,7 +24,9 @@ def test_reservations_keep_their_newest_version_and_earliest_save(spark, tmp_pat
         version(9, None, 1),
     ]
     tenth = at("2021-09-10")
-    expected = bag([(1, 1, at("2021-09-05")), (2, 6, tenth), (3, 7, tenth), (4, 4, tenth), (5, 8, None)])
+    expected = bag(
+        [(1, 1, at("2021-09-05")), (2, 6, tenth), (3, 7, tenth), (4, 4, tenth), (5, 8, None)]
+    )
     assert merge("second", *second) == expected
     assert merge("second", *second) == expected
 
