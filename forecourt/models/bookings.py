@@ -15,7 +15,7 @@ from forecourt.models.classifier import Classifier
 from forecourt.plans.history import first_saves, lead_time
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_tables
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 # The ways in which a booking can be entered, and the one assumed while there is no history.
 REGISTRATION_TYPES = ("APP", "BROKER", "CALL_CENTER", "COUNTER", "WEB")
@@ -35,7 +35,7 @@ def cancellation_risk_model(
     tables = load_tables(spark, source, "reservations", "reservation_short")
     canceled = F.expr("count_if(reservation_status = 'CANCELED') > 0 AS canceled")
     entries = tables["reservation_short"].groupBy("reservation_id")
-    booked = checkpoint(
+    booked = materialise(
         _booking_features(tables["reservations"], settings, canceled).join(
             entries.agg(F.min("reservation_regist_type").alias("entry")), "reservation_id", "left"
         )
@@ -64,7 +64,7 @@ def registration_type_model(
         F.expr("count(pg_tid) > 0 AS paid_online"),
         F.expr("count_if(reservation_count > 0) > 0 AS in_instalments"),
     )
-    booked = checkpoint(
+    booked = materialise(
         _booking_features(tables["reservations"], settings)
         .join(known, "reservation_id", "left")
         .join(paid, "reservation_id", "left")

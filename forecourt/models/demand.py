@@ -19,7 +19,7 @@ from forecourt.operators.dedup import keep_first
 from forecourt.plans.history import SAVE_ORDER, dated_saves
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_table
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 # The weeks that the forecast looks back on, and how much each counts against the one after it.
 HISTORY_WEEKS = 52
@@ -55,7 +55,7 @@ def weekly_demand_forecast(
 def forecast_bookings(reservations: DataFrame, weeks: Weeks) -> DataFrame:
     """A row for each of ``weeks`` and each dealer group that had a booking before them."""
     saves = dated_saves(reservations).select("reservation_id", "group_id", *SAVE_ORDER)
-    counts = checkpoint(
+    counts = materialise(
         keep_first(saves, ["reservation_id"], SAVE_ORDER)
         .where("group_id IS NOT NULL")
         .groupBy("group_id", weeks.index_of(F.col("created_at")).alias("week"))

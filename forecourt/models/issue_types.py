@@ -12,7 +12,7 @@ from forecourt.models.classifier import Classifier
 from forecourt.plans.issues import load_issues
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 _WORD_SLOTS = 2**16
 
@@ -27,7 +27,7 @@ def issue_type_classifier(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """A suggested type for every new or untyped issue, learned from the earlier typed ones."""
-    issues = checkpoint(
+    issues = materialise(
         load_issues(spark, source)
         .groupBy("issue_key")
         .agg(

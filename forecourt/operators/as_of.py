@@ -17,7 +17,7 @@ def as_of_join(
     Of versions with equal ``since``, the greatest ``tie_breaker`` wins. ``version`` is null if
     there is none, or if the row's key or time is null. Rows and versions are sorted together and
     swept once, so a row never meets more than the one version that it takes. Both inputs are read
-    more than once: checkpoint them if they are costly to compute.
+    more than once: materialise them if they are costly to compute.
     """
     others = [name for name in versions.columns if name not in (key, since, tie_breaker)]
     changes = versions.dropna(subset=[key, since]).select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import skew_join
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 # The most links that a task holds in memory at once.
 BLOCK_LINKS = 2_000_000
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
             "node", "coalesce(final_root, root) AS root"
         )
     if passes:
-        final = checkpoint(final)
+        final = materialise(final)
     components = final.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -61,7 +61,7 @@ def _contract(links: DataFrame, seed: int, block_links: int) -> tuple[DataFrame,
         "a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank"
     )
     # What a task merges depends on the order of its input, so the outcome is fixed on storage.
-    sightings = checkpoint(
+    sightings = materialise(
         ranked.mapInArrow(_block_merger(block_links), "node bigint, seen bigint, at_home boolean")
     )
     roots = sightings.where("at_home").groupBy("node").agg(F.min("seen").alias("root"))
@@ -71,7 +71,7 @@ def _contract(links: DataFrame, seed: int, block_links: int) -> tuple[DataFrame,
         .selectExpr("least(seen, root) AS a", "greatest(seen, root) AS b")
         .distinct()
     )
-    return roots, checkpoint(remaining)
+    return roots, materialise(remaining)
 
 
 def _block_merger(block_links: int) -> Callable[[Batches], Batches]:

@@ -3,7 +3,7 @@
 Every function takes rows with key columns, ``start`` and ``end``. An interval includes its start
 but not its end, and must have ``start < end``. Nothing here compares all intervals of a key with
 each other, and large keys are split by :class:`~forecourt.operators.scans.OrderedGroups`, which
-reads its input more than once: checkpoint the input if it is costly to compute.
+reads its input more than once: materialise the input if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import skew_join
 from forecourt.operators.scans import OrderedGroups, max_before, sum_before
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 # An interval meets its partners in blocks of this many, so the array that lists its blocks stays
 # far below Spark's size limit and little is fetched in vain.
@@ -70,7 +70,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], owner: str) ->
         .groupBy(*keys, owner, "start", "end")
         .agg(F.min("started").alias("number"), (F.max("started") - 1).alias("last_partner"))
     )
-    numbered = checkpoint(numbered)
+    numbered = materialise(numbered)
 
     blocks = f"sequence((number + 1) DIV {_PARTNER_BLOCK}, last_partner DIV {_PARTNER_BLOCK})"
     earlier = numbered.where("last_partner > number").selectExpr(
@@ -108,7 +108,7 @@ def overlap_links(intervals: DataFrame, keys: Sequence[str], owner: str) -> Data
 def concurrency(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many intervals of a key are ``running``, from each time ``at`` which that changes."""
     events = F.expr("inline(array(struct(start AS at, 1 AS step), struct(end AS at, -1 AS step)))")
-    steps = checkpoint(
+    steps = materialise(
         intervals.select(*keys, events)
         .groupBy(*keys, "at")
         .agg(F.sum("step").alias("step"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.spans import whole_quotient
 from forecourt.operators.scans import OrderedGroups, group_sum, sum_before
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
@@ -23,7 +23,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *also: Colum
     ``frequency`` counts the rows with that value; a null value has frequency 0 and so no rank.
     The aggregates in ``also`` are computed per distinct value along the way.
     """
-    counts = checkpoint(rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *also))
+    counts = materialise(rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *also))
     frequency = F.col("frequency")
     return OrderedGroups.sized_for(counts, keys, [value]).scan(
         counts, _below=sum_before(frequency), _size=group_sum(frequency)

@@ -18,7 +18,7 @@ from forecourt.operators.joins import skew_join
 from forecourt.plans import dimensions
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_table, load_tables
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 
 RENTAL_TABLES = ("reservations", "rental_vehicles")
 
@@ -56,7 +56,7 @@ def vehicle_monthly_utilisation(
         .agg(F.min("created_at").alias("registered_at"), F.bool_or(is_live()).alias("is_live"))
         .where(F.col("is_live") & (F.col("registered_at") <= month.end))
     )
-    pieces = intervals.newly_covered(checkpoint(rentals(tables, during=month)), ["vehicle_id"])
+    pieces = intervals.newly_covered(materialise(rentals(tables, during=month)), ["vehicle_id"])
     piece = Span.of("start", "end")
     occupied = (
         skew_join(pieces, fleet, "vehicle_id")
@@ -74,7 +74,7 @@ def vehicle_monthly_utilisation(
 
 def vehicle_idle_gaps(spark: SparkSession, source: Source, min_days: int = 7) -> DataFrame:
     """The long spells in which a vehicle stood idle between two rentals."""
-    held = checkpoint(rentals(load_tables(spark, source, *RENTAL_TABLES)))
+    held = materialise(rentals(load_tables(spark, source, *RENTAL_TABLES)))
     return (
         intervals.gaps(held, ["vehicle_id"])
         .toDF("vehicle_id", "idle_from", "idle_to")
@@ -85,7 +85,7 @@ def vehicle_idle_gaps(spark: SparkSession, source: Source, min_days: int = 7) ->
 
 def double_booked_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of reservations that hold one vehicle at the same time, and from when to when."""
-    held = checkpoint(rentals(load_tables(spark, source, *RENTAL_TABLES)))
+    held = materialise(rentals(load_tables(spark, source, *RENTAL_TABLES)))
     return (
         intervals.overlapping_pairs(held, ["vehicle_id"], "reservation_id")
         .groupBy(
@@ -99,7 +99,7 @@ def double_booked_vehicles(spark: SparkSession, source: Source) -> DataFrame:
 
 def booking_conflict_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Double bookings that are chained through shared vehicles, grouped to be resolved together."""
-    held = checkpoint(rentals(load_tables(spark, source, *RENTAL_TABLES)))
+    held = materialise(rentals(load_tables(spark, source, *RENTAL_TABLES)))
     links = intervals.overlap_links(held, ["vehicle_id"], "reservation_id")
     return connected_components(links).toDF("reservation_id", "cluster_id", "cluster_size")
 
@@ -108,7 +108,7 @@ def station_sharing_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The pools of dealerships that hand out the same vehicles, directly or through others."""
     tables = load_tables(spark, source, "rental_vehicles", "locations")
     stations = tables["locations"].selectExpr("id AS station_id")
-    visits = checkpoint(
+    visits = materialise(
         dimensions.assignments(tables)
         .where("vehicle_id IS NOT NULL")
         .selectExpr("vehicle_id", "pickup_station_id AS station_id")
@@ -156,7 +156,7 @@ def vehicle_state_at_pickup(spark: SparkSession, source: Source) -> DataFrame:
     )
     versions = tables["vehicles"].drop("group_id", "deleted_at")
     found = as_of_join(
-        checkpoint(pickups), versions, "vehicle_id", RENTAL_START, "created_at", tie_breaker="seq"
+        materialise(pickups), versions, "vehicle_id", RENTAL_START, "created_at", tie_breaker="seq"
     )
     return found.selectExpr(
         "id",

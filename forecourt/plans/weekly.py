@@ -19,7 +19,7 @@ from forecourt.sources.tables import Source, Tables, load_tables
 from forecourt.storage.files import Path, join_path
 from forecourt.storage.keyed_table import KeyedTable
 from forecourt.storage.reports import publish_bundle, publish_report
-from forecourt.storage.scratch import checkpoint, scratch_folder
+from forecourt.storage.scratch import materialise, scratch_folder
 
 WEEKLY_TABLES = (*facts.FACT_TABLES, "business", "country", "payment", "reservation_short")
 
@@ -42,7 +42,7 @@ def weekly_reports(tables: Tables, settings: Settings, suffix: str = "") -> dict
     bands = facts.versions_per_band(settings.rules)
     weights = facts.assignment_weights(tables, settings, "standard_model")
     summary = payments.bookings_with_sales(tables, settings, *bands)
-    booked = checkpoint(summary.join(weights, "reservation_id", "left"))
+    booked = materialise(summary.join(weights, "reservation_id", "left"))
     weighted = booked.where("weight IS NOT NULL")
     vehicles = fleet.fleet_rows(tables, settings)
     reports = {

@@ -13,7 +13,7 @@ from forecourt.sources.schemas import quoted
 from forecourt.sources.tables import Source, load_tables
 from forecourt.storage.files import Path
 from forecourt.storage.reports import publish_bundle
-from forecourt.storage.scratch import checkpoint, scratch_folder
+from forecourt.storage.scratch import materialise, scratch_folder
 
 
 def with_reasons(reservations: DataFrame, business: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def reservation_validation(
     quarantined row breaks.
     """
     tables = load_tables(spark, source, "reservations", "business", keep_extra=True)
-    checked = checkpoint(with_reasons(tables["reservations"], tables["business"]))
+    checked = materialise(with_reasons(tables["reservations"], tables["business"]))
     parts = {
         "accepted": checked.where("size(reasons) = 0").drop("reasons"),
         "quarantine": checked.where("size(reasons) > 0"),

@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.spans import moment
 from forecourt.sources.schemas import quoted
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
@@ -41,17 +42,16 @@ class Database:
         """Read a table or derived table, with one task for each condition in ``ranges``."""
         rows = self._open(spark, relation, ranges)
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        if not times or runs_in_utc(spark):
+        if not times:
             return rows
-        # JDBC reads a wall-clock time in the JVM's zone and Spark turns it back in UTC, which
-        # shifts it unless the two agree. As text it arrives unchanged.
+        # JDBC turns a wall-clock time into an instant by the JVM's zone and calendar, and Spark
+        # turns it back by its own, which can shift it. As text it arrives unchanged.
         columns = ", ".join(
-            f"CAST({column} AS CHAR(29)) AS {column}" if name in times else column
+            f"RTRIM(CAST({column} AS CHAR(29))) AS {column}" if name in times else column
             for name, column in zip(rows.columns, map(self.quote, rows.columns), strict=True)
         )
         as_text = self._open(spark, f"(SELECT {columns} FROM {relation}) as_text", ranges)
-        parsed = {name: F.col(quoted(name)).cast("timestamp_ntz") for name in times}
-        return as_text.withColumns(parsed)
+        return as_text.withColumns({name: _parsed_time(name) for name in times})
 
     def _open(self, spark: SparkSession, relation: str, ranges: Sequence[str]) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
@@ -116,7 +116,11 @@ def timestamp_literal(value: datetime) -> str:
     return f"'{datetime.isoformat(value, ' ', 'microseconds')}'"
 
 
-def runs_in_utc(spark: SparkSession) -> bool:
-    """Whether the JVM's own zone is UTC. The executors are taken to have the same zone."""
-    rules = getattr(spark._jvm, "java.time.ZoneId").systemDefault().getRules()
-    return rules.equals(getattr(spark._jvm, "java.time.ZoneOffset").UTC.getRules())
+def _parsed_time(column: str) -> Column:
+    """A time that was sent as text. A zero date is a value, not null, and becomes the year 1.
+
+    Since the result is null exactly where the text is, ``IS NULL`` still runs in the database.
+    """
+    text = F.col(quoted(column))
+    parsed = F.coalesce(text.try_cast("timestamp_ntz"), moment(datetime.min))
+    return F.nvl2(text, parsed, F.lit(None))

@@ -1 +1 @@
-"""Publishing results and keeping tables on shared storage. Nothing here deletes a file."""
+"""Publishing results and keeping tables on shared storage."""

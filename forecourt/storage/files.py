@@ -38,5 +38,9 @@ class Folder:
         """Create an empty file unless it is there already."""
         self._files.createNewFile(self._at(*names))
 
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that this run created."""
+        self._files.deleteOnExit(self._at())
+
     def _at(self, *names: str):
         return self._hadoop_path(join_path(self.path, *names))

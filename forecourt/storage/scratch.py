@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.storage.files import join_path
+from forecourt.storage.files import Folder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return join_path(checkpoint_folder(spark), f"scratch-{uuid.uuid4().hex}")
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a table on shared storage that lasts as long as the application.
+
+    Later reads get column pruning, filter pushdown and the table's true size for planning joins.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, partitions and order unchanged."""
+    """Like :func:`materialise`, for rows whose partitions and order must stay as they are."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()

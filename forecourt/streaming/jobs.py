@@ -13,7 +13,7 @@ from forecourt.plans.issues import reported_status, without_blanks
 from forecourt.plans.reserved_days import days_per_week
 from forecourt.settings import Settings
 from forecourt.sources.tables import Source, load_tables
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import materialise
 from forecourt.streaming.sinks import (
     Destination,
     LiveResult,
@@ -49,7 +49,7 @@ def track_reservations_by_model(
     reporting week has its own folder in the destination, and starts from the first file.
     """
     tables = load_tables(reservations.sparkSession, source, *facts.ASSIGNMENT_TABLES)
-    weights = checkpoint(facts.assignment_weights(tables, settings, "standard_model"))
+    weights = materialise(facts.assignment_weights(tables, settings, "standard_model"))
     this_week = settings.week.span().contains("booked_at")
 
     def shares(booked: DataFrame) -> DataFrame:

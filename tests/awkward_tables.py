@@ -25,6 +25,9 @@ ARROW_TYPES = {
 FREE_TEXT_COLUMNS = {"reservations": ["memo"], "issues": ["priority", "description"]}
 
 BOUNDS = [
+    datetime(1001, 1, 1),
+    datetime(9000, 1, 1),
+    datetime(1970, 1, 1),
     datetime(2020, 1, 1),
     datetime(2020, 9, 20, 22),
     datetime(2020, 9, 21),
@@ -131,7 +134,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return lambda: None if rng.random() < nulls else rng.choice(values)
 
     def key(count: int, hot: float = 0.0) -> Callable:
-        return one_of([*range(-1, count), *[1] * int(count * hot / (1 - hot))])
+        return one_of([-(2**63), 2**63 - 1, *range(count), *[1] * int(count * hot / (1 - hot))])
 
     def time(nulls: float = 0.05) -> Callable:
         anywhere = [datetime(2020, 8, 1) + timedelta(hours=11 * step) for step in range(980)]
@@ -242,7 +245,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
     }
     for row in tables["vehicles"]:
-        if row["station_id"] is not None and rng.random() < 0.8:
+        if row["station_id"] in range(10) and rng.random() < 0.8:
             row["group_id"] = tables["locations"][row["station_id"]]["business_id"]
     for row in tables["reservations"]:
         if (row["reservation_id"] or 0) % 4 == 3:

@@ -15,7 +15,7 @@ from forecourt.plans.sql import (
     weekly,
 )
 from forecourt.quality import sql as quality_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_sql
 
 REPORT_SQL = (bookings, fleet, history, issues, payments, utilisation, vehicle_use, weekly)
 STATEMENTS = {
@@ -41,6 +41,7 @@ def test_on_the_sample_tables(spark, sample_source, name):
 @every_report
 @pytest.mark.usefixtures("like_a_cluster")
 def test_on_awkward_tables_with_hot_keys(spark, awkward_source, name):
+    assert run_sql(awkward_source, STATEMENTS[name]).fetchall()
     assert_matches_sql(JOBS[name](spark, awkward_source), awkward_source, STATEMENTS[name])
 
 

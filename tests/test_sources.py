@@ -29,7 +29,7 @@ def saves(spark):
         spark,
         'CREATE TABLE "core-db"."saves" ("KEY" BIGINT, "created_at" TIMESTAMP)',
         f"""INSERT INTO "core-db"."saves" VALUES
-            (1, '2020-01-01 00:00:00'), (1, '2020-10-25 02:30:00.000001'),
+            (1, '1000-01-01 00:00:00'), (1, '2020-10-25 02:30:00.000001'),
             (1, '2021-01-01 00:00:00'), (NULL, '2021-01-02 00:00:00'), (NULL, NULL),
             ({2**63 - 1}, '2021-10-03 23:59:59'), ({1 - 2**63}, '2021-10-03 23:59:59.5')""",
     )
@@ -65,7 +65,7 @@ def test_a_table_is_read_in_parallel_and_unchanged(spark, saves, zone):
         assert "numPartitions=3" in executed_plan(table)
         assert bag(table) == bag(
             [
-                (1, at("2020-01-01")),
+                (1, at("1000-01-01")),
                 (1, at("2020-10-25 02:30:00.000001")),
                 (1, at("2021-01-01")),
                 (None, at("2021-01-02")),
