@@ -49,6 +49,7 @@ _SETTING_OPTIONS = {
 _JOB_OPTIONS = {
     "first_week": {**_DAY, "help": "Monday of the first week"},
     "last_week": {**_DAY, "help": "Monday of the last week"},
+    "since": {**_DAY, "help": "recount only from this day's month on"},
     "rerun": {"action": "store_true", "help": "replace weeks that are stored already"},
     "reporter": {"required": True, "help": "the tracker user name"},
     "months": {"type": int, "help": "how many months to go back"},

@@ -16,6 +16,7 @@ from forecourt.plans.issues import without_blanks
 from forecourt.sources.schemas import SCHEMAS, conform
 from forecourt.storage.files import Path, join_path
 from forecourt.storage.keyed_table import KeyedTable
+from forecourt.storage.scratch import materialise
 from forecourt.storage.versions import VersionedFolder
 
 # The columns of an issue's state, in the order in which they decide between two rows.
@@ -53,11 +54,13 @@ def merge_issue_export(export: DataFrame, output: Path, extract_name: str) -> Da
 
 def _merge(table: KeyedTable, states: DataFrame, order: Order, *also: Column) -> DataFrame:
     """Give each key its last state in ``order``, and store the keys for which that is news."""
-    states = states.dropna(subset=table.key)
+    states = keep_last(states.dropna(subset=table.key), table.key, order, *also)
     if not table.exists():
-        table.upsert(keep_last(states, table.key, order, *also))
+        table.upsert(states)
         return table.read()
 
+    # The extract may come from a live database, and both uses below must see the same keys.
+    states = materialise(states)
     state = F.struct(*states.columns)
     contenders = stack([states, table.rows_of(states).withColumn("_stored", F.lit(True))])
     before = F.first(F.when(F.col("_stored"), state), ignorenulls=True).alias("_before")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.periods import Months
 from forecourt.functions.records import RENTAL_START, is_active, rental_span
+from forecourt.functions.spans import moment
 from forecourt.plans import dimensions
 from forecourt.sources.tables import Source, Tables, load_table, load_tables
 from forecourt.storage.files import Path, join_path
@@ -59,15 +63,23 @@ def vehicles_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_vehicles_rented(
-    spark: SparkSession, source: Source, output: Path | None = None
+    spark: SparkSession, source: Source, output: Path | None = None, since: date | None = None
 ) -> DataFrame:
     """About how many different vehicles each dealer group rented out, per month and so far.
 
-    The sketches are published as ``vehicle_sketches``, so later figures need not recount history.
+    The sketches are published as ``vehicle_sketches``. A later run can pass ``since`` to recount
+    only from that day's month on, and take the earlier months from the stored sketches.
     """
     tables = load_tables(spark, source, "reservations", "rental_vehicles")
     folder = VersionedFolder(spark, join_path(output or scratch_folder(spark), "vehicle_sketches"))
-    return vehicles_from_sketches(folder.publish(monthly_vehicle_sketches(tables)))
+    if since and folder.is_published():
+        first = Months.opening_day(since)
+        recent = tables["reservations"].where(F.col(RENTAL_START) >= moment(first))
+        recounted = monthly_vehicle_sketches({**tables, "reservations": recent})
+        sketches = folder.read().where(F.col("month_start") < first).unionByName(recounted)
+    else:
+        sketches = monthly_vehicle_sketches(tables)
+    return vehicles_from_sketches(folder.publish(sketches))
 
 
 def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -38,6 +38,10 @@ class Folder:
         """Create an empty file unless it is there already."""
         self._files.createNewFile(self._at(*names))
 
+    def remove(self, name: str) -> None:
+        """Remove a folder inside this one. Only for one that this run created."""
+        self._files.delete(self._at(name), True)
+
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Only for one that this run created."""
         self._files.deleteOnExit(self._at())

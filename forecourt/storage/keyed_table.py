@@ -55,14 +55,13 @@ class KeyedTable:
         return batch == last
 
     def read(self) -> DataFrame:
-        layers = self._layers()
-        if not layers:
-            raise FileNotFoundError(f"No batch has been stored in {self._path}")
-        return self._overlay([self._open(layer) for layer in layers])
+        return self._overlay(self._open_layers())
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in ``keys``."""
-        return self.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        """The stored rows of the keys in ``keys``. If these are few, nothing large is shuffled."""
+        wanted = keys.select(*self.key)
+        layers = self._open_layers()
+        return self._overlay([layer.join(wanted, self.key, "left_semi") for layer in layers])
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the rows of every key in ``rows``; all other keys stay as they are."""
@@ -73,8 +72,15 @@ class KeyedTable:
             self.replace(self._overlay([rows, *map(self._open, layers)]), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace the whole table."""
+        """Replace the whole table.
+
+        The state that is being replaced stays, for readers that are still at it. Older versions
+        are removed if this object wrote them, so a stream that runs for months does not pile up.
+        """
+        replaced = self._layers()
         self._write(rows, _FULL, batch)
+        if replaced:
+            self._versions.remove_own_before(replaced[-1])
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         if batch is None:
@@ -93,6 +99,12 @@ class KeyedTable:
                 break
         return layers
 
+    def _open_layers(self) -> list[DataFrame]:
+        layers = self._layers()
+        if not layers:
+            raise FileNotFoundError(f"No batch has been stored in {self._path}")
+        return [self._open(layer) for layer in layers]
+
     def _open(self, version: Version) -> DataFrame:
         if self._schema is None:
             self._schema = self._spark.read.parquet(version.path).schema

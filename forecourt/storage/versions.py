@@ -8,7 +8,7 @@ nothing. Here each run writes a new numbered folder and marks it when it is whol
         v000002/_SUCCESS    current
         v000003/            a run that stopped; readers never see it
 
-One writer at a time is assumed. Replaced versions stay until a retention policy removes them.
+One writer at a time is assumed. What earlier runs wrote stays until a retention policy removes it.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: Path) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._own: dict[int, str] = {}
 
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
@@ -62,6 +63,12 @@ class VersionedFolder:
         name = f"v{number:06d}" + (f"-{label}" if label else "")
         yield join_path(self._folder.path, name)
         self._folder.touch(name, MARKER)
+        self._own[number] = name
+
+    def remove_own_before(self, kept: Version) -> None:
+        """Remove the older versions that this object wrote. Those of other runs always stay."""
+        for number in [number for number in self._own if number < kept.number]:
+            self._folder.remove(self._own.pop(number))
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the content with one Parquet table, and return that table as written."""

@@ -74,7 +74,8 @@ def upsert_rows(aggregate: DataFrame, destination: Destination, key: Sequence[st
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
-            _drain(changed)
+            # The rows are stored already, but the state is only committed once the batch has run.
+            changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch)
 
@@ -108,14 +109,12 @@ def maintain_totals(
         return summed.where(" OR ".join(f"{name} != 0" for name in amounts))
 
     def store(changed: DataFrame, batch: int) -> None:
-        if ledger.has_batch(batch):
-            _drain(changed)
-            return
-        # The sums go first: if the job stops in between, the ledger still holds the old shares.
-        with _cached(shares(changed)) as new:
+        with _computed(changed), _computed(shares(changed)) as new:
+            # The sums go first: if the job stops in between, the ledger still has the old shares.
             if not sums.has_batch(batch):
                 sums.replace(adjusted(new), batch)
-            ledger.upsert(new, batch)
+            if not ledger.has_batch(batch):
+                ledger.upsert(new, batch)
 
     return LiveResult(_start_updates(aggregate, store, destination), sums.read)
 
@@ -123,12 +122,7 @@ def maintain_totals(
 def _start_updates(
     aggregate: DataFrame, store: Callable[[DataFrame, int], None], destination: Destination
 ) -> StreamingQuery:
-    def store_once(changed: DataFrame, batch: int) -> None:
-        # Without the cache, every use of the batch would update the state anew.
-        with _cached(changed):
-            store(changed, batch)
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store_once)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return _start(aggregate, writer, destination)
 
 
@@ -141,13 +135,10 @@ def _start(rows: DataFrame, writer: DataStreamWriter, destination: Destination)
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows now, so that the state is updated once and joins are planned by their size."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
-
-
-def _drain(batch: DataFrame) -> None:
-    """Run a repeated batch without storing it; its state is only committed once it has run."""
-    batch.write.format("noop").mode("append").save()

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from forecourt.operators.profiling import sketch_text
 from forecourt.plans import estimates
 from forecourt.plans.issues import approx_issue_profile
 from forecourt.plans.sql.common import ACTIVE, ASSIGNED, SECOND, micros
+from forecourt.sources.tables import load_tables
 from forecourt.storage.versions import VersionedFolder
 from tests.helpers import bag, rows, run_sql
 
@@ -79,3 +81,10 @@ def test_a_slightly_common_value_is_found_among_unique_ones(spark):
     assert profile["unique"][:2] == [300_000, pytest.approx(300_000, rel=0.05)]
     assert profile["unique"][2].isdigit() and profile["unique"][3] <= 3_000
     assert profile["mixed"][2:] == ["common", pytest.approx(300_000 / 70, abs=3_000)]
+
+
+def test_earlier_months_come_from_the_stored_sketches(spark, awkward_source, tmp_path):
+    whole = bag(estimates.approx_vehicles_rented(spark, awkward_source, tmp_path))
+    tables = dict(load_tables(spark, awkward_source, "reservations", "rental_vehicles"))
+    tables["reservations"] = tables["reservations"].where("reservation_start_time >= '2021-03-01'")
+    assert bag(estimates.approx_vehicles_rented(spark, tables, tmp_path, date(2021, 3, 9))) == whole

@@ -1,10 +1,14 @@
 import csv
 import random
 import uuid
+from dataclasses import replace
 
 import pytest
 
+from forecourt.functions.records import RENTAL_END, RENTAL_START
 from forecourt.ingest.extracts import assignments_per_station, extract_booking_times
+from forecourt.plans.monthly import monthly_utilisation
+from forecourt.settings import EXAMPLE, Region
 from forecourt.sources.jdbc import Database, SqlTable
 from forecourt.sources.schemas import SchemaError
 from forecourt.sources.tables import SourceError, load_table
@@ -117,6 +121,26 @@ def test_tables_of_two_databases_are_joined(spark):
     assert bag(counts) == bag([(1, "Süd", 3, 1), (3, "Test ", 1, 1)])
 
 
+def test_the_monthly_job_reads_a_regional_database_with_its_own_names(spark):
+    database = embedded_database(
+        spark,
+        "CREATE TABLE cars (id INT, site INT, created_at TIMESTAMP, deleted_at TIMESTAMP)",
+        "INSERT INTO cars VALUES (1, 1, '2021-09-30 23:43:19', NULL)",
+        "CREATE TABLE sites (id INT, name VARCHAR(20), deleted_at TIMESTAMP)",
+        "INSERT INTO sites VALUES (1, 'Test', NULL)",
+        "CREATE TABLE hires (state VARCHAR(9), a TIMESTAMP, b TIMESTAMP, deleted_at TIMESTAMP)",
+        "INSERT INTO hires VALUES ('PENDING', '2021-08-01 00:00:00', '2021-09-01 00:02:05', NULL)",
+    )
+    hire_columns = {"reservation_status": "STATE", RENTAL_START: "A", RENTAL_END: "B"}
+    source = {
+        "vehicles": SqlTable(database, "CARS", columns={"vehicle_id": "ID", "station_id": "SITE"}),
+        "locations": SqlTable(database, "SITES"),
+        "reservations": SqlTable(database, "HIRES", columns=hire_columns),
+    }
+    result = monthly_utilisation(spark, {}, replace(EXAMPLE, regions=[Region("C", source=source)]))
+    assert rows(result) == [("C", 1, 1_000, 16, 125, 2, 0.125)]
+
+
 def test_secrets_are_not_printed_and_names_are_quoted_per_dialect():
     # The host and the password are made up for the test.
     database = Database("jdbc:mariadb://db.example.com/?password=hunter2", {"password": "hunter2"})

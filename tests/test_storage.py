@@ -73,6 +73,16 @@ def test_upserts_replace_whole_keys_before_and_after_a_full_copy(spark, tmp_path
     assert kinds == ["full", "changes", "changes", "changes", "full", "changes"]
 
 
+def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"]).replace(spark.range(1))
+    table = KeyedTable(spark, tmp_path, ["id"])
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    kept = sorted(path.name for path in tmp_path.iterdir())
+    assert kept == ["v000001-full-0", "v000004-full-3", "v000005-full-4"]
+    assert table.read().count() == 5
+
+
 def test_a_failed_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.range(1), batch=0)
