@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import total
 from forecourt.functions.records import is_live
+from forecourt.functions.text import quoted
 from forecourt.operators.joins import stack
 from forecourt.session import concurrently
 from forecourt.settings import EXAMPLE, Settings
-from forecourt.sources.schemas import SCHEMAS, quoted
+from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import Source, SourceError, load_tables
 from forecourt.storage.files import Folder, Path, join_path
 from forecourt.storage.reports import dated_path

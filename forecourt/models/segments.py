@@ -63,7 +63,8 @@ def dealership_segments(
         return mixes.select("station_id", *SHARES, F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50).fit(mixes)
+        # Unlike the default solver, this one copes with fewer different mixes than segments.
+        return KMeans(k=segments, seed=seed, maxIter=50, solver="row").fit(mixes)
 
     models = concurrently(spark, fit, range(_STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

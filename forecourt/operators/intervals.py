@@ -123,5 +123,8 @@ def _with_reach(
 ) -> DataFrame:
     """The longest interval per key and start, with the latest end of those starting earlier."""
     groups = groups or OrderedGroups.sized_for(intervals, keys, ["start"])
+    if groups.cuts is None:
+        # No key is large, so one shuffle can serve both the aggregate and the window.
+        intervals = intervals.repartition(*keys)
     longest = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"))
     return groups.scan(longest, reach=max_before(F.col("end")))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.schemas import quoted
+from forecourt.functions.text import quoted
 
 # 2^14 registers estimate distinct counts with a standard error of 0.8%.
 _HLL_BITS = 14

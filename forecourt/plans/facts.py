@@ -73,8 +73,7 @@ def assignment_weights(tables: Tables, settings: Settings, *by: str) -> DataFram
     """
     catalogue = dimensions.model_hierarchy(tables).groupBy("model_id", *by).count()
     per_vehicle = (
-        dimensions.models_of_vehicles(tables, settings.rules)
-        .join(catalogue, "model_id")
+        skew_join(dimensions.models_of_vehicles(tables, settings.rules), catalogue, "model_id")
         .groupBy("vehicle_id", *by)
         .agg(F.sum("count").alias("model_count"))
         .join(dimensions.rate_plan_counts(tables), "vehicle_id")

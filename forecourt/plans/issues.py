@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import label_list
-from forecourt.functions.text import blank_as_null, key_number, leading_date, recode, report_date
+from forecourt.functions.text import (
+    blank_as_null,
+    key_number,
+    leading_date,
+    quoted,
+    recode,
+    report_date,
+)
 from forecourt.operators.joins import stack
 from forecourt.operators.numbering import number_rows
 from forecourt.operators.profiling import describe_text, sketch_text
 from forecourt.plans import dimensions
 from forecourt.settings import EXAMPLE, Settings
-from forecourt.sources.schemas import quoted
 from forecourt.sources.tables import Source, load_table, load_tables
 from forecourt.storage.files import Path
 from forecourt.storage.reports import publish_bundle

@@ -108,13 +108,12 @@ def station_sharing_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The pools of dealerships that hand out the same vehicles, directly or through others."""
     tables = load_tables(spark, source, "rental_vehicles", "locations")
     stations = tables["locations"].selectExpr("id AS station_id")
-    visits = materialise(
+    pickups = (
         dimensions.assignments(tables)
         .where("vehicle_id IS NOT NULL")
         .selectExpr("vehicle_id", "pickup_station_id AS station_id")
-        .join(stations, "station_id", "left_semi")
-        .distinct()
     )
+    visits = materialise(skew_join(pickups, stations, "station_id", how="left_semi").distinct())
     # Linking a vehicle's stations to just one of them connects them as well as all pairs would.
     anchors = visits.groupBy("vehicle_id").agg(F.min("station_id").alias("anchor"))
     links = visits.join(anchors, "vehicle_id").select("station_id", "anchor").distinct()

@@ -18,7 +18,7 @@ from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_tables
 from forecourt.storage.files import Path, join_path
 from forecourt.storage.keyed_table import KeyedTable
-from forecourt.storage.reports import publish_bundle, publish_report
+from forecourt.storage.reports import publish_bundle
 from forecourt.storage.scratch import materialise, scratch_folder
 
 WEEKLY_TABLES = (*facts.FACT_TABLES, "business", "country", "payment", "reservation_short")
@@ -97,14 +97,15 @@ def weekly_bundle_regional(
 ) -> DataFrame:
     """Publish the weekly reports under the regional rules, and list every figure written.
 
-    The bundle is ``weekly_regional_<run date>``. The row count of each table that was read goes
-    to ``weekly_regional_inputs_<run date>``.
+    The bundle is ``weekly_regional_<run date>``. Beside the reports it holds ``inputs``, the row
+    count of each table that was read.
     """
     tables = load_tables(spark, source, *WEEKLY_TABLES)
-    output, day = output or scratch_folder(spark), settings.run_date
-    publish_report(_row_counts(tables), output, "weekly_regional_inputs", day, file_format)
     reports = weekly_reports(tables, replace(settings, rules=settings.regional_rules), "_regional")
-    return flatten_reports(publish_bundle(reports, output, "weekly_regional", day, file_format))
+    parts = {**reports, "inputs": _row_counts(tables)}
+    output, day = output or scratch_folder(spark), settings.run_date
+    written = publish_bundle(parts, output, "weekly_regional", day, file_format)
+    return flatten_reports({name: written[name] for name in reports})
 
 
 def bookings_by_model_per_week(tables: Tables, settings: Settings, weeks: Weeks) -> DataFrame:

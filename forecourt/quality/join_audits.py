@@ -32,9 +32,10 @@ _VEHICLE_STAGES = ("vehicle", "local_model", "standard_model", "rate_plan")
 
 def reservation_funnel(tables: Tables, settings: Settings) -> DataFrame:
     """Per reservation: its versions, and the matches that one version has left after each join."""
+    vehicles = dimensions.models_of_vehicles(tables, settings.rules)
+    per_model = _model_matches(dimensions.local_models(tables), tables)
     per_vehicle = (
-        dimensions.models_of_vehicles(tables, settings.rules)
-        .join(_model_matches(dimensions.local_models(tables), tables), "model_id", "left")
+        skew_join(vehicles, per_model, "model_id", how="left")
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("vehicle"),
@@ -132,8 +133,7 @@ def audit_fleet_row_counts(
     readings = fleet_catalogue(tables).groupBy("model_id").agg(F.count("*").alias("reading"))
     per_model = _model_matches(any_models(tables), tables).join(readings, "model_id", "left")
     per_station = (
-        tables["vehicles"]
-        .join(per_model, "model_id", "left")
+        skew_join(tables["vehicles"], per_model, "model_id", how="left")
         .groupBy("group_id", "station_id")
         .agg(
             F.count("*").alias("vehicle"),

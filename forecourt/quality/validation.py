@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.labels import all_labels
 from forecourt.functions.records import KNOWN_STATUSES, rental_span
+from forecourt.functions.text import quoted
 from forecourt.operators.joins import skew_join
 from forecourt.settings import EXAMPLE, Settings
-from forecourt.sources.schemas import quoted
 from forecourt.sources.tables import Source, load_tables
 from forecourt.storage.files import Path
 from forecourt.storage.reports import publish_bundle

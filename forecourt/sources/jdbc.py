@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.spans import moment
-from forecourt.sources.schemas import quoted
+from forecourt.functions.text import quoted
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
 

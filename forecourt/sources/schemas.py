@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.text import quoted
+
 Schema = Mapping[str, str]
 
 ID, INT, TEXT, TIME = "bigint", "int", "string", "timestamp_ntz"
@@ -109,11 +111,6 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(column)} {kind}" for column, kind in schema.items())
 
 
-def quoted(column: str) -> str:
-    """A column name that Spark takes literally, whatever characters it holds."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def conform(rows: DataFrame, table: str, schema: Schema, keep_extra: bool = False) -> DataFrame:
     """Give ``rows`` the declared names, types and order, or say everything that prevents it.
 

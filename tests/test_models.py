@@ -177,6 +177,24 @@ def test_segments_are_tight_and_hold_their_nearest_dealerships(spark, test_data,
     assert ((mixes - means[segments]) ** 2).sum() <= ((mixes - mixes.mean(axis=0)) ** 2).sum() / 2
 
 
+@pytest.mark.parametrize("lengths", [[1], [1, 1, 10], [1] * 60 + [10, 40]])
+def test_few_different_mixes_each_get_their_own_segment(spark, tmp_path, lengths):
+    start = at("2021-01-01")
+    stations = [
+        {
+            **dict.fromkeys(["id", "seq", "reservation_id", "pickup_station_id"], number),
+            "reservation_status": "RETURNED",
+            "reservation_start_time": start,
+            "reservation_end_time": start + timedelta(days),
+        }
+        for number, days in enumerate(lengths)
+    ]
+    tables = dict.fromkeys(["reservations", "rental_vehicles", "locations"], stations)
+    result = dealership_segments(spark, write_tables(tmp_path, tables))
+    segments = [segment for _, segment in sorted(rows(result, "station_id", "segment"))]
+    assert segments == [sorted(set(lengths)).index(days) for days in lengths]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_every_awkward_row_gets_a_prediction(spark, awkward_source, empty_source, model):
     predictions = [row[-1] for row in rows(model(spark, awkward_source))]

@@ -23,7 +23,7 @@ from forecourt.quality.validation import reservation_validation
 from forecourt.settings import EXAMPLE
 from forecourt.sources.schemas import SCHEMAS, SchemaError
 from forecourt.sources.tables import SourceError, load_table, load_tables
-from forecourt.storage.reports import read_bundle, read_report
+from forecourt.storage.reports import read_bundle
 from forecourt.storage.versions import VersionedFolder
 from tests.helpers import assert_matches_sql, bag, rows, run_sql
 
@@ -67,7 +67,7 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tables, tmp_pa
 def test_the_regional_job_records_what_it_read(spark, awkward_source, tables, tmp_path):
     written = weekly.weekly_bundle_regional(spark, tables, output=tmp_path, file_format="csv")
     assert_matches_sql(written, awkward_source, WEEKLY_BUNDLE_REGIONAL)
-    recorded = dict(rows(read_report(spark, tmp_path, "weekly_regional_inputs", DAY, "csv")))
+    recorded = dict(rows(read_bundle(spark, tmp_path, "weekly_regional", DAY, "csv")["inputs"]))
     assert recorded == {name: str(tables[name].count()) for name in weekly.WEEKLY_TABLES}
 
 

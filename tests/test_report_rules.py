@@ -2,6 +2,7 @@
 
 Each case starts from one reservation of the reporting week with exactly one match in every table,
 and changes some tables. A change lists a table's rows by how they differ from its usual row.
+All rows, the malformed ones included, are made up for the tests.
 """
 
 from dataclasses import replace

@@ -151,6 +151,7 @@ def test_secrets_are_not_printed_and_names_are_quoted_per_dialect():
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_exported_text_is_read_exactly(spark, tmp_path, line_end):
+    # The garbled text is made up for the test.
     rng, pieces = random.Random(3), ["\r\n", *'\r\n",\\ \t#\'aé🚗']
     records = [[text] * 10 for text in [*TEXTS, "long " * 50_000]] + [
         ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(10)] for _ in range(20_000)
