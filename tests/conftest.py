@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.operators.scans import SLICE_ROWS_SETTING
 from forecourt.session import build_session, temporary_conf
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.helpers import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
     }
     return build_session("tests", "local[*]", conf)
 
@@ -47,12 +47,5 @@ def empty_source(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark) -> Iterator[None]:
-    """Make small tables take the paths that large ones do, in a zone with daylight saving."""
-    conf = {
-        SLICE_ROWS_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with temporary_conf(spark, conf):
+    with temporary_conf(spark, LIKE_A_CLUSTER):
         yield

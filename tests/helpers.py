@@ -11,9 +11,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.scans import SLICE_ROWS_SETTING
 from forecourt.sources.schemas import SCHEMAS
 from tests.awkward_tables import ARROW_TYPES, arrow_table
 
+# Makes small tables take the paths that large ones do, in a zone with daylight saving.
+LIKE_A_CLUSTER = {
+    SLICE_ROWS_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 at = datetime.fromisoformat
 
 

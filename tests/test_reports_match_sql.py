@@ -1,5 +1,9 @@
 """Every report gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from forecourt.catalog import JOBS
@@ -15,7 +19,9 @@ from forecourt.plans.sql import (
     weekly,
 )
 from forecourt.quality import sql as quality_sql
-from tests.helpers import assert_matches_sql, run_sql
+from forecourt.session import temporary_conf
+from forecourt.settings import EXAMPLE
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, run_sql
 
 REPORT_SQL = (bookings, fleet, history, issues, payments, utilisation, vehicle_use, weekly)
 STATEMENTS = {
@@ -25,26 +31,55 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-every_report = pytest.mark.parametrize("name", STATEMENTS)
-
 
 def test_only_estimates_and_models_lack_a_statement():
     for name in JOBS.keys() - STATEMENTS.keys():
         assert name.startswith("approx_") or ".models." in JOBS[name].__module__
 
 
-@every_report
-def test_on_the_sample_tables(spark, sample_source, name):
-    assert_matches_sql(JOBS[name](spark, sample_source), sample_source, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The outcome of each selected report on one set of tables, run side by side to save time."""
+    source = request.getfixturevalue(f"{request.param}_source")
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+
+    def compare(name):
+        assert request.param == "empty" or run_sql(source, STATEMENTS[name]).fetchall()
+        assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name])
+
+    conf = LIKE_A_CLUSTER if request.param == "awkward" else {}
+    with temporary_conf(spark, conf), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@every_report
-@pytest.mark.usefixtures("like_a_cluster")
-def test_on_awkward_tables_with_hot_keys(spark, awkward_source, name):
-    assert run_sql(awkward_source, STATEMENTS[name]).fetchall()
-    assert_matches_sql(JOBS[name](spark, awkward_source), awkward_source, STATEMENTS[name])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_report_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@every_report
-def test_on_empty_tables(spark, empty_source, name):
-    assert_matches_sql(JOBS[name](spark, empty_source), empty_source, STATEMENTS[name])
+# The days in the statements that follow from `as_of`: the week's first and last, the month's first
+# and last, and the first of twelve months.
+EXAMPLE_DAYS = ("2021-09-27", "2021-10-03", "2021-09-01", "2021-09-30", "2020-10-01")
+OTHER_DAYS = {
+    date(2021, 1, 6): ("2020-12-28", "2021-01-03", "2020-12-01", "2020-12-31", "2020-01-01"),
+    date(2022, 3, 6): ("2022-02-21", "2022-02-27", "2022-02-01", "2022-02-28", "2021-03-01"),
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "as_of"),
+    [
+        ("weekly_bundle", date(2021, 1, 6)),
+        ("vehicle_monthly_utilisation", date(2021, 1, 6)),
+        ("monthly_utilisation_backfill", date(2022, 3, 6)),
+        ("weekly_fleet_history", date(2022, 3, 6)),
+        ("daily_station_occupancy", date(2022, 3, 6)),
+    ],
+)
+def test_on_another_day(spark, awkward_source, name, as_of):
+    statement = STATEMENTS[name]
+    for example_day, day in zip(EXAMPLE_DAYS, OTHER_DAYS[as_of], strict=True):
+        statement = statement.replace(example_day, day)
+    result = JOBS[name](spark, awkward_source, replace(EXAMPLE, as_of=as_of))
+    assert_matches_sql(result, awkward_source, statement)
