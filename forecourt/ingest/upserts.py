@@ -36,7 +36,8 @@ def merge_reservations(extract: DataFrame, output: Path, extract_name: str) -> D
     path = join_path(output, "current_reservations")
     table = KeyedTable(rows.sparkSession, path, ["reservation_id"])
     first_saved = F.min("first_created_at").alias("first_created_at")
-    return _merge(table, states, [null_greatest("created_at"), "id"], first_saved)
+    # A version that is extracted again after it was deleted replaces its earlier self.
+    return _merge(table, states, [null_greatest("created_at"), "id", "deleted_at"], first_saved)
 
 
 def merge_issue_export(export: DataFrame, output: Path, extract_name: str) -> DataFrame:

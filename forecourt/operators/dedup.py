@@ -6,8 +6,9 @@ with billions of rows costs no more than any other. Null keys are equal to each
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,21 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Order, *also: Column)
     return _keep(F.max_by, rows, keys, order, also)
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, however much later it is repeated.
+
+    A streaming ``distinct`` does not combine rows before its shuffle, so all copies of a row would
+    meet in one task. They are thinned out first, one Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -67,8 +67,8 @@ class SqlTable:
         database: Where the table is.
         name: The table's name, unquoted.
         schema: The name of its schema, unquoted.
-        split_by: An integer column, best the primary key, by whose ranges the read is divided.
-            Without it the table is read over one connection.
+        split_by: An integer column whose span is divided evenly among the connections, so best a
+            serial key. Without it the table is read over one connection.
         columns: Declared name to the database's name, for the columns in which they differ.
     """
 

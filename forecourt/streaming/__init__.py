@@ -3,4 +3,6 @@
 Source rows can be months late and still change a result, so no job sets a watermark: state is
 kept per key for good, in RocksDB rather than on the heap. Every job saves its progress beside its
 output, and resumes from there without losing or doubling rows.
+
+Arriving rows are new ones: a row that was already delivered cannot be changed or taken back.
 """

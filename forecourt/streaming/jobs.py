@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.records import is_live
 from forecourt.functions.spans import moment
+from forecourt.operators.dedup import distinct_stream
 from forecourt.operators.joins import stack
 from forecourt.plans import facts, payments
 from forecourt.plans.issues import reported_status, without_blanks
@@ -128,11 +129,11 @@ def log_issue_statuses(
     issues: DataFrame, destination: Destination, settings: Settings
 ) -> LiveResult:
     """A log of each status that an issue was seen in, once, however many exports repeat it."""
-    observations = without_blanks(issues).select(
+    seen = without_blanks(issues.select("issue_key", "updated", "status"))
+    observations = distinct_stream(seen.where("issue_key IS NOT NULL")).select(
         "issue_key",
         "updated",
         F.col("status").alias("raw_status"),
         reported_status(settings).alias("status"),
     )
-    known = observations.where("issue_key IS NOT NULL")
-    return append_rows(known.dropDuplicates(["issue_key", "updated", "raw_status"]), destination)
+    return append_rows(observations, destination)

@@ -149,3 +149,12 @@ def test_a_status_is_logged_once_however_often_it_is_exported(spark, tmp_path, d
     )
     with pytest.raises(StreamingQueryException):
         run("3.csv", "1,2,3,4,5,6,7,8", header=sorted(HEADERS))
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, destination):
+    issues = Inbox(spark, tmp_path, "issues")
+    issues.deliver(*[{"issue_key": "A"}] * 50_000)
+    job = jobs.log_issue_statuses(issues.stream, destination, EXAMPLE)
+    assert bag(job.wait()) == bag([("A", None, None, None)])
+    state = job.query.lastProgress["stateOperators"][0]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 50

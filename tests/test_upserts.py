@@ -52,3 +52,11 @@ def test_an_older_export_never_undoes_a_newer_state(spark, tmp_path):
         ]
     )
     assert VersionedFolder(spark, tmp_path / "issues_set_aside" / "old").read().count() == 1
+
+
+def test_a_version_that_was_deleted_since_stays_deleted(spark, tmp_path):
+    live = version(1, 1, 10)
+    deleted = {**live, "deleted_at": at("2021-09-11")}
+    for number, row in enumerate([live, deleted, live]):
+        current = merge_reservations(table_frame(spark, "reservations", [row]), tmp_path, "x")
+        assert rows(current, "deleted_at") == [(deleted["deleted_at"] if number else None,)]
