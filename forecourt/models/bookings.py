@@ -27,7 +27,7 @@ _FEATURE_SLOTS = 2**13
 def cancellation_risk_model(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
-    """The ``risk`` that each new booking is cancelled, to judge how much of a week's figure holds.
+    """The ``risk`` that each new booking is cancelled, to tell how much of a week's figure holds.
 
     It is learned from the dealer group, the way of entry, how far ahead and for how long earlier
     bookings were made.

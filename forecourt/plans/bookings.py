@@ -17,9 +17,10 @@ from forecourt.plans.facts import (
     bookings,
     bookings_per_group,
     fact_count,
+    facts_per_reservation,
+    facts_per_vehicle,
     plan_weights,
     versions_per_band,
-    weighted_facts,
 )
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_tables
@@ -37,15 +38,14 @@ def count_by_length(tables: Tables, settings: Settings) -> DataFrame:
     return banded.join(weigh(tables, settings), "reservation_id").agg(*band_totals())
 
 
-def count_by_model(facts: DataFrame, settings: Settings, *keys: str) -> DataFrame:
+def count_by_model(facts: DataFrame, *keys: str) -> DataFrame:
     """This week's and all facts per standard model, within ``keys``. Null keys are left out."""
     keys = (*keys, "standard_model")
-    this_week = settings.week.span().contains("booked_at")
     return (
         facts.dropna(subset=keys)
         .groupBy(*keys)
         .agg(
-            total(fact_count(), where=this_week).alias("week_count"),
+            total(fact_count(), where=F.col("this_week")).alias("week_count"),
             total(fact_count()).alias("total_count"),
         )
     )
@@ -104,7 +104,7 @@ def reservations_by_model(
 ) -> DataFrame:
     """This week's and cumulative bookings per standard model."""
     tables = load_tables(spark, source, *FACT_TABLES)
-    return count_by_model(weighted_facts(tables, settings, "standard_model"), settings)
+    return count_by_model(facts_per_vehicle(tables, settings, "this_week"))
 
 
 def reservations_by_country_model(
@@ -118,7 +118,7 @@ def reservations_by_country_model(
         .join(assignment_weights(tables, settings, "standard_model"), "reservation_id")
         .join(homes, "group_id")
     )
-    return count_by_model(facts, settings, "country_name")
+    return count_by_model(facts, "country_name")
 
 
 def reservations_by_registration_type(
@@ -126,7 +126,8 @@ def reservations_by_registration_type(
 ) -> DataFrame:
     """All bookings so far by the way they were entered: app, web, counter and so on."""
     tables = load_tables(spark, source, *FACT_TABLES, "reservation_short")
-    return count_by_registration_type(weighted_facts(tables, settings), tables["reservation_short"])
+    facts = facts_per_reservation(tables, settings)
+    return count_by_registration_type(facts, tables["reservation_short"])
 
 
 def top_dealerships_per_country(

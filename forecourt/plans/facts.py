@@ -5,9 +5,9 @@ at a reportable station, a model that the vehicle has had, that model's standard
 plan that the vehicle is offered under. Repeats at any step multiply, so facts outnumber
 reservations, and one reservation with many versions and assignments can have billions.
 
-Reports therefore never build the facts. They reduce both sides to counts per reservation
-(:func:`bookings` and :func:`assignment_weights`) and multiply these. Only :func:`fact_rows`, for
-callers that want the rows themselves, performs the joins.
+Reports therefore never build the facts. They count a reservation's active ``versions`` and a
+vehicle's ``weight`` in models and rate plans, and multiply the two. Only :func:`fact_rows`, for
+callers that want the rows themselves, joins row by row.
 """
 
 from __future__ import annotations
@@ -49,11 +49,15 @@ def versions_per_band(rules: CountingRules) -> list[Column]:
 
 
 def bookings(reservations: DataFrame, settings: Settings, *also: Column) -> DataFrame:
-    """Each booked, active reservation with ``booked_at``, its active ``versions`` and ``also``."""
+    """One row per booked, active reservation.
+
+    It holds ``booked_at``, whether that was ``this_week``, the number of active ``versions``, and
+    the aggregates in ``also``.
+    """
     summary = reservations.groupBy("reservation_id").agg(
         booked_at(settings), active_versions(), *also
     )
-    return _booked_and_active(summary)
+    return _booked_and_active(summary, settings)
 
 
 def bookings_per_group(reservations: DataFrame, settings: Settings, *also: Column) -> DataFrame:
@@ -63,37 +67,55 @@ def bookings_per_group(reservations: DataFrame, settings: Settings, *also: Colum
     )
     # The versions are already summed, so this window holds one row per dealer group.
     earliest = F.min("booked_at").over(Window.partitionBy("reservation_id"))
-    return _booked_and_active(summary.withColumn("booked_at", earliest))
+    return _booked_and_active(summary.withColumn("booked_at", earliest), settings)
 
 
-def assignment_weights(tables: Tables, settings: Settings, *by: str) -> DataFrame:
-    """The ``weight`` of each reservation: how many facts each of its active versions gives.
+def vehicle_weights(tables: Tables, settings: Settings, *by: str) -> DataFrame:
+    """The ``weight`` of each vehicle: how many facts it gives per assignment and active version.
 
-    Pass ``"standard_model"`` to get one weight per reservation and standard model.
+    Pass ``"standard_model"`` to get one weight per vehicle and standard model.
     """
-    catalogue = dimensions.model_hierarchy(tables).groupBy("model_id", *by).count()
-    per_vehicle = (
-        skew_join(dimensions.models_of_vehicles(tables, settings.rules), catalogue, "model_id")
+    return (
+        _catalogued_vehicles(tables, settings)
         .groupBy("vehicle_id", *by)
-        .agg(F.sum("count").alias("model_count"))
+        .agg(F.count("*").alias("model_count"))
         .join(dimensions.rate_plan_counts(tables), "vehicle_id")
         .selectExpr("vehicle_id", *by, "model_count * plan_count AS weight")
     )
-    return _sum_over_assignments(tables, settings, per_vehicle, by)
+
+
+def assignment_weights(tables: Tables, settings: Settings, *by: str) -> DataFrame:
+    """The ``weight`` of each reservation: the sum of :func:`vehicle_weights` assigned to it."""
+    return _sum_per_reservation(tables, settings, vehicle_weights(tables, settings, *by), *by)
 
 
 def plan_weights(tables: Tables, settings: Settings) -> DataFrame:
     """Like :func:`assignment_weights`, for rules under which models play no part."""
     per_vehicle = dimensions.rate_plan_counts(tables).withColumnRenamed("plan_count", "weight")
-    return _sum_over_assignments(tables, settings, per_vehicle, ())
+    return _sum_per_reservation(tables, settings, per_vehicle)
 
 
-def weighted_facts(tables: Tables, settings: Settings, *by: str) -> DataFrame:
+def facts_per_reservation(tables: Tables, settings: Settings, *by: str) -> DataFrame:
     """Bookings with their weights. A row stands for ``versions * weight`` facts."""
     weights = assignment_weights(tables, settings, *by)
     return bookings(tables["reservations"], settings).join(weights, "reservation_id")
 
 
+def facts_per_vehicle(tables: Tables, settings: Settings, *when: Column | str) -> DataFrame:
+    """``versions`` and ``weight`` per vehicle, standard model and ``when`` the booking was made.
+
+    This is the cheaper form for reports by model that need no figure per reservation: assignments
+    are summed before they meet the models, instead of being shuffled once for each.
+    """
+    booked = bookings(tables["reservations"], settings)
+    return (
+        skew_join(_pickups(tables, settings), booked, "reservation_id")
+        .groupBy("vehicle_id", *when)
+        .agg(F.sum("versions").alias("versions"))
+        .join(vehicle_weights(tables, settings, "standard_model"), "vehicle_id")
+    )
+
+
 def fact_count(versions: str = "versions") -> Column:
     """The facts that a weighted row stands for."""
     return F.expr(f"{versions} * weight")
@@ -102,14 +124,9 @@ def fact_count(versions: str = "versions") -> Column:
 def fact_rows(tables: Tables, settings: Settings) -> DataFrame:
     """One row per fact."""
     reservations = tables["reservations"]
-    models = dimensions.models_of_vehicles(tables, settings.rules).join(
-        dimensions.model_hierarchy(tables), "model_id"
-    )
+    models = _catalogued_vehicles(tables, settings)
     offers = skew_join(dimensions.rate_plan_offers(tables), models, "vehicle_id")
-    picked_up = dimensions.assignments(tables, settings.rules).join(
-        dimensions.pickup_stations(tables, settings), "pickup_station_id"
-    )
-    assigned = skew_join(picked_up, offers, "vehicle_id")
+    assigned = skew_join(_pickups(tables, settings), offers, "vehicle_id")
     booked = skew_join(
         reservations.where(is_active()), _booking_times(reservations, settings), "reservation_id"
     )
@@ -156,18 +173,26 @@ def _booking_times(reservations: DataFrame, settings: Settings) -> DataFrame:
     return reservations.groupBy("reservation_id").agg(booked_at(settings)).dropna()
 
 
-def _booked_and_active(summary: DataFrame) -> DataFrame:
-    return summary.where("reservation_id IS NOT NULL AND booked_at IS NOT NULL AND versions > 0")
+def _booked_and_active(summary: DataFrame, settings: Settings) -> DataFrame:
+    booked = summary.where("reservation_id IS NOT NULL AND booked_at IS NOT NULL AND versions > 0")
+    return booked.withColumn("this_week", settings.week.span().contains("booked_at"))
 
 
-def _sum_over_assignments(
-    tables: Tables, settings: Settings, per_vehicle: DataFrame, by: tuple[str, ...]
+def _catalogued_vehicles(tables: Tables, settings: Settings) -> DataFrame:
+    models = dimensions.models_of_vehicles(tables, settings.rules)
+    return models.join(dimensions.model_hierarchy(tables), "model_id")
+
+
+def _pickups(tables: Tables, settings: Settings) -> DataFrame:
+    stations = dimensions.pickup_stations(tables, settings)
+    return dimensions.assignments(tables, settings.rules).join(stations, "pickup_station_id")
+
+
+def _sum_per_reservation(
+    tables: Tables, settings: Settings, per_vehicle: DataFrame, *by: str
 ) -> DataFrame:
-    picked_up = dimensions.assignments(tables, settings.rules).join(
-        dimensions.pickup_stations(tables, settings), "pickup_station_id", "left_semi"
-    )
     return (
-        skew_join(picked_up, per_vehicle, "vehicle_id")
+        skew_join(_pickups(tables, settings), per_vehicle, "vehicle_id")
         .groupBy("reservation_id", *by)
         .agg(F.sum("weight").alias("weight"))
     )

@@ -64,9 +64,9 @@ def with_channel(sold: DataFrame, payment: DataFrame) -> DataFrame:
     return paid.select(channel(F.col("paid_online")), *sold.columns)
 
 
-def channels_of_week(booked: DataFrame, payment: DataFrame, settings: Settings) -> DataFrame:
+def channels_of_week(booked: DataFrame, payment: DataFrame) -> DataFrame:
     """The channel of each reservation in ``booked`` that was sold in the reporting week."""
-    sold = booked.where(F.col("is_sold") & settings.week.span().contains("booked_at"))
+    sold = booked.where("is_sold AND this_week")
     return with_channel(sold.select("reservation_id").distinct(), payment)
 
 
@@ -91,7 +91,7 @@ def payment_channel_detail(
 ) -> DataFrame:
     """This week's bookings, each marked as paid online or offline."""
     tables = load_tables(spark, source, *PAYMENT_TABLES)
-    return channels_of_week(bookings_with_sales(tables, settings), tables["payment"], settings)
+    return channels_of_week(bookings_with_sales(tables, settings), tables["payment"])
 
 
 def payment_channel_counts(

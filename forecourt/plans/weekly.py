@@ -51,11 +51,11 @@ def weekly_reports(tables: Tables, settings: Settings, suffix: str = "") -> dict
             if settings.rules.bands_need_model
             else bookings.count_by_length(tables, settings)
         ),
-        "reservations_by_model": bookings.count_by_model(weighted, settings),
+        "reservations_by_model": bookings.count_by_model(weighted),
         "fleet_by_country_model": fleet.count_fleet(vehicles, fleet.MODEL_KEYS),
         "fleet_by_dealer": fleet.count_fleet(vehicles, fleet.DEALER_KEYS),
         "payment_channel_counts": payments.count_by_channel(
-            payments.channels_of_week(booked, tables["payment"], settings)
+            payments.channels_of_week(booked, tables["payment"])
         ),
         "reservations_by_registration_type": bookings.count_by_registration_type(
             weighted, tables["reservation_short"]
@@ -111,15 +111,17 @@ def weekly_bundle_regional(
 def bookings_by_model_per_week(tables: Tables, settings: Settings, weeks: Weeks) -> DataFrame:
     """The bookings-by-model report of each of ``weeks``, from one pass over the tables."""
     settings = replace(settings, as_of=weeks.last + WEEK)
-    weighted = facts.weighted_facts(tables, settings, "standard_model")
     # A booking in the fraction after Sunday 23:59:59 is in no week, and first counts in the next
     # week's total.
     week = weeks.first_ending_from(F.col("booked_at"))
     in_week = F.col("booked_at") >= weeks.span_at(week).start
+    weighted = facts.facts_per_vehicle(
+        tables, settings, week.alias("week"), in_week.alias("in_week")
+    )
     counted = weighted.where("standard_model IS NOT NULL").select(
         "standard_model",
-        week.alias("week"),
-        F.when(in_week, facts.fact_count()).alias("week_count"),
+        "week",
+        F.when(F.col("in_week"), facts.fact_count()).alias("week_count"),
         facts.fact_count().alias("facts"),
     )
     return (

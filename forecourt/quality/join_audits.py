@@ -20,7 +20,7 @@ from forecourt.plans.facts import (
     active_versions,
     booked_at,
     fact_count,
-    weighted_facts,
+    facts_per_reservation,
 )
 from forecourt.plans.fleet import FLEET_TABLES, any_models, fleet_catalogue
 from forecourt.settings import EXAMPLE, Settings
@@ -111,9 +111,9 @@ def fact_fanout_audit(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """How far the booking counts of each standard model overstate its real reservations."""
-    facts = weighted_facts(load_tables(spark, source, *FACT_TABLES), settings, "standard_model")
     return (
-        facts.where("standard_model IS NOT NULL")
+        facts_per_reservation(load_tables(spark, source, *FACT_TABLES), settings, "standard_model")
+        .where("standard_model IS NOT NULL")
         .groupBy("standard_model")
         .agg(
             F.sum(fact_count()).alias("fact_count"),

@@ -51,7 +51,6 @@ def track_reservations_by_model(
     """
     tables = load_tables(reservations.sparkSession, source, *facts.ASSIGNMENT_TABLES)
     weights = materialise(facts.assignment_weights(tables, settings, "standard_model"))
-    this_week = settings.week.span().contains("booked_at")
 
     def shares(booked: DataFrame) -> DataFrame:
         # A semi-join can broadcast a small batch, where an outer join would shuffle all weights.
@@ -59,7 +58,7 @@ def track_reservations_by_model(
         return booked.join(touched, "reservation_id", "left").select(
             "reservation_id",
             "standard_model",
-            F.when(this_week, facts.fact_count()).alias("week_count"),
+            F.when(F.col("this_week"), facts.fact_count()).alias("week_count"),
             facts.fact_count().alias("total_count"),
         )
 
