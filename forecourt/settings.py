@@ -106,6 +106,12 @@ class Settings:
         names = [region.name for region in self.regions]
         if not names or len(set(names)) != len(names):
             raise ValueError(f"regions must be one or more, each with its own name: {names}")
+        for excluded in (self.excluded_locations, self.monthly_excluded_locations):
+            if isinstance(excluded, str):
+                raise ValueError(f"Excluded locations must be a list of names: {excluded!r}")
+        for epoch in (self.booking_epoch, self.fleet_epoch):
+            if not isinstance(epoch, datetime) or epoch.tzinfo is not None:
+                raise ValueError(f"An epoch must be a date and time without a zone: {epoch}")
 
     @property
     def week(self) -> Weeks:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.storage.files import Path
+from forecourt.storage.scratch import materialise
 from forecourt.storage.versions import Version, VersionedFolder
 
 _FULL, _CHANGES = "full", "changes"
@@ -64,12 +65,15 @@ class KeyedTable:
         return self._overlay([layer.join(wanted, self.key, "left_semi") for layer in layers])
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace the rows of every key in ``rows``; all other keys stay as they are."""
+        """Replace the rows of every key in ``rows``; all other keys stay as they are.
+
+        ``rows`` is computed only once, so it may be the batch of a stateful stream.
+        """
         layers = self._layers()
-        if 0 < len(layers) <= self._max_changes:
-            self._write(rows, _CHANGES, batch)
+        if len(layers) <= self._max_changes:
+            self._write(rows, _CHANGES if layers else _FULL, batch)
         else:
-            self.replace(self._overlay([rows, *map(self._open, layers)]), batch)
+            self.replace(self._overlay([materialise(rows), *map(self._open, layers)]), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the whole table.

@@ -44,6 +44,8 @@ def test_past_weeks_start_on_the_first_monday_in_service():
         lambda: Weeks(date(2021, 9, 27), date(2021, 9, 20)),
         lambda: CountingRules(band_starts=(0, 30, 7, 90)),
         lambda: Settings(regions=(Region("A"), Region("A"))),
+        lambda: Settings(excluded_locations="Test"),
+        lambda: Settings(booking_epoch=at("2020-09-20 22:00+02:00")),
     ],
 )
 def test_impossible_parameters_are_refused(build):

@@ -7,6 +7,7 @@ import pytest
 
 from forecourt.functions.records import RENTAL_END, RENTAL_START
 from forecourt.ingest.extracts import assignments_per_station, extract_booking_times
+from forecourt.ingest.snapshot import open_snapshot, source_snapshot
 from forecourt.plans.monthly import monthly_utilisation
 from forecourt.settings import EXAMPLE, Region
 from forecourt.sources.jdbc import Database, SqlTable
@@ -99,7 +100,7 @@ def test_the_database_computes_booking_times_within_the_bounds(spark, saves, zon
         }
 
 
-def test_tables_of_two_databases_are_joined(spark):
+def test_tables_of_two_databases_are_joined_directly_or_from_a_snapshot(spark, tmp_path):
     core = embedded_database(
         spark,
         """CREATE TABLE assignments (seq INT, reservation_id INT, vehicle_id INT,
@@ -117,8 +118,10 @@ def test_tables_of_two_databases_are_joined(spark):
         "rental_vehicles": SqlTable(core, "ASSIGNMENTS", split_by="SEQ"),
         "locations": SqlTable(fleet, "SITES"),
     }
-    counts = assignments_per_station(spark, source)
-    assert bag(counts) == bag([(1, "Süd", 3, 1), (3, "Test ", 1, 1)])
+    source_snapshot(spark, source, output=tmp_path, names=list(source))
+    for tables in (source, open_snapshot(spark, tmp_path, EXAMPLE.run_date)):
+        counts = assignments_per_station(spark, tables)
+        assert bag(counts) == bag([(1, "Süd", 3, 1), (3, "Test ", 1, 1)])
 
 
 def test_the_monthly_job_reads_a_regional_database_with_its_own_names(spark):

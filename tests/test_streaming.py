@@ -14,7 +14,7 @@ from forecourt.storage.keyed_table import KeyedTable
 from forecourt.streaming import jobs
 from forecourt.streaming.sinks import Destination
 from tests.awkward_tables import arrow_table
-from tests.helpers import assert_matches_sql, at, bag
+from tests.helpers import assert_matches_sql, at, bag, rows
 
 
 class Inbox:
@@ -25,8 +25,8 @@ class Inbox:
         self.folder.mkdir()
         self.stream = arriving_rows(spark, self.folder, table)
 
-    def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
+    def deliver(self, *data):
+        pq.write_table(arrow_table(self.table, data), self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
@@ -158,3 +158,17 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, des
     assert bag(job.wait()) == bag([("A", None, None, None)])
     state = job.query.lastProgress["stateOperators"][0]
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 50
+
+
+def test_a_long_run_updates_its_state_once_per_batch(spark, reservations, destination):
+    batches = 15
+    for number in range(batches):
+        reservations.deliver(saved(1, "2021-09-28"), saved(number + 2, "2021-09-28"))
+    one_by_one = arriving_rows(spark, reservations.folder, "reservations", files_per_batch=1)
+    job = jobs.track_booking_times(one_by_one, destination, EXAMPLE)
+
+    counts = dict(rows(job.wait(), "reservation_id", "version_count"))
+    assert counts == {1: batches} | dict.fromkeys(range(2, batches + 2), 1)
+    assert len(list((destination.folder / "table").glob("*-full-*"))) == 2
+    updated = [batch["stateOperators"][0]["numRowsUpdated"] for batch in job.query.recentProgress]
+    assert updated == [2] * batches
