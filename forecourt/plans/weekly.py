@@ -146,6 +146,9 @@ def weekly_bookings_backfill(
     already are skipped, or with ``rerun`` replaced. No other week is touched.
     """
     weeks = Weeks(first_week or settings.past_weeks.first, last_week or settings.week.last)
+    if weeks.last > settings.week.last:
+        # It would be stored as done, and later runs would skip it.
+        raise ValueError(f"The week of {weeks.last} is not complete on {settings.as_of}")
     folder = join_path(output or scratch_folder(spark), "bookings_by_model_weekly")
     table = KeyedTable(spark, folder, ["week_start"])
 

@@ -92,6 +92,11 @@ def test_the_backfill_adds_missing_weeks_and_replaces_only_rerun_ones(
     assert bag(on_the_day) == bag(row[1:] for row in everything if row[0] == week)
 
 
+def test_the_backfill_refuses_a_week_that_is_not_over(spark, empty_source, tmp_path):
+    with pytest.raises(ValueError, match="not complete"):
+        weekly.weekly_bookings_backfill(spark, empty_source, output=tmp_path, last_week=DAY)
+
+
 def test_a_stopped_snapshot_copies_only_what_is_missing(spark, tables, tmp_path):
     names = ("reservations", "country", "issues")
     broken = tables["issues"].where(F.assert_true(F.col("status") == "New").isNull())
