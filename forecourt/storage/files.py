@@ -41,6 +41,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove a folder inside this one. Only for one that this run created."""
         self._files.delete(self._at(name), True)
+        self._files.cancelDeleteOnExit(self._at(name))
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Only for one that this run created."""

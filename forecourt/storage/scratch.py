@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import temporary_conf
 from forecourt.storage.files import Folder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``.
@@ -36,14 +40,55 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Later reads get column pruning, filter pushdown and the table's true size for planning joins.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, scratch_folder(rows.sparkSession))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialise`, for rows whose partitions and order must stay as they are."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace:
+    """The intermediate tables of one job or batch, removed when its ``with`` block ends.
+
+    A step's shuffle files are dropped as soon as its table is written, so a long chain of steps
+    needs the disk of its largest step rather than of all. Use it from one thread.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as a table that lasts until it is released or the block ends."""
+        path = scratch_folder(self._spark)
+        with temporary_conf(self._spark, _DROP_SHUFFLE_FILES):
+            table = _write_table(rows, path)
+        self._tables.append((table, path))
+        return table
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`store`, for a result that is still read after the block."""
+        with temporary_conf(self._spark, _DROP_SHUFFLE_FILES):
+            return materialise(rows)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned; any other DataFrame is ignored."""
+        for entry in [entry for entry in self._tables if any(entry[0] is t for t in tables)]:
+            parent, name = posixpath.split(entry[1])
+            Folder(self._spark, parent).remove(name)
+            self._tables.remove(entry)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(path)
