@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements by their part in a page, after the HTML standard.
@@ -58,6 +58,10 @@ _MODIFIERS = frozenset("category has is no tag with without".split())
 # Deeper elements still give their text, but to their ancestor at this depth.
 MAX_DEPTH = 256
 
+# How much of a container's text counts for the one around it, and what multiplies its score.
+_SHARE_OF_PARENT = 1 / 3
+_ARTICLE_BONUS, _NAME_BONUS, _HEADLINE_BONUS = 8.0, 2.0, 3.0
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED_PART = re.compile(r"[^\W_]*\d[^\W_]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -69,10 +73,12 @@ class Container:
 
     Attributes:
         path: The tags and classes of the containers down to this one, without their numbering,
-            so that it is the same on all pages that come from one layout.
+            so that it is the same on all pages that come from one layout. A ``div`` or ``td``
+            without a class is known by its place among such siblings.
         is_article: Whether the markup says that this is an article.
         bonus: A factor for names that suggest content.
         score: The text that is not linked: all of its own blocks', and some of deeper ones'.
+        is_marked_up: Whether it has block elements inside. If not, it may be a mere paragraph.
     """
 
     parent: Container | None
@@ -82,6 +88,25 @@ class Container:
     bonus: float = 1.0
     end: int | None = None
     score: float = 0.0
+    has_headline: bool = False
+    is_marked_up: bool = False
+    unnamed_children: Counter[str] = field(default_factory=Counter)
+
+    def credit(self, worth: float) -> None:
+        container = self
+        while container:
+            container.score += worth
+            container, worth = container.parent, worth * _SHARE_OF_PARENT
+
+    def merit(self) -> float:
+        return self.score * self.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+
+    def path_of_child(self, tag: str, classes: Collection[str]) -> str:
+        step = ".".join([tag, *sorted(classes)])
+        if step in ("div", "td"):
+            self.unnamed_children[step] += 1
+            step += f"[{self.unnamed_children[step]}]"
+        return f"{self.path}/{step}"
 
 
 @dataclass
@@ -136,7 +161,7 @@ class Page(HTMLParser):
 
     def best_container(self) -> Container | None:
         """The container that this page alone takes for its article; none if it has no text."""
-        best = max(self.containers, key=lambda container: container.score * container.bonus)
+        best = max(self.containers, key=Container.merit)
         if not best.score:
             return None
         enclosing = best
@@ -150,6 +175,8 @@ class Page(HTMLParser):
         for path in [*paths, best.path] if best else ():
             chosen = [container for container in self.containers if container.path == path]
             if any(container.score for container in chosen):
+                # Like parts continue one text, but like articles are different ones.
+                chosen = [max(chosen, key=Container.merit)] if chosen[0].is_article else chosen
                 blocks = (block for one in chosen for block in self._without_menus(one))
                 return "\n".join(block.text for block in blocks), path
         return "", None
@@ -161,9 +188,12 @@ class Page(HTMLParser):
             self._close({"p"}, NEVER_TEXT)
         if tag in _ENDED_BY:
             self._close(*_ENDED_BY[tag])
+        outer = self._open[-1]
+        if not outer.dropped and (tag in BLOCKS or tag == "br"):
+            outer.container.is_marked_up = True
+            outer.container.has_headline |= tag == "h1" and outer.container.parent is not None
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        outer = self._open[-1]
         if len(self._open) > MAX_DEPTH and (outer.dropped or tag not in NEVER_TEXT):
             return
 
@@ -210,10 +240,9 @@ class Page(HTMLParser):
             element.dropped = True
         elif tag in CONTAINERS:
             outer = element.container
-            step = ".".join([tag, *sorted(_general_classes(classes))])
-            suggestive = is_article or tag == "main" or words & CONTENT_WORDS
-            bonus = max(outer.bonus, 8.0 if is_article else 2.0 if suggestive else 1.0)
-            path = f"{outer.path}/{step}"
+            suggestive = tag == "main" or bool(words & CONTENT_WORDS)
+            bonus = max(outer.bonus, _ARTICLE_BONUS * is_article, _NAME_BONUS * suggestive)
+            path = outer.path_of_child(tag, _general_classes(classes))
             element.container = Container(outer, path, len(self.blocks), is_article, bonus)
             self.containers.append(element.container)
 
@@ -233,7 +262,13 @@ class Page(HTMLParser):
             self._open.pop()
             self._open_tags[element.tag] -= 1
             if element.container is not self._open[-1].container:
-                element.container.end = len(self.blocks)
+                self._end_container(element)
+
+    def _end_container(self, element: _Element) -> None:
+        container = element.container
+        container.end = len(self.blocks)
+        if element.tag == "div" and not container.is_marked_up:
+            container.parent.credit(container.score * (1 - _SHARE_OF_PARENT))
 
     def _end_block(self) -> None:
         if not self._pending:
@@ -244,10 +279,7 @@ class Page(HTMLParser):
             element = self._open[-1]
             is_link = linked > 0.6 * len(text)
             self.blocks.append(Block(text, element.in_heading, is_link, element.container))
-            container, worth = element.container, max(len(text) - linked, 0)
-            while container:
-                container.score += worth
-                container, worth = container.parent, worth / 3
+            element.container.credit(max(len(text) - linked, 0))
 
     def _with_headline(self, body: Container) -> Container:
         """The nearest container around ``body`` that adds a heading and no other prose, if any."""
