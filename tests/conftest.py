@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from forecourt.session import build_session, temporary_conf
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import LIKE_A_CLUSTER
+from tests.small_source import small_source
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +49,11 @@ def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def source(spark) -> Callable[..., dict]:
+    return partial(small_source, spark)
+
+
 @pytest.fixture
 def like_a_cluster(spark) -> Iterator[None]:
     with temporary_conf(spark, LIKE_A_CLUSTER):
