@@ -40,7 +40,8 @@ def cancellation_risk_model(
             entries.agg(F.min("reservation_regist_type").alias("entry")), "reservation_id", "left"
         )
     )
-    model = _train(booked.where("is_past"), "canceled", ["dealer_group", "lead", "length", "entry"])
+    features = ["dealer_group", "lead", "length", "entry"]
+    model = _train(booked.where("is_past"), "canceled", (False, True), features)
     scored = model.probability(booked.where("NOT is_past"), "risk", of=True)
     return scored.select("reservation_id", "canceled", F.round("risk", 6).alias("risk"))
 
@@ -71,7 +72,7 @@ def registration_type_model(
     )
     is_example = F.expr("is_past AND known_type IS NOT NULL")
     features = ["lead", "length", "time_of_day", "paid_online", "in_instalments"]
-    model = _train(booked.where(is_example), "known_type", features)
+    model = _train(booked.where(is_example), "known_type", REGISTRATION_TYPES, features)
     predicted = model.predict(booked.where(~is_example), "predicted_type")
     return predicted.select("reservation_id", "known_type", "predicted_type").fillna(
         {"predicted_type": USUAL_REGISTRATION_TYPE}
@@ -97,7 +98,9 @@ def _magnitude(span: Span) -> Column:
     return F.when(span.is_ordered(), F.floor(F.log2(span.hours() + 1)))
 
 
-def _train(examples: DataFrame, label: str, features: Sequence[str]) -> Classifier:
+def _train(
+    examples: DataFrame, label: str, choices: Sequence, features: Sequence[str]
+) -> Classifier:
     # Hashing needs no vocabulary: missing and unseen categories simply carry no weight.
     encoder = FeatureHasher(
         inputCols=features,
@@ -107,4 +110,4 @@ def _train(examples: DataFrame, label: str, features: Sequence[str]) -> Classifi
     )
     # Unscaled, the penalty pulls rare categories towards the average more than common ones.
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    return Classifier.train(examples.select(label, *features), label, encoder, learner)
+    return Classifier.train(examples.select(label, *features), label, choices, encoder, learner)

@@ -14,9 +14,6 @@ from pyspark.sql.types import DataType
 
 from forecourt.storage.scratch import checkpoint
 
-# A model has a row of weights per class, so more classes than this mean a wrong label column.
-MAX_CLASSES = 500
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -29,19 +26,25 @@ class Classifier:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, label: str, encoder: Transformer, learner: Estimator
+        cls,
+        examples: DataFrame,
+        label: str,
+        choices: Sequence[Any],
+        encoder: Transformer,
+        learner: Estimator,
     ) -> Classifier:
         """Learn ``label`` from the other columns, which ``encoder`` turns into ``features``.
 
+        ``choices`` are all the values that the label can have. For an open set of labels, see
+        :mod:`forecourt.models.naive_bayes`.
+
         Equal examples are counted first, so the learner's passes run over one weighted row per
         different example instead of over the whole history, and in the same order every time.
         """
         counted = examples.groupBy(*examples.columns).agg(F.count("*").alias("weight"))
         counted = checkpoint(counted.sortWithinPartitions(*examples.columns))
-        found = counted.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)
-        classes = [value for (value,) in found]
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
+        found = counted.where(F.col(label).isin(*choices)).agg(F.collect_set(label))
+        classes = sorted(found.first()[0])
 
         model = None
         if len(classes) > 1:

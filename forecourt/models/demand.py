@@ -6,10 +6,8 @@ trend to the whole network and divides it by each group's recent share of the bo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +19,26 @@ from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_table
 from forecourt.storage.scratch import materialise
 
-# The weeks that the forecast looks back on, and how much each counts against the one after it.
-HISTORY_WEEKS = 52
+# How much each week of history counts against the one after it.
 WEEKLY_DECAY = 0.93
 
 
-def network_trend(history: Mapping[int, int], horizon: int) -> list[float]:
-    """Bookings for weeks 0, 1, ... from a line through those of weeks -1, -2, ..."""
-    weeks = np.arange(min(history, default=-1), 0)
-    counts = [history.get(week, 0) for week in weeks]
-    # A slope taken from fewer weeks than it is carried forward would be mostly noise.
-    degree = 1 if len(weeks) > 2 * horizon else 0
-    line = np.polyfit(weeks, counts, degree, w=np.sqrt(WEEKLY_DECAY**-weeks))
-    return np.polyval(line, np.arange(horizon)).clip(min=0).tolist()
+def network_trend(weeks: int, volume: float, aged_volume: float, horizon: int) -> list[float]:
+    """Bookings for the next ``horizon`` weeks, from a line through all ``weeks`` before them.
+
+    A week of age k, from 1, weighs ``WEEKLY_DECAY ** k``. ``volume`` is the weighted sum of the
+    bookings, and ``aged_volume`` that of bookings times age. A ridge term damps a slope that rests
+    on few weeks for how far it is carried.
+    """
+    # The sums of weight, weight * k and weight * k**2 over all weeks, also those without bookings.
+    beyond, fade = WEEKLY_DECAY ** (weeks + 1), 1 - WEEKLY_DECAY
+    weight = (WEEKLY_DECAY - beyond) / fade
+    age = (weight - weeks * beyond) / fade
+    squared_age = (2 * age - weight - weeks**2 * beyond) / fade
+
+    mean_age = age / weight
+    growth = (mean_age * volume - aged_volume) / (squared_age - mean_age * age + horizon**2)
+    return [max(volume / weight + growth * (mean_age + ahead), 0.0) for ahead in range(horizon)]
 
 
 def weekly_demand_forecast(
@@ -62,13 +67,12 @@ def forecast_bookings(reservations: DataFrame, weeks: Weeks) -> DataFrame:
         .count()
     )
     week = F.col("week")
-    is_recent = week.between(-HISTORY_WEEKS, -1)
-    # One number per week of history is collected.
-    network = dict(counts.where(is_recent).groupBy("week").sum("count").collect())
-    network_volume = sum(count * WEEKLY_DECAY**-number for number, count in sorted(network.items()))
+    is_past, faded = week < 0, F.col("count") * F.pow(WEEKLY_DECAY, -week)
+    volume = total(faded, where=is_past)
+    history = F.greatest(F.max(-week), F.lit(1))
+    network = counts.agg(history, volume.alias("volume"), total(-week * faded, is_past)).first()
 
-    volume = total(F.col("count") * F.pow(WEEKLY_DECAY, -week), where=is_recent)
-    share = volume / (network_volume or 1)
+    share = volume / (network.volume or 1)
     outlook = (
         F.struct(
             F.lit(day).alias("week_start"),
@@ -76,7 +80,7 @@ def forecast_bookings(reservations: DataFrame, weeks: Weeks) -> DataFrame:
             F.round(share * expected, 6).alias("forecast_count"),
         )
         for number, (day, expected) in enumerate(
-            zip(weeks.days(), network_trend(network, len(weeks)), strict=True)
+            zip(weeks.days(), network_trend(*network, len(weeks)), strict=True)
         )
     )
     return (

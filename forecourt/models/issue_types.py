@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_ascii, leading_date
-from forecourt.models.classifier import Classifier
+from forecourt.models.naive_bayes import NaiveBayes
 from forecourt.plans.issues import load_issues
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source
 from forecourt.storage.scratch import materialise
 
-_WORD_SLOTS = 2**16
-
 
 def summary_words(column: str) -> Column:
     """The different words of a whole text. Numbers are dropped: they name cases, not kinds."""
@@ -40,12 +36,6 @@ def issue_type_classifier(
     )
     is_past = (F.col("reported") < F.lit(settings.training_cutoff)).eqNullSafe(True)
     is_example = is_past & F.isnotnull("issue_type")
-    model = Classifier.train(
-        issues.where(is_example).select("issue_type", "words"),
-        "issue_type",
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS),
-        # Smoothing is added to every slot, used or not, so it must be light.
-        NaiveBayes(smoothing=0.01),
-    )
+    model = NaiveBayes.train(issues.where(is_example).selectExpr("issue_type AS label", "words"))
     predicted = model.predict(issues.where(~is_example), "predicted_type")
     return predicted.select("issue_key", "issue_type", "predicted_type")

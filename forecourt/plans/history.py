@@ -47,9 +47,14 @@ def dated_saves(reservations: DataFrame) -> DataFrame:
 
 
 def first_saves(reservations: DataFrame, *also: Column) -> DataFrame:
-    """Each reservation as it was first saved, with the aggregates in ``also`` over its saves."""
-    saves = dated_saves(reservations).select("reservation_id", *SAVE_ORDER, *TRACKED_COLUMNS)
-    return keep_first(saves, ["reservation_id"], SAVE_ORDER, *also)
+    """Each reservation as it was first saved, if any of its saves has a date.
+
+    The aggregates in ``also`` see all of its rows, the undated ones too.
+    """
+    saves = reservations.where("reservation_id IS NOT NULL")
+    saves = saves.select("reservation_id", *SAVE_ORDER, *TRACKED_COLUMNS)
+    first = keep_first(saves, ["reservation_id"], [null_greatest("created_at"), "id"], *also)
+    return first.where("created_at IS NOT NULL")
 
 
 def current_versions(reservations: DataFrame, *columns: str) -> DataFrame:
@@ -160,7 +165,7 @@ def booking_cohort_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     cohort = ["booking_month", "group_id"]
     outcome = F.max_by("reservation_status", F.struct(*SAVE_ORDER)).alias("outcome")
     booked = (
-        first_saves(load_table(spark, source, "reservations"), outcome)
+        first_saves(dated_saves(load_table(spark, source, "reservations")), outcome)
         .where("group_id IS NOT NULL")
         .withColumns({"booking_month": F.trunc("created_at", "month"), "lead": lead_time().hours()})
     )

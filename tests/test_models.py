@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,10 +13,10 @@ from forecourt.models.bookings import (
     cancellation_risk_model,
     registration_type_model,
 )
-from forecourt.models.demand import network_trend, weekly_demand_forecast
+from forecourt.models.demand import WEEKLY_DECAY, network_trend, weekly_demand_forecast
 from forecourt.models.issue_types import issue_type_classifier
 from forecourt.models.segments import SHARES, dealership_segments
-from forecourt.plans.sql.common import ACTIVE, ASSIGNED
+from forecourt.plans.sql.common import ACTIVE, ASSIGNED, EXPORTED
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import load_tables
 from tests.awkward_tables import write_tables
@@ -35,6 +36,30 @@ WITH firsts AS (
     QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY created_at, id) = 1
 )"""
 
+CANCELED = f"""{FIRST_SAVES}
+SELECT reservation_id, count(*) FILTER (r.reservation_status = 'CANCELED') > 0 AS canceled
+FROM firsts f JOIN reservations r USING (reservation_id)
+WHERE f.created_at >= '2021-07-01' GROUP BY ALL"""
+
+KNOWN_TYPES = f"""{FIRST_SAVES}
+SELECT f.reservation_id, min(reservation_regist_type) AS known_type
+FROM firsts f LEFT JOIN reservation_short s
+  ON s.reservation_id = f.reservation_id AND s.deleted_at IS NULL
+ AND reservation_regist_type IN {REGISTRATION_TYPES}
+GROUP BY 1, f.created_at HAVING known_type IS NULL OR f.created_at >= '2021-07-01'"""
+
+ACTUAL_COUNTS = f"""{FIRST_SAVES}
+SELECT group_id, week_start,
+       count(*) FILTER (date_trunc('week', created_at) = week_start) AS actual_count
+FROM firsts, (SELECT DATE '2021-09-06' + 7 * range::INT AS week_start FROM range(4))
+WHERE group_id IS NOT NULL GROUP BY 1, 2 HAVING min(created_at) < '2021-09-06'"""
+
+ISSUES_TO_TYPE = f"""WITH {EXPORTED}
+SELECT issue_key, min(issue_type) AS issue_type FROM exported WHERE issue_key IS NOT NULL
+GROUP BY 1 HAVING min(summary) IS NOT NULL AND (count(issue_type) = 0 OR 0 = count(*) FILTER (
+    created[:10] ~ '[0-9]{{4}}(-[0-9][0-9]){{2}}' AND try_cast(created[:10] AS DATE) < '2021-07-01'
+))"""
+
 
 def altered(spark, source, table, column, value, where):
     tables = dict(load_tables(spark, source, *SCHEMAS))
@@ -54,11 +79,7 @@ def gain_over_commonest(pairs):
 
 def test_cancellation_risk(spark, sample_source):
     result = cancellation_risk_model(spark, sample_source)
-    labels = f"""{FIRST_SAVES}
-        SELECT reservation_id, count(*) FILTER (r.reservation_status = 'CANCELED') > 0 AS canceled
-        FROM firsts f JOIN reservations r USING (reservation_id)
-        WHERE f.created_at >= '2021-07-01' GROUP BY ALL"""
-    assert_matches_sql(result.drop("risk"), sample_source, labels)
+    assert_matches_sql(result.drop("risk"), sample_source, CANCELED)
 
     ids, canceled, risk = map(np.array, zip(*rows(result), strict=True))
     area_under_curve = (np.sign(risk[canceled][:, None] - risk[~canceled]).mean() + 1) / 2
@@ -75,13 +96,7 @@ def test_cancellation_risk(spark, sample_source):
 
 def test_registration_type(spark, sample_source):
     result = registration_type_model(spark, sample_source)
-    labels = f"""{FIRST_SAVES}
-        SELECT f.reservation_id, min(reservation_regist_type) AS known_type
-        FROM firsts f LEFT JOIN reservation_short s
-          ON s.reservation_id = f.reservation_id AND s.deleted_at IS NULL
-         AND reservation_regist_type IN {REGISTRATION_TYPES}
-        GROUP BY 1, f.created_at HAVING known_type IS NULL OR f.created_at >= '2021-07-01'"""
-    assert_matches_sql(result.drop("predicted_type"), sample_source, labels)
+    assert_matches_sql(result.drop("predicted_type"), sample_source, KNOWN_TYPES)
     assert gain_over_commonest(rows(result, "known_type", "predicted_type")) >= 0.10
 
     predictions = dict(rows(result, "reservation_id", "predicted_type"))
@@ -144,12 +159,66 @@ def test_the_forecast_ignores_the_weeks_that_it_forecasts(spark, sample_source):
     assert whole == cut
 
 
+def trend(history, horizon):
+    """The forecast after these weekly bookings, oldest first."""
+    ages = np.arange(len(history), 0, -1)
+    faded = np.array(history) * WEEKLY_DECAY**ages
+    return network_trend(len(history), faded.sum(), (faded * ages).sum(), horizon)
+
+
 def test_the_trend_is_a_line_that_stops_at_zero():
-    rising = {week: 100 + 2 * week for week in range(-20, 0)}
-    assert network_trend(rising, 2) == pytest.approx([100, 102])
-    assert network_trend({week: -5 * week - 5 for week in range(-20, 0)}, 2) == [0, 0]
-    assert network_trend({-1: 7}, 2) == pytest.approx([7, 7])
-    assert network_trend({}, 2) == [0, 0]
+    assert trend(range(60, 100, 2), 2) == pytest.approx([100, 102], abs=0.3)
+    assert trend(range(95, -5, -5), 2) == [0, 0]
+    assert trend([7], 2) == pytest.approx([7, 7])
+    assert trend([0], 2) == [0, 0]
+
+
+@pytest.mark.parametrize(("weeks", "horizon"), [(2, 4), (8, 4), (9, 4), (40, 26), (500, 4)])
+def test_one_ridge_regression_serves_every_length_of_history(weeks, horizon):
+    history = np.random.default_rng(weeks).integers(50, 99, weeks)
+    design = np.c_[np.ones(weeks), np.arange(-weeks, 0)]
+    weighted = design.T * WEEKLY_DECAY ** -design[:, 1]
+    level, slope = np.linalg.solve(weighted @ design + np.diag([0, horizon**2]), weighted @ history)
+    assert trend(history, horizon) == pytest.approx(level + slope * np.arange(horizon))
+
+
+def test_bookings_of_any_age_count_in_the_forecast(spark, source):
+    booked = [(1, "2021-08-30"), (2, "2020-07-13"), (3, "0001-01-01"), (1, "9999-12-31")]
+    tables = source(
+        reservations=[
+            {"reservation_id": number, "group_id": group, "created_at": at(day)}
+            for number, (group, day) in enumerate(booked)
+        ]
+    )
+    first_week = weekly_demand_forecast(spark, tables).where("week_start = '2021-09-06'")
+    forecast = dict(rows(first_week, "group_id", "forecast_count"))
+    assert forecast[2] / forecast[1] == pytest.approx(WEEKLY_DECAY**59, rel=1e-3)
+    assert forecast[3] == 0
+
+
+def test_there_may_be_any_number_of_issue_types(spark, source):
+    names = ["".join(letters) for letters in product("abcdefghi", repeat=3)][:600]
+    past = [{"issue_key": n, "issue_type": n, "summary": n, "created": "2021-01-01"} for n in names]
+    new = [{"issue_key": f"new {name}", "summary": f"{name} again"} for name in names]
+    predicted = issue_type_classifier(spark, source(issues=past + new))
+    assert bag(predicted) == bag((f"new {name}", None, name) for name in names)
+
+
+def test_an_undated_cancellation_counts_but_does_not_date_the_booking(spark, source):
+    undated = {"reservation_status": "CANCELED", "created_at": None}
+    tables = source(reservations=[undated, {}, {**undated, "reservation_id": 2}])
+    assert rows(cancellation_risk_model(spark, tables), "reservation_id", "canceled") == [(1, True)]
+
+
+def test_known_values_are_right_on_awkward_tables(spark, awkward_source):
+    for model, known in (
+        (cancellation_risk_model, CANCELED),
+        (registration_type_model, KNOWN_TYPES),
+        (weekly_demand_forecast, ACTUAL_COUNTS),
+        (issue_type_classifier, ISSUES_TO_TYPE),
+    ):
+        result = model(spark, awkward_source)
+        assert_matches_sql(result.drop(result.columns[-1]), awkward_source, known)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
