@@ -18,19 +18,23 @@ def payment_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     ``unpaid``: the vehicle went out without a payment. ``not_refunded``: the reservation was
     called off but a payment stands. ``paid_twice``: two payments have the same instalment number.
-    ``instalment_missing``: the numbers of the instalments have a hole.
+    ``instalment_missing``: the numbers of the instalments have a hole. ``sent_twice``: rows agree
+    in instalment, gateway id and time; they are one payment, and count as one.
     """
     tables = load_tables(spark, source, "reservations", "payment")
     paid = (
         tables["payment"]
         .where(is_live())
+        .groupBy("reservation_id", "reservation_count", "pg_tid", "created_at")
+        .agg(F.count("*").alias("sent"))
         .groupBy("reservation_id", F.col("reservation_count").alias("instalment"))
-        .agg(F.count("*").alias("payments"))
+        .agg(F.count("*").alias("payments"), F.max("sent").alias("sent"))
         .groupBy("reservation_id")
         .agg(
             F.expr("sum(payments) AS payment_count"),
             F.expr("bool_or(instalment IS NOT NULL AND payments > 1) AS has_repeat"),
             F.expr("max(instalment) > count_if(instalment > 0) AS has_hole"),
+            F.expr("max(sent) > 1 AS has_resend"),
         )
     )
     status, is_paid = F.col("reservation_status"), F.isnotnull("payment_count")
@@ -39,6 +43,7 @@ def payment_audit(spark: SparkSession, source: Source) -> DataFrame:
         not_refunded=status.isin(*VOID_STATUSES) & is_paid,
         paid_twice=F.col("has_repeat"),
         instalment_missing=F.col("has_hole"),
+        sent_twice=F.col("has_resend"),
     )
     return (
         current_versions(tables["reservations"], "reservation_status")

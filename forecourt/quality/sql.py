@@ -169,19 +169,25 @@ JOIN (VALUES ('Test'), ('Headquarters')) t(excluded_name)
 
 PAYMENT_AUDIT = f"""
 WITH {_NEWEST},
+payments AS (
+    SELECT reservation_id, reservation_count, pg_tid, created_at, count(*) AS sent
+    FROM payment WHERE deleted_at IS NULL GROUP BY ALL
+),
 checked AS (
-    SELECT r.reservation_id, reservation_status, count(p.seq) AS payment_count,
+    SELECT r.reservation_id, reservation_status, count(sent) AS payment_count,
+           max(sent) > 1 AS sent_twice,
            reservation_status IN ('INUSE', 'RETURNED') AND payment_count = 0 AS unpaid,
            reservation_status IN ('DELETED', 'CANCELED') AND payment_count > 0 AS not_refunded,
            count(reservation_count) > count(DISTINCT reservation_count) AS paid_twice,
            max(reservation_count) > count(DISTINCT reservation_count) FILTER (reservation_count > 0)
                AS instalment_missing
     FROM newest r
-    LEFT JOIN payment p ON p.reservation_id = r.reservation_id AND p.deleted_at IS NULL
+    LEFT JOIN payments p ON p.reservation_id = r.reservation_id
     GROUP BY 1, 2
 )
 SELECT reservation_id, finding, reservation_status, payment_count
-FROM checked UNPIVOT (holds FOR finding IN (unpaid, not_refunded, paid_twice, instalment_missing))
+FROM checked
+UNPIVOT (holds FOR finding IN (unpaid, not_refunded, paid_twice, instalment_missing, sent_twice))
 WHERE holds
 """
 
@@ -199,8 +205,12 @@ LATE_ARRIVALS = " UNION ALL ".join(
            count(*) FILTER (seen >= created_at + INTERVAL 1 DAY) AS a_day_late,
            count(*) FILTER (seen >= created_at + INTERVAL 7 DAY) AS a_week_late,
            count(*) FILTER (created_at < date_trunc('week', seen)) AS after_their_week,
-           max({micros("created_at", "seen")} // {SECOND}) AS max_delay_seconds
-    FROM (SELECT created_at, max(created_at) OVER (ORDER BY {arrival}) AS seen FROM {table})
+           max({micros("created_at", "seen")} // {SECOND}) AS max_delay_seconds,
+           count(*) FILTER (ahead) AS dated_ahead
+    FROM (SELECT created_at, created_at >= TIMESTAMP '2021-10-14' AS ahead,
+                 if(ahead, created_at, max(created_at) FILTER (NOT ahead) OVER (ORDER BY {arrival}))
+                     AS seen
+          FROM {table})
     WHERE created_at IS NOT NULL GROUP BY month_start"""
     for table, arrival in (("reservations", "id"), ("payment", "seq"), ("vehicles", "seq"))
 )

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from forecourt.functions.spans import Span
 from forecourt.operators.joins import stack
 from forecourt.operators.scans import OrderedGroups, max_before
+from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, load_tables
 
 # The tables that number their rows in order of arrival, and the column that does it.
 ARRIVAL_COLUMNS = {"reservations": "id", "payment": "seq", "vehicles": "seq"}
 
 
-def late_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+def late_arrivals(spark: SparkSession, source: Source, settings: Settings = EXAMPLE) -> DataFrame:
     """Per table and month of creation: the rows that arrived late, or after their week was over.
 
     Arrival times are not recorded. A row was at least as late as the newest row that had arrived
     before it shows. Those that came after their week had ended were at risk of missing its report.
+    A row ``dated_ahead`` of the day of the extract has a wrong date, and makes no other row late.
     """
     tables = load_tables(spark, source, *ARRIVAL_COLUMNS)
     arrivals = stack(
@@ -28,8 +30,9 @@ def late_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     queues = OrderedGroups.sized_for(arrivals, ["table_name"], ["arrival"])
     delay = Span(F.col("created_at"), F.greatest("created_at", "newest"))
     missed_week = F.trunc(delay.end, "week") > F.trunc(delay.start, "week")
+    is_ahead = delay.start.cast("date") > F.lit(settings.extracted_on or settings.run_date)
     return (
-        queues.scan(arrivals, newest=max_before(delay.start))
+        queues.scan(arrivals, newest=max_before(F.when(~is_ahead, delay.start)))
         .groupBy("table_name", F.trunc("created_at", "month").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -37,5 +40,6 @@ def late_arrivals(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(delay.whole_days() >= 7).alias("a_week_late"),
             F.count_if(missed_week).alias("after_their_week"),
             F.max(delay.whole_seconds()).alias("max_delay_seconds"),
+            F.count_if(is_ahead).alias("dated_ahead"),
         )
     )

@@ -87,6 +87,8 @@ class Settings:
         status_labels: Tracker status to reported status.
         train_before: Models learn from what happened before this day and score the rest.
             Without it they learn up to the start of the reporting week.
+        extracted_on: The day on which the tables were read from their databases, if that was
+            not the run date. No row can truly be dated later.
     """
 
     as_of: date = field(default_factory=today_utc)
@@ -101,6 +103,7 @@ class Settings:
     reporter_labels: Mapping[str, str] = field(default_factory=dict)
     status_labels: Mapping[str, str] = field(default_factory=STATUS_LABELS.copy)
     train_before: date | None = None
+    extracted_on: date | None = None
 
     def __post_init__(self) -> None:
         names = [region.name for region in self.regions]
@@ -148,4 +151,5 @@ EXAMPLE = Settings(
         "In Progress (Apps)": "In development(Apps)",
     },
     train_before=date(2021, 7, 1),
+    extracted_on=date(2021, 10, 13),
 )
