@@ -16,7 +16,7 @@ from forecourt.plans.issues import without_blanks
 from forecourt.sources.schemas import SCHEMAS, conform
 from forecourt.storage.files import Path, join_path
 from forecourt.storage.keyed_table import KeyedTable
-from forecourt.storage.scratch import materialise
+from forecourt.storage.scratch import Workspace
 from forecourt.storage.versions import VersionedFolder
 
 # The columns of an issue's state, in the order in which they decide between two rows.
@@ -60,13 +60,14 @@ def _merge(table: KeyedTable, states: DataFrame, order: Order, *also: Column) ->
         table.upsert(states)
         return table.read()
 
-    # The extract may come from a live database, and both uses below must see the same keys.
-    states = materialise(states)
-    state = F.struct(*states.columns)
-    contenders = stack([states, table.rows_of(states).withColumn("_stored", F.lit(True))])
-    before = F.first(F.when(F.col("_stored"), state), ignorenulls=True).alias("_before")
-    merged = keep_last(contenders, table.key, order, *also, before)
-    table.upsert(merged.where(~state.eqNullSafe(F.col("_before"))).select(*states.columns))
+    with Workspace(states.sparkSession) as workspace:
+        # The extract may come from a live database, and all uses below must see the same keys.
+        states = workspace.store(states)
+        state = F.struct(*states.columns)
+        contenders = stack([states, table.rows_of(states).withColumn("_stored", F.lit(True))])
+        before = F.first(F.when(F.col("_stored"), state), ignorenulls=True).alias("_before")
+        merged = keep_last(contenders, table.key, order, *also, before)
+        table.upsert(merged.where(~state.eqNullSafe(F.col("_before"))).select(*states.columns))
     return table.read()
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        self._files.mkdirs(self._at())
+
     def has(self, *names: str) -> bool:
         return self._files.exists(self._at(*names))
 
@@ -38,6 +42,15 @@ class Folder:
         """Create an empty file unless it is there already."""
         self._files.createNewFile(self._at(*names))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def remove(self, name: str) -> None:
         """Remove a folder inside this one. Only for one that this run created."""
         self._files.delete(self._at(name), True)

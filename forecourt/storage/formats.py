@@ -1,4 +1,4 @@
-"""The file formats of published reports and of the tracker's exports."""
+"""The file formats of published reports."""
 
 # CSV as spreadsheets use it: a header, doubled quotes, and line breaks inside quotes.
 _CSV = {

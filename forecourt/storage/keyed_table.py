@@ -1,7 +1,8 @@
-"""A Parquet table that takes upserts at the cost of the change, not of the table."""
+"""A Parquet table, stored by key range, that takes upserts without being rewritten whole."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.storage.files import Path
-from forecourt.storage.scratch import materialise
+from forecourt.storage.files import Path, join_path
+from forecourt.storage.key_ranges import KeyRanges
+from forecourt.storage.scratch import Workspace
 from forecourt.storage.versions import Version, VersionedFolder
 
 _FULL, _CHANGES = "full", "changes"
@@ -19,21 +21,30 @@ _FULL, _CHANGES = "full", "changes"
 class KeyedTable:
     """Rows that are replaced key by key, one numbered batch at a time.
 
-    A batch writes only the rows of the keys that it changes. Reading lays those changes over
-    the last full copy, and a new full copy is written once ``max_changes`` have piled up. Each
-    batch is one version of a :class:`VersionedFolder`, so it appears whole or not at all.
+    A *full* version is a list of sorted files, each for one range of the first key column. A batch
+    writes only the rows of the keys that it changes, and reading lays those *changes* over the
+    files. Once ``max_changes`` have piled up, the files of the ranges that they touch are written
+    anew; the next full version lists the other files where they are. Looking keys up opens only
+    their ranges. Each batch is one version of a :class:`VersionedFolder`, so it appears whole or
+    not at all.
 
     Keys are never null. A key may have a few rows, which are then replaced together.
     """
 
     def __init__(
-        self, spark: SparkSession, path: Path, key: Sequence[str], max_changes: int = 12
+        self,
+        spark: SparkSession,
+        path: Path,
+        key: Sequence[str],
+        max_changes: int = 12,
+        rows_per_file: int = 2_000_000,
     ) -> None:
         self.key = list(key)
         self._spark = spark
         self._path = path
         self._versions = VersionedFolder(spark, path)
         self._max_changes = max_changes
+        self._rows_per_file = rows_per_file
         self._schema: StructType | None = None
 
     def last_batch(self) -> int | None:
@@ -56,12 +67,14 @@ class KeyedTable:
         return batch == last
 
     def read(self) -> DataFrame:
-        return self._overlay(self._open_layers())
+        changes, ranges = self._state()
+        return self._overlay([*changes, self._open(*ranges.files)])
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``keys``. If these are few, nothing large is shuffled."""
+        """The stored rows of the keys in ``keys``, which is read twice and should be stored."""
+        changes, ranges = self._state()
         wanted = keys.select(*self.key)
-        layers = self._open_layers()
+        layers = [*changes, self._open(*ranges.files_of(wanted, self.key[0]))]
         return self._overlay([layer.join(wanted, self.key, "left_semi") for layer in layers])
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -70,32 +83,48 @@ class KeyedTable:
         ``rows`` is computed only once, so it may be the batch of a stateful stream.
         """
         layers = self._layers()
-        if len(layers) <= self._max_changes:
-            self._write(rows, _CHANGES if layers else _FULL, batch)
+        if not layers:
+            self.replace(rows, batch)
+        elif len(layers) <= self._max_changes:
+            with self._versions.new_version(self._label(_CHANGES, batch)) as path:
+                rows.write.parquet(path)
         else:
-            self.replace(self._overlay([materialise(rows), *map(self._open, layers)]), batch)
+            changes, ranges = self._state()
+            with Workspace(self._spark) as workspace:
+                changes = [workspace.store(rows), *changes]
+                touched = ranges.files_of(reduce(DataFrame.unionByName, changes), self.key[0])
+                merged = workspace.store(self._overlay([*changes, self._open(*touched)]))
+                self._write_full(merged, ranges.without(touched), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace the whole table.
+        """Replace the whole table; ``rows`` is computed only once."""
+        with Workspace(self._spark) as workspace:
+            self._write_full(workspace.store(rows), KeyRanges(), batch)
+
+    def _write_full(self, rows: DataFrame, untouched: KeyRanges, batch: int | None) -> None:
+        """Store ``rows`` by key range, and publish them together with the ``untouched`` files.
 
         The state that is being replaced stays, for readers that are still at it. Older versions
         are removed if this object wrote them, so a stream that runs for months does not pile up.
         """
-        replaced = self._layers()
-        self._write(rows, _FULL, batch)
-        if replaced:
-            self._versions.remove_own_before(replaced[-1])
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        replaced = self._versions_in_use()
+        files = max(math.ceil(rows.count() / self._rows_per_file), 1)
+        in_order = rows.repartitionByRange(files, self.key[0]).sortWithinPartitions(*self.key)
+        with self._versions.new_version(self._label(_FULL, batch)) as path:
+            in_order.write.parquet(path)
+            self._schema = rows.schema
+            written = self._spark.read.schema(rows.schema).parquet(path)
+            untouched.with_files(written, self.key[0]).save(self._spark, path)
+        self._versions.retire_all_but(replaced | self._versions_in_use())
+
+    def _label(self, kind: str, batch: int | None) -> str:
         if batch is None:
             last = self.last_batch()
             batch = 0 if last is None else last + 1
-        with self._versions.new_version(f"{kind}-{batch}") as path:
-            rows.write.parquet(path)
-        self._schema = rows.schema
+        return f"{kind}-{batch}"
 
     def _layers(self) -> list[Version]:
-        """The versions that make up the table, newest first, down to the last full copy."""
+        """The versions that make up the table, newest first, down to the last full one."""
         layers = []
         for version in self._versions.finished():
             layers.append(version)
@@ -103,16 +132,23 @@ class KeyedTable:
                 break
         return layers
 
-    def _open_layers(self) -> list[DataFrame]:
+    def _versions_in_use(self) -> set[str]:
+        layers = self._layers()
+        files = KeyRanges.load(self._spark, layers[-1].path).files if layers else ()
+        return {layer.name for layer in layers} | {file.partition("/")[0] for file in files}
+
+    def _state(self) -> tuple[list[DataFrame], KeyRanges]:
+        """The changes, newest first, and the files that they lie over."""
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"No batch has been stored in {self._path}")
-        return [self._open(layer) for layer in layers]
+        *changes, full = layers
+        self._schema = self._schema or self._spark.read.parquet(full.path).schema
+        return [self._open(layer.name) for layer in changes], KeyRanges.load(self._spark, full.path)
 
-    def _open(self, version: Version) -> DataFrame:
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(version.path).schema
-        return self._spark.read.schema(self._schema).parquet(version.path)
+    def _open(self, *names: str) -> DataFrame:
+        paths = (join_path(self._path, name) for name in names)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         *changes, full = layers

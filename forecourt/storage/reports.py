@@ -25,7 +25,7 @@ def publish_report(
     Returns the folder that holds its files.
     """
     folder = VersionedFolder(rows.sparkSession, dated_path(output, name, run_date))
-    with folder.new_version() as path:
+    with folder.replacement() as path:
         _write(rows, path, file_format)
     return path
 
@@ -42,7 +42,7 @@ def publish_bundle(
     Returns the reports as they were written.
     """
     spark = next(iter(reports.values())).sparkSession
-    with VersionedFolder(spark, dated_path(output, name, run_date)).new_version() as bundle:
+    with VersionedFolder(spark, dated_path(output, name, run_date)).replacement() as bundle:
 
         def write(report: str) -> DataFrame:
             path = join_path(bundle, report)
@@ -65,7 +65,14 @@ def read_bundle(
     spark: SparkSession, output: Path, name: str, run_date: date, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """The reports of the current bundle of that name and date."""
-    bundle = VersionedFolder(spark, dated_path(output, name, run_date)).current()
+    return open_bundle(spark, dated_path(output, name, run_date), file_format)
+
+
+def open_bundle(
+    spark: SparkSession, folder: Path, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """The reports of the current bundle in a dated folder."""
+    bundle = VersionedFolder(spark, folder).current()
 
     def read(report: str) -> DataFrame:
         return spark.read.load(join_path(bundle, report), file_format, **READ_OPTIONS[file_format])

@@ -35,6 +35,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return join_path(checkpoint_folder(spark), f"scratch-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage that lasts as long as the application."""
+    folder = Folder(spark, scratch_folder(spark))
+    folder.create()
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table on shared storage that lasts as long as the application.
 

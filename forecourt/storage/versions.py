@@ -4,9 +4,9 @@ Overwriting a folder deletes the old result before the new one exists, so a run
 nothing. Here each run writes a new numbered folder and marks it when it is whole::
 
     fleet_by_dealer_2021-10-04/
-        v000001/_SUCCESS    replaced
-        v000002/_SUCCESS    current
-        v000003/            a run that stopped; readers never see it
+        v000001/_SUPERSEDED    replaced, whether it had been finished or not
+        v000002/_SUCCESS       current
+        v000003/               a run that stopped; readers never see it
 
 One writer at a time is assumed. What earlier runs wrote stays until a retention policy removes it.
 """
@@ -14,7 +14,7 @@ One writer at a time is assumed. What earlier runs wrote stays until a retention
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.storage.files import Folder, Path, join_path
 
 MARKER = "_SUCCESS"
+SUPERSEDED = "_SUPERSEDED"
 
 _VERSION_NAME = re.compile(r"v(?P<number>\d{6,})(-(?P<label>.+))?")
 
@@ -65,14 +66,23 @@ class VersionedFolder:
         self._folder.touch(name, MARKER)
         self._own[number] = name
 
-    def remove_own_before(self, kept: Version) -> None:
-        """Remove the older versions that this object wrote. Those of other runs always stay."""
-        for number in [number for number in self._own if number < kept.number]:
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A :meth:`new_version` that makes all earlier ones obsolete, and marks them so."""
+        earlier = self._all()
+        with self.new_version() as path:
+            yield path
+        self._mark_superseded(earlier)
+
+    def retire_all_but(self, needed: Collection[str]) -> None:
+        """Remove the other versions that this object wrote. Those of other runs are only marked."""
+        for number in [number for number, name in self._own.items() if name not in needed]:
             self._folder.remove(self._own.pop(number))
+        self._mark_superseded([version for version in self._all() if version.name not in needed])
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the content with one Parquet table, and return that table as written."""
-        with self.new_version() as path:
+        with self.replacement() as path:
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -80,6 +90,10 @@ class VersionedFolder:
         """The table that was published last."""
         return self._spark.read.parquet(self.current())
 
+    def _mark_superseded(self, versions: Collection[Version]) -> None:
+        for version in versions:
+            self._folder.touch(version.name, SUPERSEDED)
+
     def _all(self) -> list[Version]:
         found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
         versions = (

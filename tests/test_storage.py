@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -6,10 +7,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.session import concurrently, temporary_conf
+from forecourt.storage.files import Folder
 from forecourt.storage.keyed_table import KeyedTable
 from forecourt.storage.reports import publish_bundle, publish_report, read_bundle, read_report
-from forecourt.storage.scratch import CHECKPOINT_SETTING, checkpoint_folder, scratch_folder
-from forecourt.storage.versions import VersionedFolder
+from forecourt.storage.scratch import (
+    CHECKPOINT_SETTING,
+    Workspace,
+    checkpoint_folder,
+    scratch_folder,
+)
+from forecourt.storage.versions import SUPERSEDED, VersionedFolder
 from tests.awkward_tables import TEXTS
 from tests.helpers import at, bag, frame, rows
 
@@ -43,6 +50,8 @@ def test_a_bundle_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert sizes() == {"x": 1, "y": 1}
     publish_bundle({"x": spark.range(3), "z": spark.range(0)}, tmp_path, "b", DAY)
     assert sizes() == {"x": 3, "z": 0}
+    standing = [run.name for run in tmp_path.glob("b_*/v*") if not (run / SUPERSEDED).exists()]
+    assert standing == ["v000003"]
 
 
 def test_csv_reports_keep_text_and_times_exactly(spark, tmp_path):
@@ -73,6 +82,43 @@ def test_upserts_replace_whole_keys_before_and_after_a_full_copy(spark, tmp_path
     assert kinds == ["full", "changes", "changes", "changes", "full", "changes"]
 
 
+def test_one_key_is_read_and_rewritten_in_one_file_of_many(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_changes=1, rows_per_file=100)
+    table.upsert(spark.range(1_000).selectExpr("id", "0 AS edits"))
+    before = set(table.read().inputFiles())
+    key = spark.range(555, 556)
+    assert (len(before), len(table.rows_of(key).inputFiles())) == (10, 1)
+
+    for edits in range(1, 7):
+        table.upsert(key.selectExpr("id", f"{edits} AS edits"))
+    after = set(table.read().inputFiles())
+    assert (len(before & after), len(after)) == (9, 10)
+    assert bag(table.read()) == bag((number, 6 * (number == 555)) for number in range(1_000))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_lookups_find_text_keys_wherever_compactions_have_put_them(spark, tmp_path):
+    rng, expected = random.Random(0), {}
+    keys = [first + str(number) for first in ("", "Z", "é", "\U0001f697") for number in range(20)]
+    for batch, size in enumerate([30, 3, 2, 9]):
+        table = KeyedTable(spark, tmp_path, ["key"], max_changes=0, rows_per_file=5 + 20 * batch)
+        changes = dict.fromkeys(rng.sample(keys, size), batch)
+        table.upsert(frame(spark, "key string, batch int", changes.items()))
+        expected |= changes
+    for asked in (keys[start : start + 4] for start in range(0, len(keys), 4)):
+        found = table.rows_of(frame(spark, "key string", [(key,) for key in asked]))
+        assert bag(found) == bag((key, expected[key]) for key in asked if key in expected)
+
+
+def test_a_workspace_leaves_only_what_it_was_told_to_keep(spark):
+    scratch = Folder(spark, checkpoint_folder(spark))
+    before = set(scratch.names())
+    with Workspace(spark) as workspace:
+        kept = workspace.keep(workspace.store(spark.range(3)))
+        workspace.release(kept)
+    assert len(set(scratch.names()) - before) == 1 and kept.count() == 3
+
+
 def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
     KeyedTable(spark, tmp_path, ["id"]).replace(spark.range(1))
     table = KeyedTable(spark, tmp_path, ["id"])
