@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import named
 from forecourt.functions.records import RENTAL_END, RENTAL_START, band_conditions, is_active
-from forecourt.operators.joins import skew_join
+from forecourt.operators.joins import skew_join, stack
 from forecourt.operators.numbering import number_rows
+from forecourt.operators.salting import salted_join
 from forecourt.plans import dimensions
 from forecourt.settings import EXAMPLE, CountingRules, Settings
 from forecourt.sources.tables import Source, Tables, load_table, load_tables
@@ -33,8 +34,7 @@ def booked_at(settings: Settings) -> Column:
 
     Any version dates the booking, even a deleted or cancelled one, so this must see all of them.
     """
-    in_service = settings.week.span(since=settings.booking_epoch).contains("created_at")
-    return F.min(F.when(in_service, F.col("created_at"))).alias("booked_at")
+    return F.min(F.when(_dates_a_booking(settings), F.col("created_at"))).alias("booked_at")
 
 
 def active_versions() -> Column:
@@ -91,8 +91,20 @@ def assignment_weights(tables: Tables, settings: Settings, *by: str) -> DataFram
 
 def plan_weights(tables: Tables, settings: Settings) -> DataFrame:
     """Like :func:`assignment_weights`, for rules under which models play no part."""
-    per_vehicle = dimensions.rate_plan_counts(tables).withColumnRenamed("plan_count", "weight")
-    return _sum_per_reservation(tables, settings, per_vehicle)
+    return _sum_per_reservation(tables, settings, _plans_as_weights(tables))
+
+
+def report_weights(tables: Tables, settings: Settings) -> DataFrame:
+    """The weights that the weekly reports need, from one pass over the assignments.
+
+    The rows ``by_model`` are :func:`assignment_weights` per standard model. If the rules count
+    rental lengths without models, the other rows are :func:`plan_weights`.
+    """
+    per_model = vehicle_weights(tables, settings, "standard_model")
+    parts = [per_model.withColumn("by_model", F.lit(True))]
+    if not settings.rules.bands_need_model:
+        parts.append(_plans_as_weights(tables).withColumn("by_model", F.lit(False)))
+    return _sum_per_reservation(tables, settings, stack(parts), "standard_model", "by_model")
 
 
 def facts_per_reservation(tables: Tables, settings: Settings, *by: str) -> DataFrame:
@@ -122,15 +134,15 @@ def fact_count(versions: str = "versions") -> Column:
 
 
 def fact_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per fact."""
-    reservations = tables["reservations"]
-    models = _catalogued_vehicles(tables, settings)
-    offers = skew_join(dimensions.rate_plan_offers(tables), models, "vehicle_id")
-    assigned = skew_join(_pickups(tables, settings), offers, "vehicle_id")
-    booked = skew_join(
-        reservations.where(is_active()), _booking_times(reservations, settings), "reservation_id"
-    )
-    return skew_join(booked, assigned, "reservation_id").select(
+    """One row per fact. The tables that share a key are shuffled by it once."""
+    active, pickups = tables["reservations"].where(is_active()), _pickups(tables, settings)
+    models, offers = _catalogued_vehicles(tables, settings), dimensions.rate_plan_offers(tables)
+    assignments = dimensions.assignments(tables)
+    of_vehicles = [assignments, tables["vehicles"], tables["chargevehicle"]]
+    assigned = salted_join([pickups, models, offers], "vehicle_id", like=of_vehicles)
+    times = _booking_times(tables["reservations"], settings)
+    facts = salted_join([active, times, assigned], "reservation_id", like=[active, assignments])
+    return facts.select(
         "id",
         "reservation_id",
         "reservation_status",
@@ -170,7 +182,16 @@ def booking_times(spark: SparkSession, source: Source, settings: Settings = EXAM
 
 
 def _booking_times(reservations: DataFrame, settings: Settings) -> DataFrame:
-    return reservations.groupBy("reservation_id").agg(booked_at(settings)).dropna()
+    saves = reservations.where(F.isnotnull("reservation_id") & _dates_a_booking(settings))
+    return saves.groupBy("reservation_id").agg(F.min("created_at").alias("booked_at"))
+
+
+def _dates_a_booking(settings: Settings) -> Column:
+    return settings.week.span(since=settings.booking_epoch).contains("created_at")
+
+
+def _plans_as_weights(tables: Tables) -> DataFrame:
+    return dimensions.rate_plan_counts(tables).withColumnRenamed("plan_count", "weight")
 
 
 def _booked_and_active(summary: DataFrame, settings: Settings) -> DataFrame:
@@ -191,8 +212,9 @@ def _pickups(tables: Tables, settings: Settings) -> DataFrame:
 def _sum_per_reservation(
     tables: Tables, settings: Settings, per_vehicle: DataFrame, *by: str
 ) -> DataFrame:
+    like = [dimensions.assignments(tables), tables["vehicles"]]
     return (
-        skew_join(_pickups(tables, settings), per_vehicle, "vehicle_id")
+        salted_join([_pickups(tables, settings), per_vehicle], "vehicle_id", like=like)
         .groupBy("reservation_id", *by)
         .agg(F.sum("weight").alias("weight"))
     )

@@ -15,6 +15,7 @@ from forecourt.operators.as_of import as_of_join
 from forecourt.operators.components import connected_components
 from forecourt.operators.dedup import keep_first
 from forecourt.operators.joins import skew_join
+from forecourt.operators.salting import salted_join
 from forecourt.plans import dimensions
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_table, load_tables
@@ -150,7 +151,7 @@ def vehicle_state_at_pickup(spark: SparkSession, source: Source) -> DataFrame:
     tables = load_tables(spark, source, *RENTAL_TABLES, "vehicles")
     active = tables["reservations"].where(is_active()).select("id", "reservation_id", RENTAL_START)
     assigned = tables["rental_vehicles"].where(is_live())
-    pickups = skew_join(active, assigned, "reservation_id").selectExpr(
+    pickups = salted_join([active, assigned], "reservation_id").selectExpr(
         "id", "seq AS assignment_seq", "vehicle_id", RENTAL_START
     )
     versions = tables["vehicles"].drop("group_id", "deleted_at")
