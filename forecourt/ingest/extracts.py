@@ -27,7 +27,7 @@ def extract_booking_times(
     parts = (
         reservations.database.query(
             spark,
-            f"SELECT {key}, MIN({saved}) AS booked_at FROM {reservations.qualified_name} "
+            f"SELECT {key}, MIN({saved}) AS booked_at FROM {reservations.relation} "
             f"WHERE {in_time} AND ({id_range}) GROUP BY {key}",
         )
         for id_range in reservations.ranges(spark, "reservation_id")

@@ -24,7 +24,8 @@ from forecourt.functions.records import (
     rental_span,
 )
 from forecourt.functions.spans import Span
-from forecourt.operators.joins import skew_join, stack
+from forecourt.operators.joins import stack
+from forecourt.operators.salting import salted_join
 from forecourt.operators.series import fill_periods, split_by_period
 from forecourt.settings import EXAMPLE, Region, Settings
 from forecourt.sources.schemas import SchemaError, columns_of
@@ -55,7 +56,7 @@ def for_each_region(
         plans = ["chargevehicle"] if region.per_rate_plan and "vehicles" in names else []
         own = source if region.source is None else region.source
         try:
-            tables = load_tables(spark, own, *names, *plans, schemas=MONTHLY_SCHEMAS)
+            tables = _load(spark, own, [*names, *plans], settings, settings.month)
         except (PySparkException, Py4JJavaError, SchemaError, SourceError) as error:
             raise SourceError(f"Cannot read the source of region {region.name}") from error
         rows = measure(tables, region, settings)
@@ -134,8 +135,8 @@ def monthly_utilisation_backfill(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE, months: int = 12
 ) -> DataFrame:
     """Fleet size and utilisation of one source for each of the last months, in one pass."""
-    tables = load_tables(spark, source, *_FLEET_TABLES, "reservations", schemas=MONTHLY_SCHEMAS)
     calendar = Months.before(settings.as_of, months)
+    tables = _load(spark, source, [*_FLEET_TABLES, "reservations"], settings, calendar)
     in_fleet = Span(F.col("created_at"), calendar.span().end)
     fleet, available = split_by_period(registered_vehicles(tables, settings), in_fleet, calendar)
     rentals, reserved = split_by_period(standing_reservations(tables), rental_span(), calendar)
@@ -153,6 +154,18 @@ def monthly_utilisation_backfill(
     return fill_periods(figures, calendar).select("*", _utilisation())
 
 
+def _load(
+    spark: SparkSession, source: Source, names: Sequence[str], settings: Settings, months: Months
+) -> Tables:
+    """The tables, of which a database hands out only what can count in ``months``."""
+    needed = [
+        ("vehicles", "created_at", settings.fleet_epoch, months.end),
+        ("reservations", RENTAL_START, None, months.end),
+        ("reservations", RENTAL_END, months.start, None),
+    ]
+    return load_tables(spark, source, *names, schemas=MONTHLY_SCHEMAS, needed=needed)
+
+
 def _offers(tables: Tables) -> DataFrame:
     """Live rate-plan offers. The monthly rule does not ask whether the plan itself is live."""
     return tables["chargevehicle"].where(is_live()).select("vehicle_id")
@@ -166,7 +179,7 @@ def _availability(settings: Settings) -> Span:
 def _registrations(tables: Tables, region: Region, settings: Settings) -> DataFrame:
     fleet = registered_vehicles(tables, settings)
     if region.per_rate_plan:
-        fleet = skew_join(fleet, _offers(tables), "vehicle_id")
+        fleet = salted_join([fleet, _offers(tables)], "vehicle_id")
     return fleet.select("created_at", _availability(settings).start.alias("available_from"))
 
 

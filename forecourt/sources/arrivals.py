@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.sources.schemas import SCHEMAS, TEXT, Schema, ddl
-from forecourt.sources.tracker import HEADERS
+from forecourt.sources.schemas import SCHEMAS, Schema, ddl
+from forecourt.sources.tracker import HEADERS, parse_exports
 from forecourt.storage.files import Path
-from forecourt.storage.formats import READ_OPTIONS
+
+# The fixed schema of Spark's binary file source.
+_FILES = {"path": "string", "modificationTime": "timestamp", "length": "long", "content": "binary"}
 
 
 def arriving_rows(
@@ -20,17 +22,22 @@ def arriving_rows(
     return _reader(spark, SCHEMAS[table], files_per_batch).parquet(os.fspath(folder))
 
 
+def arriving_files(
+    spark: SparkSession, folder: Path, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``path`` and ``content`` of each file as it arrives."""
+    return _reader(spark, _FILES, files_per_batch).load(os.fspath(folder), "binaryFile")
+
+
 def arriving_exports(
     spark: SparkSession, folder: Path, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Issues as CSV exports arrive.
+    """Issues as CSV exports arrive, each read by its own header.
 
-    A stream has one layout: the files must hold exactly the used columns, in their usual order.
-    Any other header stops the stream rather than being misread.
+    An export that lacks a required header stops the stream rather than being misread.
     """
-    reader = _reader(spark, dict.fromkeys(HEADERS, TEXT), files_per_batch)
-    exports = reader.options(**READ_OPTIONS["csv"]).csv(os.fspath(folder), enforceSchema=False)
-    return exports.withColumnsRenamed(HEADERS)
+    parsed = parse_exports(arriving_files(spark, folder, files_per_batch), strict=True)
+    return parsed.where("export IS NULL").select(*HEADERS.values())
 
 
 def _reader(spark: SparkSession, schema: Schema, files_per_batch: int | None) -> DataStreamReader:

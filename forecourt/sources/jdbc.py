@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise
 
@@ -14,6 +14,7 @@ from forecourt.functions.spans import moment
 from forecourt.functions.text import quoted
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+_LARGEST_BIGINT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Database:
         mark = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
         return mark + identifier.replace(mark, mark * 2) + mark
 
+    def names(self, spark: SparkSession, relation: str) -> list[str]:
+        """The columns of a table or derived table."""
+        return self._open(spark, relation, ()).columns
+
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """The result of a ``SELECT`` that runs in the database."""
         return self.read(spark, f"({statement}) extracted")
@@ -67,9 +72,11 @@ class SqlTable:
         database: Where the table is.
         name: The table's name, unquoted.
         schema: The name of its schema, unquoted.
-        split_by: An integer column whose span is divided evenly among the connections, so best a
-            serial key. Without it the table is read over one connection.
+        split_by: An integer column by whose values the rows are divided evenly among the
+            connections. Without it the table is read over one connection.
         columns: Declared name to the database's name, for the columns in which they differ.
+        where: A condition in the database's SQL. Other rows never leave the database.
+        statement: A ``SELECT`` whose result is read in place of the named table.
     """
 
     database: Database
@@ -77,11 +84,35 @@ class SqlTable:
     schema: str | None = None
     split_by: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
+    where: str | None = None
+    statement: str | None = None
 
     @property
     def qualified_name(self) -> str:
         return ".".join(self.database.quote(part) for part in (self.schema, self.name) if part)
 
+    @property
+    def relation(self) -> str:
+        """What to select from."""
+        whole = f"({self.statement}) stated" if self.statement else self.qualified_name
+        return f"(SELECT * FROM {whole} WHERE {self.where}) kept" if self.where else whole
+
+    def between(
+        self, spark: SparkSession, name: str, since: datetime | None, until: datetime | None
+    ) -> SqlTable:
+        """The rows whose time lies within the given bounds, both included."""
+        wanted = self.columns.get(name, name).lower()
+        # Names match in any case, as in a schema check, which also reports a missing column.
+        found = [own for own in self.database.names(spark, self.relation) if own.lower() == wanted]
+        conditions = [f"({self.where})"] if self.where else []
+        conditions += [
+            f"{self.database.quote(own)} {sign} {timestamp_literal(bound)}"
+            for own in found[:1]
+            for sign, bound in ((">=", since), ("<=", until))
+            if bound is not None
+        ]
+        return replace(self, where=" AND ".join(conditions) or None)
+
     def column(self, name: str) -> str:
         """How a declared column is written in this database's SQL."""
         return self.database.quote(self.columns.get(name, name))
@@ -89,27 +120,43 @@ class SqlTable:
     def ranges(self, spark: SparkSession, name: str) -> list[str]:
         """SQL conditions on an integer column, of which every row meets exactly one.
 
-        The outer ranges are open and the first takes the nulls, so this also holds for rows that
-        are inserted after the bounds were read.
+        The cuts are the values at evenly spaced ranks, so ranges hold about equally many rows
+        however the values are spread. A frequent value, null included, gets its own range. The
+        outer ranges are open, so rows that are inserted meanwhile are still read.
         """
-        column = self.column(name)
-        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.qualified_name}"
-        low, high = (int(bound or 0) for bound in self.database.query(spark, bounds).first())
-        parts = min(self.database.connections, high - low + 1)
-        cuts = [low + (high - low + 1) * part // parts for part in range(1, parts)]
-        if not cuts:
-            return ["1 = 1"]
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
+        column, database = self.column(name), self.database
+        counts = f"SELECT COUNT(*) AS n_rows, COUNT({column}) AS n_values FROM {self.relation}"
+        n_rows, n_values = map(int, database.query(spark, counts).first())
+        parts = max(round(database.connections * n_values / max(n_rows, 1)), 1)
+        cuts = self._values_at(spark, column, {n_values * n // parts + 1 for n in range(1, parts)})
+        cuts = sorted({*cuts, *(a + 1 for a, b in pairwise(cuts) if a == b < _LARGEST_BIGINT)})
+
+        lower = [f"{column} IS NOT NULL", *(f"{column} >= {cut}" for cut in cuts)]
+        upper = [*(f" AND {column} < {cut}" for cut in cuts), ""]
+        first, *others = map("".join, zip(lower, upper, strict=True))
+        if parts < database.connections:
+            return [f"{column} IS NULL", first, *others]
+        return [f"{column} IS NULL OR {first}", *others]
 
     def read(self, spark: SparkSession) -> DataFrame:
         ranges = self.ranges(spark, self.split_by) if self.split_by else ()
-        rows = self.database.read(spark, self.qualified_name, ranges)
+        rows = self.database.read(spark, self.relation, ranges)
         return rows.withColumnsRenamed({own: declared for declared, own in self.columns.items()})
 
+    def _values_at(self, spark: SparkSession, column: str, ranks: Collection[int]) -> list[int]:
+        """The values at these ranks, from 1, found in one ordered pass over the column."""
+        if not ranks:
+            return []
+        values = f"SELECT {column} AS k FROM {self.relation} WHERE {column} IS NOT NULL"
+        # Derby cannot order a window, but numbers rows in the order of their subquery.
+        numbered = (
+            f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({values} ORDER BY k) listed"
+            if self.database.url.startswith("jdbc:derby:")
+            else f"SELECT k, ROW_NUMBER() OVER (ORDER BY k) AS n FROM ({values}) listed"
+        )
+        picked = f"SELECT k FROM ({numbered}) numbered WHERE n IN ({', '.join(map(str, ranks))})"
+        return sorted(int(value) for (value,) in self.database.query(spark, picked).collect())
+
 
 def timestamp_literal(value: datetime) -> str:
     """A typed parameter as SQL; only digits and separators can reach the statement."""

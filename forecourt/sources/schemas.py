@@ -87,6 +87,9 @@ SCHEMAS: Mapping[str, Schema] = {
     },
 }
 
+# Tables that only single jobs read, and that a source may therefore lack.
+OPTIONAL_SCHEMAS: Mapping[str, Schema] = {"payment_history": {"reservation_id": ID}}
+
 # The physical types that may stand for each declared type. Databases hand over flags as booleans,
 # unsigned integers as decimals, and sometimes times as ISO text.
 _WHOLE_NUMBERS = r"boolean|tinyint|smallint|int|bigint|decimal\(\d+,0\)"

@@ -9,12 +9,14 @@ One mapping may mix them, which is how a job reads several databases at once.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import concurrently
+from forecourt.sources.jdbc import SqlTable
 from forecourt.sources.schemas import SCHEMAS, Schema, conform
 from forecourt.storage.files import join_path
 
@@ -28,6 +30,9 @@ Location = str | os.PathLike | DataFrame | Reader
 Source = str | os.PathLike | Mapping[str, Location]
 Tables = Mapping[str, DataFrame]
 
+# A table, one of its time columns, and the first and last time that a job needs; None is open.
+TimeBound = tuple[str, str, datetime | None, datetime | None]
+
 
 class SourceError(LookupError):
     """A table or region that a job needs cannot be opened."""
@@ -46,11 +51,20 @@ def load_tables(
     *names: str,
     schemas: Mapping[str, Schema] = SCHEMAS,
     keep_extra: bool = False,
+    needed: Sequence[TimeBound] = (),
 ) -> Tables:
-    """Open and check all the named tables, so that a bad source fails before any work starts."""
+    """Open and check all the named tables, so that a bad source fails before any work starts.
+
+    Spark pushes a job's time filters into files but not into a database, so a database is asked
+    only for the times that are ``needed``. The job must still apply its filters.
+    """
 
     def load(name: str) -> DataFrame:
-        return conform(_open(spark, _locate(source, name)), name, schemas[name], keep_extra)
+        location = _locate(source, name)
+        for table, column, since, until in needed:
+            if table == name and isinstance(location, SqlTable):
+                location = location.between(spark, column, since, until)
+        return conform(_open(spark, location), name, schemas[name], keep_extra)
 
     return concurrently(spark, load, dict.fromkeys(names))
 

@@ -1,26 +1,31 @@
 """Reading the issue tracker's CSV exports.
 
 An all-fields export has a column for every comment and attachment, so headers repeat and their
-positions change from one export to the next. Spark would apply the first file's header to all
-files; here files are grouped by their header and each group is read with its own.
+positions change from one export to the next. Spark's CSV reader applies one layout to all files.
+Here a task reads each of its files by that file's own header, so any mix of layouts takes one scan,
+in a batch or in a stream. Quoted line breaks make an export unsplittable: a task holds one at a
+time, and Spark refuses a single file of 2 GB or more.
 """
 
 from __future__ import annotations
 
 import csv
+import io
 import os
-import re
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.operators.joins import stack
 from forecourt.sources.schemas import SchemaError
 from forecourt.storage.files import Path
-from forecourt.storage.formats import READ_OPTIONS
+from forecourt.storage.scratch import materialise
 
 # The headers of the export that are used, and the columns they become.
 HEADERS = {
@@ -34,66 +39,85 @@ HEADERS = {
     "Updated": "updated",
 }
 
-# Quoted line breaks can spread a header over several lines.
-_MAX_HEADER_LINES = 100
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_RECORDS_PER_BATCH = 5_000
+_CELL = pa.struct({"field": pa.string(), "occurrence": pa.int32(), "value": pa.string()})
+_PARSED = pa.schema(
+    {
+        **dict.fromkeys(HEADERS.values(), pa.string()),
+        "cells": pa.list_(_CELL),
+        "export": pa.string(),
+        "missing": pa.list_(pa.string()),
+    }
+)
 
 
 @dataclass(frozen=True)
 class TrackerExport:
-    """A UTF-8 export file, or a folder or glob of them, usable as the ``issues`` of a source.
-
-    Quoted line breaks make a CSV file unsplittable, so each file is read by one task.
-    """
+    """A UTF-8 export file, or a folder or glob of them, usable as the ``issues`` of a source."""
 
     path: Path
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The used columns as text, unchanged except that empty text is null."""
-        layouts = self._files_by_header(spark)
-        if not layouts:
+        """The used columns as text, unchanged except that empty text is null.
+
+        The exports are parsed once, now, so that a bad one fails before a job writes anything.
+        """
+        parsed = materialise(parse_exports(spark.read.load(os.fspath(self.path), "binaryFile")))
+        exports = parsed.where("export IS NOT NULL").select("export", "missing")
+        worst = exports.orderBy(F.size("missing").desc(), "export").first()
+        if worst is None:
             raise SchemaError(f"There is no export with a header in {self.path}")
-        return stack(_read_alike(spark, files) for files in layouts)
-
-    def _files_by_header(self, spark: SparkSession) -> list[list[str]]:
-        """The files, grouped by their first line. One short row per file is collected."""
-        lines = _lines(spark, os.fspath(self.path)).where("_metadata.file_block_start = 0")
-        # A line that leaves a quote open is only part of a header, so its file stands alone.
-        is_whole = F.regexp_count("value", F.lit('"')) % 2 == 0
-        layout = F.xxhash64("value", F.when(~is_whole, F.col("file")))
-        first_lines = (
-            lines.select(
-                F.col("_metadata.file_path").alias("file"),
-                F.monotonically_increasing_id().alias("place"),
-                "value",
-            )
-            .groupBy("file")
-            .agg(F.min_by(layout, "place"))
-        )
-        files = defaultdict(list)
-        for uri, fingerprint in sorted(first_lines.collect()):
-            files[fingerprint].append(unquote(uri))
-        return list(files.values())
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines, each with its carriage return if it has one."""
-    return spark.read.text(path, lineSep="\n")
-
-
-def _read_alike(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Read files that share a header. Of a repeated header, the first column is taken."""
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    lines = [f"{line}\n" for (line,) in _lines(spark, paths[0]).take(_MAX_HEADER_LINES)]
-    records = csv.reader(lines, strict=True)
-    header = next(records)
-    if missing := [name for name in HEADERS if name not in header]:
-        raise SchemaError(f"The export {files[0]} lacks the columns {missing}")
-
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    # Left to detect the line end, the parser would also rewrite those inside quoted text.
-    line_end = "\r\n" if lines[records.line_num - 1].endswith("\r\n") else "\n"
-    rows = spark.read.options(**READ_OPTIONS["csv"]).csv(paths, schema, lineSep=line_end)
-    return rows.selectExpr(
-        *(f"nullif(field_{header.index(name)}, '') AS {column}" for name, column in HEADERS.items())
-    )
+        if worst.missing:
+            raise SchemaError(f"The export {worst.export} lacks the columns {worst.missing}")
+        return parsed.where("export IS NULL").select(*HEADERS.values())
+
+
+def parse_exports(files: DataFrame, all_fields: bool = False, strict: bool = False) -> DataFrame:
+    """Parse a batch or stream of files, given as ``path`` and ``content``.
+
+    Each file with a header gives one row with its name in ``export`` and the required headers that
+    are ``missing``. If none is, a row follows for each record, with a null ``export`` and the used
+    columns; of a repeated header the first is taken. With ``all_fields``, ``cells`` lists all of a
+    record's text, by ``field`` and that header's ``occurrence`` from 1. With ``strict``, a missing
+    header fails the job.
+    """
+
+    # These are closures so that executors need not have this package.
+    def batch_of(size: int, **given: list) -> pa.RecordBatch:
+        columns = [given.get(field.name, pa.nulls(size, field.type)) for field in _PARSED]
+        return pa.record_batch(columns, schema=_PARSED)
+
+    def parse_file(path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        text = io.TextIOWrapper(pa.BufferReader(content), "utf-8-sig", "replace", newline="")
+        records = filter(None, csv.reader(text))
+        header = next(records, None)
+        if header is None:
+            return
+        missing = [name for name in HEADERS if name not in header]
+        if missing and strict:
+            raise ValueError(f"The export {unquote(path)} lacks the columns {missing}")
+        yield batch_of(1, export=[unquote(path)], missing=[missing])
+
+        seen, labels = Counter(), []
+        for name in header:
+            seen[name] += 1
+            labels.append((name, seen[name]))
+        while not missing and (some := list(islice(records, _RECORDS_PER_BATCH))):
+            columns = {
+                column: [(record[at] or None) if at < len(record) else None for record in some]
+                for column, at in zip(HEADERS.values(), map(header.index, HEADERS), strict=True)
+            }
+            if all_fields:
+                columns["cells"] = [
+                    [(*label, value) for label, value in zip(labels, record, strict=False) if value]
+                    for record in some
+                ]
+            yield batch_of(len(some), **columns)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                yield from parse_file(path.as_py(), content.as_buffer())
+
+    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_PARSED))

@@ -4,6 +4,7 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.functions.records import RENTAL_END, RENTAL_START
 from forecourt.ingest.extracts import assignments_per_station, extract_booking_times
@@ -15,7 +16,7 @@ from forecourt.sources.schemas import SchemaError
 from forecourt.sources.tables import SourceError, load_table
 from forecourt.sources.tracker import HEADERS, TrackerExport
 from tests.awkward_tables import TEXTS
-from tests.helpers import at, bag, executed_plan, jvm_zone, rows
+from tests.helpers import at, bag, executed_plan, jobs_run_by, jvm_zone, rows
 
 
 def embedded_database(spark, *statements):
@@ -81,6 +82,22 @@ def test_a_table_is_read_in_parallel_and_unchanged(spark, saves, zone):
         )
 
 
+@pytest.mark.parametrize("oddities", [[2**62], ["NULL"] * 90, [50] * 90])
+def test_connections_get_about_equally_many_rows(spark, oddities):
+    ids = random.Random(0).sample([*range(200), *oddities], 200 + len(oddities))
+    inserted = f"INSERT INTO t VALUES {', '.join(f'({value})' for value in ids)}"
+    database = embedded_database(spark, "CREATE TABLE t (id BIGINT)", inserted)
+    table = SqlTable(replace(database, connections=6), "T", split_by="ID").read(spark)
+    sizes = [size for _, size in rows(table.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == len(ids) and max(sizes) <= 2 * len(ids) / 6
+
+
+def test_a_source_may_be_a_statement_with_a_condition(spark, saves):
+    keys = f'SELECT DISTINCT "KEY" FROM {saves.qualified_name}'
+    table = replace(saves, statement=keys, where='"KEY" > 0')
+    assert bag(table.read(spark)) == bag([(1,), (2**63 - 1,)])
+
+
 def test_filters_reach_the_database(spark, saves):
     undated = saves.read(spark).where("created_at IS NULL")
     assert "*IsNull(created_at)" in executed_plan(undated)
@@ -142,6 +159,9 @@ def test_the_monthly_job_reads_a_regional_database_with_its_own_names(spark):
     }
     result = monthly_utilisation(spark, {}, replace(EXAMPLE, regions=[Region("C", source=source)]))
     assert rows(result) == [("C", 1, 1_000, 16, 125, 2, 0.125)]
+    plan = executed_plan(result)
+    assert """\"CREATED_AT" <= '2021-09-30 23:59:59.000000'""" in plan
+    assert """\"A" <= '2021-09-30 23:59:59.000000') AND "B" >= '2021-09-01 00:00:00""" in plan
 
 
 def test_secrets_are_not_printed_and_names_are_quoted_per_dialect():
@@ -175,6 +195,21 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     assert bag(issues) == bag(["12345678", "abcdefgh"])
 
 
+def test_a_header_may_have_any_number_of_lines(spark, tmp_path):
+    records = [list("x12345678"), ["x", "short"]]
+    write_export(tmp_path / "a.csv", ["line\n" * 150, *HEADERS], records)
+    assert bag(TrackerExport(tmp_path).read(spark)) == bag(["12345678", ["short", *[None] * 7]])
+
+
+def test_more_layouts_take_no_more_jobs(spark, tmp_path):
+    def jobs(layouts):
+        for number in range(layouts):
+            write_export(tmp_path / f"{number}.csv", ["Comment"] * number + list(HEADERS), [])
+        return jobs_run_by(spark, lambda: TrackerExport(tmp_path).read(spark).collect())
+
+    assert jobs(1) == jobs(20)
+
+
 def test_one_export_without_a_required_header_fails_the_read(spark, tmp_path):
     write_export(tmp_path / "a.csv", list(HEADERS), [])
     write_export(tmp_path / "b.csv", [name for name in HEADERS if name != "Status"], [])
