@@ -64,9 +64,13 @@ def fleet_rows(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def count_fleet(fleet: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fleet rows per combination of ``keys``; rows with a null key are left out."""
-    return fleet.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("vehicle_count"))
+def count_fleet(fleet: DataFrame, keys: Sequence[str], counted: str | None = None) -> DataFrame:
+    """Fleet rows per combination of ``keys``; rows with a null key are left out.
+
+    If a row stands for several fleet rows, ``counted`` names the column that says how many.
+    """
+    count = F.sum(counted) if counted else F.count("*")
+    return fleet.dropna(subset=list(keys)).groupBy(*keys).agg(count.alias("vehicle_count"))
 
 
 def fleet_by_country_model(

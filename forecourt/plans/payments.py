@@ -9,14 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.aggregates import totals
 from forecourt.functions.records import is_active, is_live
 from forecourt.functions.spans import Span, moment
-from forecourt.operators.joins import skew_join
+from forecourt.operators.joins import skew_join, stack
+from forecourt.operators.salting import salted_join
 from forecourt.operators.series import fill_periods, split_by_period
 from forecourt.plans import dimensions
 from forecourt.plans.facts import bookings
 from forecourt.settings import EXAMPLE, Settings
+from forecourt.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from forecourt.sources.tables import Source, Tables, load_tables
+from forecourt.storage.files import Path
+from forecourt.storage.reports import publish_bundle
+from forecourt.storage.scratch import materialise, scratch_folder
 
 PAYMENT_TABLES = ("reservations", "business", "payment")
 
@@ -74,23 +80,58 @@ def count_by_channel(channels: DataFrame) -> DataFrame:
     return channels.groupBy("channel").agg(F.count("*").alias("reservation_count"))
 
 
-def payment_extract(payment: DataFrame, history: DataFrame, detail: DataFrame) -> DataFrame:
+def channel_extract(payment: DataFrame, history: DataFrame, detail: DataFrame) -> DataFrame:
     """Opening payments, each repeated for its reservation's history rows and detail rows.
 
     This is the shape in which the fleet database hands payments out. The reports do without the
     two joins, because the repeats cannot change a channel.
     """
-    extract = opening_payments(payment)
-    for related in (history, detail):
-        extract = skew_join(extract, related.select("reservation_id"), "reservation_id", how="left")
+    related = (rows.select("reservation_id") for rows in (history, detail))
+    extract = salted_join([opening_payments(payment), *related], "reservation_id", how="left")
     return extract.select("payment_seq", "reservation_id", channel(F.col("paid_online")))
 
 
+def payment_extract(
+    spark: SparkSession, source: Source, settings: Settings = EXAMPLE, output: Path | None = None
+) -> DataFrame:
+    """Publish the channel extract and the paid reservations, and say what each of those has.
+
+    Both go to ``payment_extract_<run date>``. The source needs a table ``payment_history``. The
+    result has a row per paid reservation, with its rows in each source and in the extract.
+    """
+    names = ("payment", "payment_history", "reservation_short")
+    tables = load_tables(spark, source, *names, schemas={**SCHEMAS, **OPTIONAL_SCHEMAS})
+    opening = opening_payments(tables["payment"])
+    parts = {
+        "channels": channel_extract(*tables.values()),
+        "paid_reservations": opening.select("reservation_id").distinct(),
+    }
+    output = output or scratch_folder(spark)
+    written = publish_bundle(parts, output, "payment_extract", settings.run_date)["channels"]
+    counted = {
+        "payment_count": opening,
+        "history_count": tables["payment_history"].where("reservation_id IS NOT NULL"),
+        "detail_count": tables["reservation_short"].where("reservation_id IS NOT NULL"),
+        "online_rows": written.where(F.col("channel") == ONLINE),
+        "offline_rows": written.where(F.col("channel") == OFFLINE),
+    }
+    ones = (rows.selectExpr("reservation_id", f"1 AS {name}") for name, rows in counted.items())
+    return stack(ones).groupBy("reservation_id").agg(*totals(*counted)).where("payment_count > 0")
+
+
 def payment_channel_detail(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:
-    """This week's bookings, each marked as paid online or offline."""
-    tables = load_tables(spark, source, *PAYMENT_TABLES)
+    """This week's bookings, each marked as paid online or offline.
+
+    Only a reservation that was saved in the week can have been booked in it. Those ids are found
+    first, with a filter at the scan, and all other history is dropped before it is aggregated.
+    """
+    tables = dict(load_tables(spark, source, *PAYMENT_TABLES))
+    in_week = tables["reservations"].where(settings.week.span().contains("created_at"))
+    saved = materialise(in_week.select("reservation_id").distinct())
+    for name in ("reservations", "payment"):
+        tables[name] = skew_join(tables[name], saved, "reservation_id", how="left_semi")
     return channels_of_week(bookings_with_sales(tables, settings), tables["payment"])
 
 

@@ -14,6 +14,7 @@ from forecourt.functions.spans import timestamp_text
 from forecourt.operators.joins import stack
 from forecourt.operators.series import running_totals
 from forecourt.plans import bookings, facts, fleet, payments, reserved_days
+from forecourt.session import concurrently
 from forecourt.settings import EXAMPLE, Settings
 from forecourt.sources.tables import Source, Tables, load_tables
 from forecourt.storage.files import Path, join_path
@@ -36,24 +37,28 @@ REPORT_KEYS = {
 def weekly_reports(tables: Tables, settings: Settings, suffix: str = "") -> dict[str, DataFrame]:
     """The seven weekly reports by name, each ordered by its keys.
 
-    The four reports on bookings share one summary of the reservations and their assignments,
-    which is computed here, once.
+    The four reports on bookings share one summary of the reservations and their assignments, and
+    the two on the fleet share one count of its rows. Both are computed here, once.
     """
     bands = facts.versions_per_band(settings.rules)
-    weights = facts.assignment_weights(tables, settings, "standard_model")
-    summary = payments.bookings_with_sales(tables, settings, *bands)
-    booked = materialise(summary.join(weights, "reservation_id", "left"))
-    weighted = booked.where("weight IS NOT NULL")
-    vehicles = fleet.fleet_rows(tables, settings)
+    fleet_keys = dict.fromkeys([*fleet.MODEL_KEYS, *fleet.DEALER_KEYS])
+
+    def booking_summary() -> DataFrame:
+        summary = payments.bookings_with_sales(tables, settings, *bands)
+        return summary.join(facts.report_weights(tables, settings), "reservation_id", "left")
+
+    def fleet_summary() -> DataFrame:
+        return fleet.fleet_rows(tables, settings).groupBy(*fleet_keys).count()
+
+    spark, summaries = tables["reservations"].sparkSession, [booking_summary, fleet_summary]
+    booked, vehicles = concurrently(spark, lambda build: materialise(build()), summaries).values()
+    weighted = booked.where("by_model")
+    banded = booked.where(F.col("by_model") == settings.rules.bands_need_model)
     reports = {
-        f"rental_duration_bands{suffix}": (
-            weighted.agg(*bookings.band_totals())
-            if settings.rules.bands_need_model
-            else bookings.count_by_length(tables, settings)
-        ),
+        f"rental_duration_bands{suffix}": banded.agg(*bookings.band_totals()),
         "reservations_by_model": bookings.count_by_model(weighted),
-        "fleet_by_country_model": fleet.count_fleet(vehicles, fleet.MODEL_KEYS),
-        "fleet_by_dealer": fleet.count_fleet(vehicles, fleet.DEALER_KEYS),
+        "fleet_by_country_model": fleet.count_fleet(vehicles, fleet.MODEL_KEYS, "count"),
+        "fleet_by_dealer": fleet.count_fleet(vehicles, fleet.DEALER_KEYS, "count"),
         "payment_channel_counts": payments.count_by_channel(
             payments.channels_of_week(booked, tables["payment"])
         ),

@@ -16,16 +16,26 @@ from forecourt.storage.reports import publish_bundle
 from forecourt.storage.scratch import materialise, scratch_folder
 
 
+def repeated_ids(reservations: DataFrame) -> DataFrame:
+    """The ids of the rows that equal a row with a lower id in all other columns.
+
+    Only a fingerprint of each row is shuffled. The rows that share one are then compared in full;
+    their copies collapse before that shuffle, so no task ever sees all copies of a row.
+    """
+    content = [quoted(name) for name in reservations.columns if name != "id"]
+    rows = reservations.withColumn("_fingerprint", F.xxhash64(*content))
+    shared = materialise(rows.groupBy("_fingerprint").count().where("count > 1").drop("count"))
+    suspects = skew_join(rows, shared, "_fingerprint", how="left_semi")
+    originals = suspects.groupBy(*content).agg(F.min("id").alias("id"))
+    return suspects.select("id").join(originals.select("id"), "id", "left_anti")
+
+
 def with_reasons(reservations: DataFrame, business: DataFrame) -> DataFrame:
     """Every row, whole, with the ``reasons`` to reject it; a clean row has none."""
     content = [quoted(name) for name in reservations.columns if name != "id"]
-    # Copies collapse before this shuffle, and the verdict returns by the unique id, so no task
-    # ever sees all copies of a row.
-    originals = reservations.groupBy(*content).agg(F.min("id").alias("id"))
+    repeats = materialise(repeated_ids(reservations)).selectExpr("id", "true AS _repeated")
     groups = business.selectExpr("id AS group_id", "true AS _group_known")
-    looked_up = skew_join(reservations, groups, "group_id", how="left").join(
-        originals.selectExpr("id", "true AS _original"), "id", "left"
-    )
+    looked_up = skew_join(reservations, groups, "group_id", how="left").join(repeats, "id", "left")
     rental, status = rental_span(), F.col("reservation_status")
     reasons = all_labels(
         missing_reservation_id=F.isnull("reservation_id"),
@@ -34,7 +44,7 @@ def with_reasons(reservations: DataFrame, business: DataFrame) -> DataFrame:
         inverted_interval=~rental.is_ordered(),
         unknown_status=status.isNull() | ~status.isin(*KNOWN_STATUSES),
         unknown_group=F.isnull("_group_known"),
-        repeated_row=F.isnull("_original"),
+        repeated_row=F.isnotnull("_repeated"),
     )
     return looked_up.select("id", *content, reasons.alias("reasons"))
 
@@ -48,7 +58,7 @@ def reservation_validation(
     quarantined row breaks.
     """
     tables = load_tables(spark, source, "reservations", "business", keep_extra=True)
-    checked = materialise(with_reasons(tables["reservations"], tables["business"]))
+    checked = with_reasons(tables["reservations"], tables["business"])
     parts = {
         "accepted": checked.where("size(reasons) = 0").drop("reasons"),
         "quarantine": checked.where("size(reasons) > 0"),

@@ -1,13 +1,15 @@
 """Properties of the plans that decide whether they hold up on large tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from forecourt.plans import bookings, monthly, payments, reserved_days
-from forecourt.plans.facts import reservation_facts
-from forecourt.quality import join_audits
+from forecourt.plans import bookings, monthly, payments, reserved_days, weekly
+from forecourt.plans.facts import booking_times, reservation_facts
+from forecourt.quality import join_audits, validation
 from forecourt.session import temporary_conf
+from forecourt.settings import EXAMPLE
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import load_tables
 from tests.helpers import executed_plan, rows
@@ -15,6 +17,48 @@ from tests.helpers import executed_plan, rows
 COPIES = 200_000
 
 
+def planned(result):
+    """The physical plan before anything has run, with nothing abbreviated."""
+    with temporary_conf(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_booking_times_push_their_date_range(spark, sample_source):
+    pushed = re.search(r"PushedFilters: (.*)", planned(booking_times(spark, sample_source)))[1]
+    assert "GreaterThanOrEqual(created_at,2020-09-20T22:00)" in pushed
+    assert "LessThanOrEqual(created_at,2021-10-03T23:59:59)" in pushed
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_fact_rows_shuffle_each_input_once_per_key(spark, sample_source):
+    plan = planned(reservation_facts(spark, sample_source))
+    for key in ("reservation_id", "vehicle_id"):
+        assert len(re.findall(rf"Exchange hashpartitioning\({key}#\w+, (\d|_route)", plan)) == 3
+
+
+def test_payment_channels_drop_other_weeks_before_they_shuffle(spark, sample_source):
+    plan = planned(payments.payment_channel_detail(spark, sample_source))
+    below_shuffles = plan.split("Exchange hashpartitioning(reservation_id")[1:]
+    assert len(below_shuffles) == 2
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in below_shuffles)
+
+
+def test_validation_shuffles_free_text_only_for_suspected_repeats(spark, sample_source):
+    tables = load_tables(spark, sample_source, "reservations", "business", keep_extra=True)
+    assert "hashpartitioning" not in planned(validation.with_reasons(*tables.values()))
+    plan = planned(validation.repeated_ids(tables["reservations"]))
+    (_, below) = re.split("Exchange hashpartitioning.*memo", plan)
+    assert "LeftSemi" in below
+
+
+def test_the_reports_of_a_bundle_share_their_summaries(spark, awkward_source):
+    tables = load_tables(spark, awkward_source, *weekly.WEEKLY_TABLES)
+    reports = weekly.weekly_reports(tables, replace(EXAMPLE, rules=EXAMPLE.regional_rules))
+    del reports["weekly_reserved_days"]
+    files = " ".join(file for report in reports.values() for file in report.inputFiles())
+    assert not re.search(r"(reservations|vehicles)\.parquet", files)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_source):
     with temporary_conf(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(reserved_days.weekly_reserved_days(spark, sample_source))

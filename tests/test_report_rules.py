@@ -1,8 +1,6 @@
 """The business rules, on cases that are small enough to work out by hand.
 
-Each case starts from one reservation of the reporting week with exactly one match in every table,
-and changes some tables. A change lists a table's rows by how they differ from its usual row.
-All rows, the malformed ones included, are made up for the tests.
+Each case changes some tables of :mod:`tests.small_source`. All rows are made up for the tests.
 """
 
 from dataclasses import replace
@@ -13,66 +11,10 @@ import pytest
 from forecourt.plans import bookings, fleet, issues, monthly, payments, reserved_days
 from forecourt.settings import EXAMPLE, REGIONAL_RULES, Region
 from forecourt.sources.tables import SourceError
-from tests.helpers import at, bag, rows, table_frame
+from tests.helpers import at, bag, rows
+from tests.small_source import DELETED, EARLIER, RENAMED_MODEL, STANDARD_MODEL
 
 REGIONAL = replace(EXAMPLE, rules=REGIONAL_RULES)
-EARLIER = at("2021-08-15")
-DELETED = {"deleted_at": EARLIER}
-RENAMED_MODEL = {"vehicle_model_name": "Hatch GTX"}
-STANDARD_MODEL = {"vehicle_model_id": 9, "vehicle_model_name": "Hatch", "is_standard": 1}
-
-USUAL_ROWS = {
-    "reservations": {
-        "reservation_id": 1,
-        "group_id": 1,
-        "reservation_status": "CONFIRMED",
-        "reservation_start_time": at("2021-09-29 10:00"),
-        "reservation_end_time": at("2021-09-30 09:00"),
-        "created_at": at("2021-09-28"),
-    },
-    "rental_vehicles": {"reservation_id": 1, "vehicle_id": 1, "pickup_station_id": 1},
-    "locations": {"name": "North", "business_id": 1, "created_at": EARLIER},
-    "vehicles": {
-        "vehicle_id": 1,
-        "model_id": 1,
-        "group_id": 1,
-        "station_id": 1,
-        "created_at": EARLIER,
-    },
-    "vehicle_models": {
-        "vehicle_model_id": 1,
-        "standard_model_id": 9,
-        "vehicle_model_name": "Hatch GT",
-        "is_standard": 0,
-    },
-    "chargevehicle": {"vehicle_id": 1, "charge_id": 1},
-    "charge": {},
-    "business": {"name": "Alpha", "country_id": 1, "created_at": EARLIER},
-    "country": {"country_name": "Arland"},
-    "payment": {"reservation_id": 1, "pg_tid": "T1", "reservation_count": 0},
-    "reservation_short": {"reservation_id": 1, "reservation_regist_type": "APP"},
-    "issues": {"issue_key": "TASK-1", "created": "2021-09-01 08:00", "updated": "2021-09-05 10:11"},
-}
-
-
-@pytest.fixture
-def source(spark):
-    def build(**changes):
-        changes = {"vehicle_models": [{}, STANDARD_MODEL], **changes}
-        return {
-            name: table_frame(
-                spark,
-                name,
-                [
-                    {"id": number, "seq": number, **usual, **change}
-                    for number, change in enumerate(changes.get(name, [{}]), start=1)
-                ],
-            )
-            for name, usual in USUAL_ROWS.items()
-        }
-
-    return build
-
 
 def rental(start, end):
     return {"reservation_start_time": at(start), "reservation_end_time": end and at(end)}
@@ -149,7 +91,7 @@ def test_the_last_opening_payment_decides_the_channel(spark, source):
 def test_the_payment_extract_repeats_a_payment_for_its_history_and_detail(source):
     tables = source(payment=[{}, DELETED, {"reservation_id": None}], reservation_short=[{}] * 3)
     payment, detail = tables["payment"], tables["reservation_short"]
-    extract = payments.payment_extract(payment, history=payment, detail=detail)
+    extract = payments.channel_extract(payment, history=payment, detail=detail)
     assert bag(extract) == bag([(1, 1, "Online")] * 6 + [(3, None, "Online")])
 
 
