@@ -35,13 +35,45 @@ def sum_reserved_days(reservations: DataFrame, week: Weeks) -> DataFrame:
 
 
 def days_per_week(reservations: DataFrame, weeks: Weeks, *keys: str) -> DataFrame:
-    """Active versions and their reserved days per week, within ``keys``. Works on streams too."""
+    """Active versions and their reserved days per week, within ``keys``."""
     pieces, inside = split_by_period(reservations.where(is_active()), rental_span(), weeks)
     return pieces.groupBy(*keys, "week_start").agg(
         F.count("*").alias("row_count"), F.sum(inside.started_days()).alias("reserved_days")
     )
 
 
+def weekly_changes(reservations: DataFrame, calendar: Weeks, *keys: str) -> DataFrame:
+    """By how much :func:`days_per_week` changes from week to week, without a last week.
+
+    A version adds its first week's days there, 7 from the next week on, its last week's days
+    there, and nothing after it. Weeks before ``calendar`` begins are left out. Works on streams.
+    """
+    rental, week_days = rental_span(), F.lit(7)
+    # A start in the fraction after Sunday 23:59:59 belongs to the next week.
+    start = rental.start + F.expr("INTERVAL '0.999999' SECOND")
+    first, last = F.greatest(calendar.index_of(start), F.lit(0)), calendar.index_of(rental.end)
+    opening, closing = (
+        rental.clipped_to(calendar.span_at(week)).started_days() for week in (first, last)
+    )
+    closing = F.when(last > first, closing).otherwise(week_days)
+    steps = [
+        (first, 1, opening),
+        (first + 1, 0, week_days - opening),
+        (last, 0, closing - week_days),
+        (last + 1, -1, -closing),
+    ]
+    changes = (
+        F.struct(week.alias("week"), F.lit(rows).alias("more_rows"), days.alias("more_days"))
+        for week, rows, days in steps
+    )
+    return (
+        reservations.where(is_active() & rental.is_ordered() & (first <= last))
+        .select(*keys, F.inline(F.array(*changes)))
+        .groupBy(*keys, calendar.day_at(F.col("week")).alias("week_start"))
+        .agg(F.sum("more_rows").alias("more_rows"), F.sum("more_days").alias("more_days"))
+    )
+
+
 def weekly_reserved_days(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE
 ) -> DataFrame:

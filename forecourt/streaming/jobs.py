@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.aggregates import total
+from forecourt.functions.periods import Weeks
 from forecourt.functions.records import is_live
 from forecourt.functions.spans import moment
 from forecourt.operators.dedup import distinct_stream
 from forecourt.operators.joins import stack
+from forecourt.operators.series import running_totals
 from forecourt.plans import facts, payments
 from forecourt.plans.issues import reported_status, without_blanks
-from forecourt.plans.reserved_days import days_per_week
+from forecourt.plans.reserved_days import weekly_changes
 from forecourt.settings import Settings
 from forecourt.sources.tables import Source, load_tables
-from forecourt.storage.scratch import materialise
+from forecourt.storage.keyed_table import KeyedTable
+from forecourt.storage.scratch import temporary_folder
 from forecourt.streaming.sinks import (
     Destination,
     LiveResult,
@@ -23,6 +27,9 @@ from forecourt.streaming.sinks import (
     upsert_rows,
 )
 
+_MODEL_WEEK = ("standard_model", "week_start")
+_GROUP_WEEK = ("group_id", "week_start")
+
 
 def track_booking_times(
     reservations: DataFrame, destination: Destination, settings: Settings
@@ -44,27 +51,55 @@ def track_booking_times(
 def track_reservations_by_model(
     reservations: DataFrame, source: Source, destination: Destination, settings: Settings
 ) -> LiveResult:
-    """The bookings-by-model report of the week in ``settings``, as reservation versions arrive.
+    """Bookings per standard model and booking week, kept current as reservation versions arrive.
 
-    Assignments, vehicles and rate plans are read from ``source`` once, when the job starts. Each
-    reporting week has its own folder in the destination, and starts from the first file.
+    Assignments, vehicles and rate plans are read from ``source`` once, when the job starts. What is
+    stored does not depend on the reporting week; :func:`read_reservations_by_model` picks that.
     """
-    tables = load_tables(reservations.sparkSession, source, *facts.ASSIGNMENT_TABLES)
-    weights = materialise(facts.assignment_weights(tables, settings, "standard_model"))
+    spark, calendar = reservations.sparkSession, _first_week(settings)
+    tables = load_tables(spark, source, *facts.ASSIGNMENT_TABLES)
+    weights = KeyedTable(spark, temporary_folder(spark), ["reservation_id"])
+    weights.replace(facts.assignment_weights(tables, settings, "standard_model"))
 
     def shares(booked: DataFrame) -> DataFrame:
-        # A semi-join can broadcast a small batch, where an outer join would shuffle all weights.
-        touched = weights.join(booked, "reservation_id", "left_semi")
-        return booked.join(touched, "reservation_id", "left").select(
+        # A booking in the fraction after Sunday 23:59:59 is in no week, and first counts in the
+        # next week's total.
+        week = calendar.index_of(F.expr("booked_at + INTERVAL '0.999999' SECOND"))
+        in_week = week == calendar.index_of(F.col("booked_at"))
+        return booked.join(weights.rows_of(booked), "reservation_id", "left").select(
             "reservation_id",
             "standard_model",
-            F.when(F.col("this_week"), facts.fact_count()).alias("week_count"),
-            facts.fact_count().alias("total_count"),
+            calendar.day_at(week).alias("week_start"),
+            F.when(in_week, facts.fact_count()).alias("in_week"),
+            facts.fact_count().alias("facts"),
         )
 
-    booked = facts.bookings(reservations, settings)
-    folder = destination.through(settings.week)
-    return maintain_totals(booked, folder, "reservation_id", shares, by="standard_model")
+    saved = F.when(F.col("created_at") >= moment(settings.booking_epoch), F.col("created_at"))
+    booked = (
+        reservations.where("reservation_id IS NOT NULL")
+        .groupBy("reservation_id")
+        .agg(F.min(saved).alias("booked_at"), facts.active_versions())
+        .where("booked_at IS NOT NULL AND versions > 0")
+    )
+    job = maintain_totals(booked, destination, "reservation_id", shares, by=_MODEL_WEEK)
+    return LiveResult(job.query, lambda: read_reservations_by_model(spark, destination, settings))
+
+
+def read_reservations_by_model(
+    spark: SparkSession, destination: Destination, settings: Settings
+) -> DataFrame:
+    """The bookings-by-model report of the week in ``settings``, from what the stream has stored."""
+    week, monday = F.col("week_start"), F.lit(settings.week.first)
+    return (
+        destination.table(spark, _MODEL_WEEK)
+        .read()
+        .where(week <= monday)
+        .groupBy("standard_model")
+        .agg(
+            total("in_week", where=week == monday).alias("week_count"),
+            total("facts").alias("total_count"),
+        )
+    )
 
 
 def track_payment_channels(
@@ -92,14 +127,30 @@ def track_payment_channels(
 def track_reserved_days(
     reservations: DataFrame, destination: Destination, settings: Settings
 ) -> LiveResult:
-    """Each dealer group's reserved days in the weeks from go-live to the one in ``settings``.
+    """Each dealer group's reserved days per week, kept current as reservation versions arrive.
 
-    Each last week has its own folder in the destination, and starts from the first file. To follow
-    weeks that are still to come, set ``as_of`` to a day after them.
+    Stored is how each week differs from the one before, so a rental that ends decades ahead still
+    changes four rows. :func:`read_reserved_days` adds them up to any reporting week.
     """
-    sold = reservations.where("group_id IS NOT NULL")
-    days = days_per_week(sold, settings.past_weeks, "group_id")
-    return upsert_rows(days, destination.through(settings.week), ["group_id", "week_start"])
+    spark, sold = reservations.sparkSession, reservations.where("group_id IS NOT NULL")
+    changes = weekly_changes(sold, _first_week(settings), "group_id")
+    job = upsert_rows(changes, destination, _GROUP_WEEK)
+    return LiveResult(job.query, lambda: read_reserved_days(spark, destination, settings))
+
+
+def read_reserved_days(
+    spark: SparkSession, destination: Destination, settings: Settings
+) -> DataFrame:
+    """Each dealer group's reserved days in the weeks from go-live to the one in ``settings``."""
+    weeks, changes = settings.past_weeks, destination.table(spark, _GROUP_WEEK).read()
+    week = weeks.index_of(F.col("week_start"))
+    return (
+        running_totals(changes, ["group_id"], week, weeks, ["more_rows", "more_days"])
+        .where("more_rows_so_far > 0")
+        .selectExpr(
+            *_GROUP_WEEK, "more_rows_so_far AS row_count", "more_days_so_far AS reserved_days"
+        )
+    )
 
 
 def track_fleet_size(vehicles: DataFrame, destination: Destination) -> LiveResult:
@@ -121,7 +172,7 @@ def track_fleet_size(vehicles: DataFrame, destination: Destination) -> LiveResul
             "bigint(NOT is_live) AS deleted_count",
         )
 
-    return maintain_totals(states, destination, "vehicle_id", shares, by="station_id")
+    return maintain_totals(states, destination, "vehicle_id", shares, by=["station_id"])
 
 
 def log_issue_statuses(
@@ -136,3 +187,8 @@ def log_issue_statuses(
         reported_status(settings).alias("status"),
     )
     return append_rows(observations, destination)
+
+
+def _first_week(settings: Settings) -> Weeks:
+    """The first whole week after go-live, from which later ones are numbered."""
+    return Weeks(settings.past_weeks.first, settings.past_weeks.first)

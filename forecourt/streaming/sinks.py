@@ -6,12 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.functions.aggregates import totals
-from forecourt.functions.periods import Weeks
 from forecourt.operators.joins import stack
 from forecourt.session import temporary_conf
 from forecourt.storage.files import Path, join_path
@@ -43,9 +42,9 @@ class Destination:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
-    def through(self, week: Weeks) -> Destination:
-        """A folder inside this one, for state that only holds up to a given reporting week."""
-        return Destination(self.path(f"week_{week.last.isoformat()}"), self.every)
+    def table(self, spark: SparkSession, key: Sequence[str]) -> KeyedTable:
+        """The table that the job keeps current."""
+        return KeyedTable(spark, self.path("table"), key)
 
 
 @dataclass(frozen=True)
@@ -70,7 +69,7 @@ def append_rows(rows: DataFrame, destination: Destination) -> LiveResult:
 
 def upsert_rows(aggregate: DataFrame, destination: Destination, key: Sequence[str]) -> LiveResult:
     """After each batch, store the rows of a streaming aggregate that it touched."""
-    table = KeyedTable(aggregate.sparkSession, destination.path("table"), key)
+    table = destination.table(aggregate.sparkSession, key)
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -79,7 +78,7 @@ def upsert_rows(aggregate: DataFrame, destination: Destination, key: Sequence[st
         else:
             table.upsert(changed, batch)
 
-    return LiveResult(_start_updates(aggregate, store, destination), table.read)
+    return LiveResult(for_each_batch(aggregate, store, destination), table.read)
 
 
 def maintain_totals(
@@ -87,25 +86,25 @@ def maintain_totals(
     destination: Destination,
     key: str,
     shares: Callable[[DataFrame], DataFrame],
-    by: str,
+    by: Sequence[str],
 ) -> LiveResult:
     """Keep sums over a streaming aggregate current by adjusting them for the keys that changed.
 
     ``shares`` turns the aggregate's rows into what each key adds to the sums: at least one row
-    per ``key``, with the ``by`` column and the amounts. The shares are stored, and a changed key
-    has its old ones subtracted. Groups that are null, or whose sums are all 0, are left out.
+    per ``key``, with the ``by`` columns and the amounts. The shares are stored, and a changed key
+    has its old ones subtracted. Groups with a null, or whose sums are all 0, are left out.
     """
     spark = aggregate.sparkSession
     ledger = KeyedTable(spark, destination.path("shares"), [key])
-    sums = KeyedTable(spark, destination.path("table"), [by])
+    sums = destination.table(spark, by)
 
     def adjusted(new: DataFrame) -> DataFrame:
-        amounts = [name for name in new.columns if name not in (key, by)]
+        amounts = [name for name in new.columns if name not in (key, *by)]
         parts = [new]
         if ledger.exists():
             undone = ledger.rows_of(new).withColumns({name: -F.col(name) for name in amounts})
             parts += [undone, sums.read()]
-        summed = stack(parts).where(F.isnotnull(by)).groupBy(by).agg(*totals(*amounts))
+        summed = stack(parts).dropna(subset=list(by)).groupBy(*by).agg(*totals(*amounts))
         return summed.where(" OR ".join(f"{name} != 0" for name in amounts))
 
     def store(changed: DataFrame, batch: int) -> None:
@@ -116,14 +115,14 @@ def maintain_totals(
             if not ledger.has_batch(batch):
                 ledger.upsert(new, batch)
 
-    return LiveResult(_start_updates(aggregate, store, destination), sums.read)
+    return LiveResult(for_each_batch(aggregate, store, destination), sums.read)
 
 
-def _start_updates(
-    aggregate: DataFrame, store: Callable[[DataFrame, int], None], destination: Destination
+def for_each_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], destination: Destination
 ) -> StreamingQuery:
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
-    return _start(aggregate, writer, destination)
+    """Start calling ``store`` with each batch's new or updated rows, and the batch's number."""
+    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(store), destination)
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, destination: Destination) -> StreamingQuery:

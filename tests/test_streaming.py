@@ -1,21 +1,29 @@
 """Each job is stopped after every delivery of files and started again from its saved progress."""
 
+from dataclasses import replace
+from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.plans.bookings import reservations_by_model
 from forecourt.plans.sql.bookings import RESERVATIONS_BY_MODEL
 from forecourt.settings import EXAMPLE
-from forecourt.sources.arrivals import arriving_exports, arriving_rows
+from forecourt.sources.arrivals import arriving_exports, arriving_files, arriving_rows
 from forecourt.sources.tracker import HEADERS
+from forecourt.storage.files import Folder
 from forecourt.storage.keyed_table import KeyedTable
+from forecourt.storage.scratch import checkpoint_folder
 from forecourt.streaming import jobs
+from forecourt.streaming.archive import archive_exports, exports_set_aside
 from forecourt.streaming.sinks import Destination
 from tests.awkward_tables import arrow_table
 from tests.helpers import assert_matches_sql, at, bag, rows
 
+NEXT_WEEK = replace(EXAMPLE, as_of=date(2021, 10, 11))
+
 
 class Inbox:
     """The folder in which the files of one table arrive."""
@@ -121,6 +129,10 @@ def test_reserved_days_add_up_across_batches(reservations, destination):
             for monday, days in [("2021-09-20", 2), ("2021-09-27", 7)]
         )
 
+    restarted = jobs.track_reserved_days(reservations.stream, destination, NEXT_WEEK)
+    assert max(rows(restarted.wait())) == (7, date(2021, 10, 4), 2, 14)
+    assert not any(batch["numInputRows"] for batch in restarted.query.recentProgress)
+
 
 def test_the_streamed_report_ends_as_the_batch_report(awkward_source, reservations, destination):
     versions = pq.read_table(f"{awkward_source}/reservations.parquet")
@@ -132,6 +144,10 @@ def test_the_streamed_report_ends_as_the_batch_report(awkward_source, reservatio
         ).wait()
     assert_matches_sql(report, awkward_source, RESERVATIONS_BY_MODEL)
 
+    later = jobs.read_reservations_by_model(report.sparkSession, destination, NEXT_WEEK)
+    expected = reservations_by_model(report.sparkSession, awkward_source, NEXT_WEEK)
+    assert bag(later) == bag(expected) != bag(report)
+
 
 def test_a_status_is_logged_once_however_often_it_is_exported(spark, tmp_path, destination):
     folder = tmp_path / "exports"
@@ -147,8 +163,34 @@ def test_a_status_is_logged_once_however_often_it_is_exported(spark, tmp_path, d
     assert run("2.csv", "A,,,,,New,,2021-09-05", 'B,,,,,"",,', "A,,,,,Closed,,2021-09-06") == bag(
         [*first, ("A", "2021-09-06", "Closed", "Done")]
     )
-    with pytest.raises(StreamingQueryException):
-        run("3.csv", "1,2,3,4,5,6,7,8", header=sorted(HEADERS))
+    wide = ["Comment", "Comment", *sorted(HEADERS)]
+    assert run("3.csv", "x,y,,,C,,,Done,,2021-09-07", "x,y,,,B,,,,,", header=wide) == bag(
+        [*first, ("A", "2021-09-06", "Closed", "Done"), ("C", "2021-09-07", "Done", "Done")]
+    )
+    with pytest.raises(StreamingQueryException, match=r"4\.csv lacks the columns \['Updated'\]"):
+        run("4.csv", "1,2,3,4,5,6,7", header=list(HEADERS)[:-1])
+
+
+def test_the_archive_takes_any_layout_and_sets_bad_exports_aside(
+    spark, tmp_path, destination, monkeypatch
+):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+
+    def start():
+        return archive_exports(arriving_files(spark, folder), destination)
+
+    (folder / "1.csv").write_text(",".join([*HEADERS, "Tag", "Tag"]) + "\nA,,,,,New,,,x,y" * 2)
+    start().wait()
+    (folder / "2.csv").write_text(",".join(["Tag", *HEADERS]) + "\nx,A,,,,,Done,,\nz,,,,,,,,")
+    (folder / "3.csv").write_text(",".join(list(HEADERS)[:-1]) + "\nA,,,,,Lost,")
+    crash(monkeypatch, start, "after")
+
+    cells = [("Status", 1, "New", 2), ("Status", 1, "Done", 1)]
+    cells += [("Tag", 1, "x", 3), ("Tag", 2, "y", 2)]
+    assert bag(start().wait()) == bag(("A", None, *cell) for cell in cells)
+    ((export, missing),) = rows(exports_set_aside(spark, destination))
+    assert export.endswith("3.csv") and missing == ["Updated"]
 
 
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, destination):
@@ -161,7 +203,8 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, des
 
 
 def test_a_long_run_updates_its_state_once_per_batch(spark, reservations, destination):
-    batches = 15
+    batches, scratch = 15, Folder(spark, checkpoint_folder(spark))
+    scratch_before = set(scratch.names())
     for number in range(batches):
         reservations.deliver(saved(1, "2021-09-28"), saved(number + 2, "2021-09-28"))
     one_by_one = arriving_rows(spark, reservations.folder, "reservations", files_per_batch=1)
@@ -172,3 +215,4 @@ def test_a_long_run_updates_its_state_once_per_batch(spark, reservations, destin
     assert len(list((destination.folder / "table").glob("*-full-*"))) == 2
     updated = [batch["stateOperators"][0]["numRowsUpdated"] for batch in job.query.recentProgress]
     assert updated == [2] * batches
+    assert set(scratch.names()) <= scratch_before
