@@ -31,13 +31,13 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line breaks; ``<br>`` ends a block. ``winners`` is a result of :func:`winning_paths`,
-    by default for these pages. A page that has text under none of its host's paths, or has no
-    host, is read under its own best path.
+    by default for these pages. A page that fits none of its host's paths, or has no host, is read
+    under its own best path.
 
     Returns the rows of ``pages`` with ``text`` and the ``path`` that it came from; input columns
-    of these names are replaced. Null or textless html gives an empty text and a null path, and
-    broken markup is read as far as it goes. Repeated rows each vote and get equal results. An
-    empty table gives an empty one.
+    of these names are replaced. Null or textless html gives an empty text, and broken markup is
+    read as far as it goes. Repeated rows each vote and get equal results. An empty table gives an
+    empty one.
     """
     winners = (winning_paths(pages) if winners is None else winners).select("host", "paths")
     size = F.octet_length(F.concat_ws("", "host", "paths")) + _BYTES_PER_HOST
@@ -88,4 +88,4 @@ def _host() -> Column:
 
 
 def _read(html: pa.BinaryScalar) -> Page:
-    return Page.read((html.as_py() or b"").decode(errors="replace"))
+    return Page((html.as_py() or b"").decode(errors="replace"))

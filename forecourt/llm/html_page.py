@@ -4,29 +4,28 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-
-# Elements by their part in a page, after the HTML standard.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article center div form main section td".split())
-FURNITURE = frozenset("aside dialog footer header menu nav".split())
-BLOCKS = (
-    HEADINGS
-    | CONTAINERS
-    | FURNITURE
-    | frozenset(
-        "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend"
-        " li ol p pre summary table tbody tfoot th thead tr ul".split()
-    )
-)
-NEVER_TEXT = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
+from itertools import groupby
+
+from forecourt.llm.html_names import (
+    BLOCKS,
+    CONTAINERS,
+    CONTENT_WORDS,
+    FURNITURE,
+    FURNITURE_ROLES,
+    HEADINGS,
+    NEVER_TEXT,
+    VOID,
+    furniture_words,
+    is_hidden,
+    name_words,
 )
 
+# Deeper elements still give their text, but to their ancestor at this depth.
+MAX_DEPTH = 256
+
 # Which open elements a start tag ends, and the elements that shield them from it.
 _ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -38,33 +37,15 @@ _ENDED_BY = {
     "a": ({"a"}, BLOCKS),
 }
 
-# ARIA roles, and words in class names and ids, that mark something other than the article.
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
-    " search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
-    " comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply share sharing side sidebar signup"
-    " social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
-# A class that starts with one of these describes a state or topic, as in "has-sidebar".
-_MODIFIERS = frozenset("category has is no tag with without".split())
-
-# Deeper elements still give their text, but to their ancestor at this depth.
-MAX_DEPTH = 256
-
 # How much of a container's text counts for the one around it, and what multiplies its score.
 _SHARE_OF_PARENT = 1 / 3
-_ARTICLE_BONUS, _NAME_BONUS, _HEADLINE_BONUS = 8.0, 2.0, 3.0
+_ARTICLE_BONUS, _NAME_BONUS, _HEADLINE_BONUS = 8.0, 2.0, 10.0
+
+# A block is a link if more than this share of its letters and digits is inside links.
+_LINKED_SHARE = 0.8
 
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NUMBERED_PART = re.compile(r"[^\W_]*\d[^\W_]*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NOT_A_LETTER = re.compile(r"\W+")
+_NUMBER = re.compile(r"\d+")
 
 
 @dataclass(eq=False)
@@ -72,12 +53,13 @@ class Container:
     """An element that could hold the article; its blocks are ``first`` up to ``end``.
 
     Attributes:
-        path: The tags and classes of the containers down to this one, without their numbering,
-            so that it is the same on all pages that come from one layout. A ``div`` or ``td``
-            without a class is known by its place among such siblings.
+        path: Names the container alike on all pages that come from one layout.
         is_article: Whether the markup says that this is an article.
         bonus: A factor for names that suggest content.
         score: The text that is not linked: all of its own blocks', and some of deeper ones'.
+        has_headline: Whether it has an ``h1`` of its own.
+        has_prose: Whether a block of its own is neither a heading nor a link.
+        has_furniture: Whether it has a block that is a link, or a child that was dropped.
         is_marked_up: Whether it has block elements inside. If not, it may be a mere paragraph.
     """
 
@@ -89,8 +71,10 @@ class Container:
     end: int | None = None
     score: float = 0.0
     has_headline: bool = False
+    has_prose: bool = False
+    has_furniture: bool = False
     is_marked_up: bool = False
-    unnamed_children: Counter[str] = field(default_factory=Counter)
+    _spellings: dict[str, dict] = field(default_factory=dict)
 
     def credit(self, worth: float) -> None:
         container = self
@@ -99,21 +83,35 @@ class Container:
             container, worth = container.parent, worth * _SHARE_OF_PARENT
 
     def merit(self) -> float:
-        return self.score * self.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+        is_titled = self.has_headline and self.has_prose and self.parent
+        return self.score * self.bonus * (_HEADLINE_BONUS if is_titled else 1)
 
     def path_of_child(self, tag: str, classes: Collection[str]) -> str:
-        step = ".".join([tag, *sorted(classes)])
-        if step in ("div", "td"):
-            self.unnamed_children[step] += 1
-            step += f"[{self.unnamed_children[step]}]"
-        return f"{self.path}/{step}"
+        """Add a step of tag and classes, without their numbers, which vary from page to page.
+
+        Siblings that then look alike are numbered in order. Those that were spelt exactly alike
+        continue one text and share their number, except for a ``div`` or ``td`` without a class.
+        """
+        spelling = ".".join([tag, *sorted(name for name in classes if name_words([name]))])
+        step = _NUMBER.sub("*", spelling)
+        seen = self._spellings.setdefault(step, {})
+        number = seen.setdefault(len(seen) if step in ("div", "td") else spelling, len(seen) + 1)
+        return f"{self.path}/{step}" if number == 1 else f"{self.path}/{step}[{number}]"
+
+    def enclosing_article(self) -> Container | None:
+        container = self
+        while container and not container.is_article:
+            container = container.parent
+        return container
 
 
 @dataclass
 class Block:
+    """A run of text; ``links`` counts its links if it consists of them, and is 0 otherwise."""
+
     text: str
     is_heading: bool
-    is_link: bool
+    links: int
     container: Container
 
 
@@ -122,6 +120,7 @@ class _Element:
     """An open element, with what it inherits from those around it."""
 
     tag: str
+    position: tuple[int, int]
     container: Container
     dropped: bool = False
     headings_only: bool = False
@@ -129,86 +128,111 @@ class _Element:
     in_link: bool = False
 
 
-class Page(HTMLParser):
-    """The blocks and containers of a page, without what its markup marks as furniture.
-
-    A ``lenient`` reading ignores class names and lets forms hold text, for sites that wrap
-    everything in a form or in an element with a misleading name.
-    """
-
-    def __init__(self, html: str, lenient: bool = False) -> None:
-        super().__init__()
-        self.blocks: list[Block] = []
-        self.containers = [Container(None, "", 0)]
-        self._lenient = lenient
-        self._open = [_Element("", self.containers[0])]
-        self._open_tags: Counter[str] = Counter()
-        self._pending: list[str] = []
-        self._linked = 0
-        # Browsers read "<![" as a comment up to the next ">"; the standard parser may reject it.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
-        self.close()
-        self._end_block()
+class Page:
+    """The blocks and containers of a page, without what its markup marks as furniture."""
 
-    @classmethod
-    def read(cls, html: str) -> Page:
-        page = cls(html)
-        if page.best_container() is None:
-            relaxed = cls(html, lenient=True)
-            if any(block.is_heading or block.container.is_article for block in relaxed.blocks):
-                return relaxed
-        return page
+    def __init__(self, html: str) -> None:
+        reader = _Reader(html)
+        if wrappers := reader.misjudged_wrappers():
+            reader = _Reader(html, wrappers)
+        self.blocks, self.containers = reader.blocks, reader.containers
 
     def best_container(self) -> Container | None:
         """The container that this page alone takes for its article; none if it has no text."""
         best = max(self.containers, key=Container.merit)
-        if not best.score:
-            return None
-        enclosing = best
-        while enclosing and not enclosing.is_article:
-            enclosing = enclosing.parent
-        return enclosing or self._with_headline(best)
+        return (best.enclosing_article() or self._with_headline(best)) if best.score else None
 
     def text_under(self, paths: Sequence[str]) -> tuple[str, str | None]:
-        """The text of the first of ``paths`` that has any, else of the best container's path."""
+        """The text of the first of ``paths`` that is an article or has text, and that path.
+
+        If there is none, the best container's path is taken.
+        """
         best = self.best_container()
-        for path in [*paths, best.path] if best else ():
+        for path in [*paths, best.path] if best else paths:
             chosen = [container for container in self.containers if container.path == path]
-            if any(container.score for container in chosen):
+            if any(container.score or container.is_article for container in chosen):
                 # Like parts continue one text, but like articles are different ones.
                 chosen = [max(chosen, key=Container.merit)] if chosen[0].is_article else chosen
                 blocks = (block for one in chosen for block in self._without_menus(one))
                 return "\n".join(block.text for block in blocks), path
         return "", None
 
+    def _with_headline(self, body: Container) -> Container:
+        """The nearest container around ``body`` that adds a heading and no other prose, if any."""
+        outer = None if body.has_headline else body.parent
+        while outer:
+            before = self.blocks[outer.first : body.first]
+            after = self.blocks[body.end : outer.end] if body.end is not None else []
+            if not all(block.is_heading or block.links for block in before + after):
+                break
+            if any(block.is_heading for block in before):
+                return outer
+            outer = outer.parent
+        return body
+
+    def _without_menus(self, chosen: Container) -> Iterator[Block]:
+        """The container's blocks, less runs of links and what is left of boxes of furniture."""
+
+        def is_content(block: Block) -> bool:
+            box = block.container
+            return box is chosen or box.has_prose or box.has_headline or not box.has_furniture
+
+        blocks = filter(is_content, self.blocks[chosen.first : chosen.end])
+        for _, alike in groupby(blocks, lambda block: block.links > 0):
+            run = list(alike)
+            if sum(block.links for block in run) < 2:
+                yield from run
+
+
+class _Reader(HTMLParser):
+    """Cuts a page into blocks. The elements at ``trusted`` positions are not judged by name."""
+
+    def __init__(self, html: str, trusted: Collection[tuple[int, int]] = ()) -> None:
+        super().__init__()
+        self.blocks: list[Block] = []
+        self.containers = [Container(None, "", 0)]
+        self._trusted = trusted
+        self._open = [_Element("", (0, 0), self.containers[0])]
+        self._open_tags: Counter[str] = Counter()
+        self._around_lost_headline: list[_Element] = []
+        self._pending: list[str] = []
+        self._linked: list[str] = []
+        self._links = 0
+        # Browsers read "<![" as a comment up to the next ">"; the standard parser may reject it.
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+        self.close()
+        self._end_block()
+
+    def misjudged_wrappers(self) -> list[tuple[int, int]]:
+        """The elements around the headline, if it seems that the article was dropped with them.
+
+        Some sites wrap everything in a form, or in a name such as "content-sidebar-wrap".
+        """
+        around = list(self._around_lost_headline)
+        if any(container.has_headline for container in self.containers):
+            return []
+        while self.containers[0].score and around and around[-1].tag not in ("article", "main"):
+            around.pop()
+        return [element.position for element in around if element.dropped]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag == "br":
+        breaks_text = tag in BLOCKS or tag == "br"
+        if breaks_text:
             self._end_block()
         if tag in BLOCKS and self._open_tags["p"]:
             self._close({"p"}, NEVER_TEXT)
         if tag in _ENDED_BY:
             self._close(*_ENDED_BY[tag])
-        outer = self._open[-1]
-        if not outer.dropped and (tag in BLOCKS or tag == "br"):
-            outer.container.is_marked_up = True
-            outer.container.has_headline |= tag == "h1" and outer.container.parent is not None
-        if tag in VOID or tag in ("html", "head", "body"):
-            return
-        if len(self._open) > MAX_DEPTH and (outer.dropped or tag not in NEVER_TEXT):
-            return
 
-        element = _Element(
-            tag,
-            outer.container,
-            outer.dropped or tag in NEVER_TEXT,
-            outer.headings_only,
-            outer.in_heading or tag in HEADINGS,
-            outer.in_link or (tag == "a" and any(name == "href" for name, _ in attrs)),
-        )
-        if not element.dropped and (attrs or tag in CONTAINERS or tag in FURNITURE):
-            self._classify(element, {name: value or "" for name, value in attrs})
-        self._open.append(element)
-        self._open_tags[tag] += 1
+        outer = self._open[-1]
+        if not outer.dropped:
+            outer.container.is_marked_up |= breaks_text
+            outer.container.has_headline |= tag == "h1"
+        elif tag == "h1":
+            self._around_lost_headline = list(self._open)
+        is_too_deep = len(self._open) > MAX_DEPTH and (outer.dropped or tag not in NEVER_TEXT)
+        if not (tag in VOID or tag in ("html", "head", "body") or is_too_deep):
+            self._enter(tag, {name: value or "" for name, value in attrs}, outer)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -220,29 +244,46 @@ class Page(HTMLParser):
         element = self._open[-1]
         if not element.dropped and (element.in_heading or not element.headings_only):
             self._pending.append(data)
-            self._linked += len(data.strip()) if element.in_link else 0
+            if element.in_link:
+                self._linked.append(data)
+
+    def _enter(self, tag: str, attrs: dict[str, str], outer: _Element) -> None:
+        is_link = tag == "a" and "href" in attrs
+        element = _Element(
+            tag,
+            self.getpos(),
+            outer.container,
+            outer.dropped or tag in NEVER_TEXT,
+            outer.headings_only,
+            outer.in_heading or tag in HEADINGS,
+            outer.in_link or is_link,
+        )
+        if not element.dropped and (attrs or tag in CONTAINERS or tag in FURNITURE):
+            self._classify(element, attrs)
+        self._links += is_link and not element.dropped
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def _classify(self, element: _Element, attrs: dict[str, str]) -> None:
         """Drop the element if it is furniture, or else open a container for it if it is one."""
-        tag, classes = element.tag, attrs.get("class", "").split()
-        words = _name_words([*classes, attrs.get("id", "") if tag not in HEADINGS else ""])
-        is_article = tag == "article" or attrs.get("itemprop") == "articleBody"
-        signs = set() if self._lenient else words & FURNITURE_WORDS | {tag} & {"form"}
-        signs |= {tag} & FURNITURE | {attrs.get("role")} & FURNITURE_ROLES
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
-        of_content = self._open_tags["article"] or words & CONTENT_WORDS - {"main"}
-
-        if hidden or _HIDDEN_STYLE.search(attrs.get("style", "")):
-            element.dropped = True
-        elif signs == {"header"} and of_content:
+        tag, outer, classes = element.tag, element.container, attrs.get("class", "").split()
+        words = name_words([*classes, attrs.get("id", "") if tag not in HEADINGS else ""])
+        signs = {tag} & FURNITURE | {attrs.get("role")} & FURNITURE_ROLES
+        if element.position not in self._trusted:
+            signs |= furniture_words(words) | {tag} & {"form"}
+        article = outer.enclosing_article()
+        is_comment = tag == "article" and article and article.has_headline and article.has_prose
+
+        if signs == {"header"} and (article or words & CONTENT_WORDS - {"main"}):
             element.headings_only = True
-        elif signs:
+        elif signs or is_comment or is_hidden(attrs):
             element.dropped = True
+            outer.has_furniture |= tag in BLOCKS
         elif tag in CONTAINERS:
-            outer = element.container
+            is_article = tag == "article" or attrs.get("itemprop") == "articleBody" and not article
             suggestive = tag == "main" or bool(words & CONTENT_WORDS)
             bonus = max(outer.bonus, _ARTICLE_BONUS * is_article, _NAME_BONUS * suggestive)
-            path = outer.path_of_child(tag, _general_classes(classes))
+            path = outer.path_of_child(tag, classes)
             element.container = Container(outer, path, len(self.blocks), is_article, bonus)
             self.containers.append(element.container)
 
@@ -256,63 +297,31 @@ class Page(HTMLParser):
         else:
             return
         while len(self._open) > depth:
-            element = self._open[-1]
-            if element.tag in BLOCKS:
-                self._end_block()
-            self._open.pop()
-            self._open_tags[element.tag] -= 1
-            if element.container is not self._open[-1].container:
-                self._end_container(element)
-
-    def _end_container(self, element: _Element) -> None:
-        container = element.container
-        container.end = len(self.blocks)
-        if element.tag == "div" and not container.is_marked_up:
-            container.parent.credit(container.score * (1 - _SHARE_OF_PARENT))
-
-    def _end_block(self) -> None:
-        if not self._pending:
-            return
-        text, linked = " ".join("".join(self._pending).split()), self._linked
-        self._pending, self._linked = [], 0
-        if text:
-            element = self._open[-1]
-            is_link = linked > 0.6 * len(text)
-            self.blocks.append(Block(text, element.in_heading, is_link, element.container))
-            element.container.credit(max(len(text) - linked, 0))
-
-    def _with_headline(self, body: Container) -> Container:
-        """The nearest container around ``body`` that adds a heading and no other prose, if any."""
-        outer = body.parent
-        while outer:
-            before = self.blocks[outer.first : body.first]
-            after = self.blocks[body.end : outer.end] if body.end is not None else []
-            if not all(block.is_heading or block.is_link for block in before + after):
-                break
-            if any(block.is_heading and not block.is_link for block in before):
-                return outer
-            outer = outer.parent
-        return body
-
-    def _without_menus(self, chosen: Container) -> list[Block]:
-        """The container's blocks, less those of inner containers that are lists of links."""
-        blocks = self.blocks[chosen.first : chosen.end]
-        body = [block for block in blocks if not block.is_heading]
-        with_prose = {chosen, *(block.container for block in body if not block.is_link)}
-        menus = {block.container for block in body if block.is_link} - with_prose
-        whole_page = chosen.parent is None
-        return [
-            block
-            for block in blocks
-            if block.container not in menus and not (whole_page and block.is_link)
-        ]
-
-
-def _name_words(names: Iterable[str]) -> set[str]:
-    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return {word for words in split if words and words[0] not in _MODIFIERS for word in words}
+            self._leave()
 
+    def _leave(self) -> None:
+        element = self._open[-1]
+        if element.tag in BLOCKS:
+            self._end_block()
+        self._open.pop()
+        self._open_tags[element.tag] -= 1
+        if (container := element.container) is not self._open[-1].container:
+            container.end = len(self.blocks)
+            if element.tag == "div" and not container.is_marked_up:
+                container.parent.credit(container.score * (1 - _SHARE_OF_PARENT))
+                container.parent.has_prose |= container.has_prose
 
-def _general_classes(classes: Iterable[str]) -> set[str]:
-    """Class names without what varies from page to page: numbers, hashes, states and topics."""
-    return {_NUMBERED_PART.sub("*", name[:64]) for name in classes if _name_words([name])}
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pending).split()):
+            element, linked = self._open[-1], "".join(self._linked)
+            is_link = bool(linked) and _letters(linked) > _LINKED_SHARE * _letters(text)
+            links = max(self._links, 1) if is_link and not element.in_heading else 0
+            self.blocks.append(Block(text, element.in_heading, links, element.container))
+            element.container.credit(0 if is_link else max(len(text) - len(linked), 1))
+            element.container.has_prose |= not (is_link or element.in_heading)
+            element.container.has_furniture |= links > 0
+        self._pending, self._linked, self._links = [], [], 0
+
+
+def _letters(text: str) -> int:
+    return len(_NOT_A_LETTER.sub("", text))

@@ -29,6 +29,12 @@ LAYOUTS = {
     "teasers": f"<article>{STORY}</article><article><h2>Next</h2><p>Read on.</article>",
     "divs as paragraphs": "<p>Hi<div><div>Big &amp; small</div><div>First boldly é</div>"
     "<div>See this one.</div></div>",
+    "misleading names": f'<div class="content-sidebar-wrap"><article class="comments-open">{STORY}'
+    f'</article><div class="sidebar">{NOISE}</div></div><p>Small print',
+    "names run together": f'<div>{STORY}<p class="commentlist">{NOISE}<p id="adbox">{NOISE}</div>',
+    "numbered columns": f'<div class="col-8">{STORY}</div><div class="col-4"><p>Side note</div>',
+    "nested articles": f"<article>{STORY}<section><h2>Responses</h2><article>{NOISE}</section>",
+    "links inside": f"<main><p><a href=/>Home</a> &gt; <a href=/n>News</a>{STORY}{LINKS}</main>",
     "bare": LINKS + STORY,
     "header of the article": "<article><header><h1>Big &amp; small</h1>by someone</header>"
     "<section>First boldly é</section><section>See this one.</section></article>",
@@ -37,7 +43,7 @@ LAYOUTS = {
 
 
 def text_of(html):
-    return Page.read(html).text_under([])[0]
+    return Page(html).text_under([])[0]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -50,6 +56,10 @@ def test_short_repeated_and_linked_blocks_of_the_article_stay():
     assert text_of(html) == "A.\nA.\nSource\none\ntwo"
 
 
+def test_an_empty_article_is_not_made_up_for_by_other_text():
+    assert Page(f"<div>{NOISE}</div><article></article>").text_under(["/article"])[0] == ""
+
+
 def test_very_long_and_very_deep_pages_are_whole():
     assert text_of("<article>" + "<p><b>line<br>" * 20_000).split("\n") == ["line"] * 20_000
     assert text_of("<div>" * 5_000 + "deep<script>x</script>") == "deep"
@@ -81,7 +91,7 @@ def test_the_host_outvotes_a_misleading_page(spark, monkeypatch, broadcast_bytes
     ]
     pages = spark.createDataFrame(cases, "url string, html string, main string").coalesce(2)
     winners = winning_paths(pages)
-    assert rows(winners) == [("blog.example", ["/div.*.k"])]
+    assert rows(winners) == [("blog.example", ["/div.a*.k"])]
 
     result = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS host"), winners)
     assert result.columns == ["url", "html", "main", "host", "text", "path"]
