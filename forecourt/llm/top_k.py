@@ -33,9 +33,9 @@ _QUERIES_AT_ONCE = 16
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` for each component, or null unless all are finite and fit 32 bits."""
+    """``floor(scale * x)`` per component, as the nearest bigint; null unless all are finite."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 2.0**31))
+    usable = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -52,10 +52,10 @@ def top_k_inner_products(
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``.
     With ``exclude_own``, a query is not given the candidates that have its id.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length
-    reaches 2^62, as its scores might then not fit a bigint. A shorter vector is padded with zeros.
-    Repeated candidates are each ranked; of queries with one id, the least vector is used. If
-    either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. A shorter vector is padded
+    with zeros. A score beyond the range of a bigint is ranked by its size, and reported as the
+    nearest bigint. Repeated candidates are each ranked; of queries with one id, the least vector
+    is used. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -86,9 +86,9 @@ def top_k_inner_products(
     )
     winners = asking.cogroup(offered).applyInArrow(
         lambda block, shard: _search_block(block, shard, k, exclude_own),
-        "query_id bigint, vec_id bigint, score bigint",
+        "query_id bigint, vec_id bigint, score bigint, excess double",
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
     return winners.select(
         "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
     ).where(F.col("rank") <= k)
@@ -161,7 +161,8 @@ def _can_still_qualify(
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    found = [np.zeros((3, 0), dtype=np.int64)]
+    nothing = np.zeros(0, dtype=np.int64)
+    found = [(nothing, nothing, *_split_scores(nothing))]
     if queries.num_rows and candidates.num_rows:
         candidates = candidates.sort_by("vec_id")
         query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
@@ -171,8 +172,15 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_own:
             group = slice(first, first + _QUERIES_AT_ONCE)
             allowed = (query_ids[group, None] != ids) | (not exclude_own)
             for query, winner, score in lists.top_k(asked[group], k, allowed):
-                found.append([query_ids[group][query], ids[winner], score.astype(np.int64)])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+                found.append((query_ids[group][query], ids[winner], *_split_scores(score)))
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    return pa.table(columns, ["query_id", "vec_id", "score", "excess"])
+
+
+def _split_scores(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bigint nearest to each score, and by how much the score exceeds that."""
+    nearest = np.clip(scores, -(2**63), 2**63 - 1)
+    return nearest.astype(np.int64), (scores - nearest).astype(np.float64)
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
@@ -184,8 +192,8 @@ def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     for matrix, vectors, length in zip(matrices, lists, lengths, strict=True):
         matrix[columns < length[:, None]] = vectors.flatten().to_numpy()
 
-    asked, offered = map(np.abs, matrices)
-    reach = max(int(asked.sum(axis=1).max()), 1) * max(int(offered.max()), 1)
+    asked, offered = (np.abs(matrix.astype(np.float64)) for matrix in matrices)
+    reach = max(asked.sum(axis=1).max(), 1) * max(offered.max(), 1)
     kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
     return [matrix.astype(kind) for matrix in matrices]
 
@@ -196,8 +204,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.explode(F.array(vector)).alias("vector")
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _block_count(vectors: DataFrame, block_components: int) -> int:

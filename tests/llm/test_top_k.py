@@ -18,10 +18,11 @@ def brute_force(queries, candidates, k):
             for vec_id, vector in candidates
             if vec_id != query_id
         )
-        yield from ((query_id, n, key, -score) for n, (score, key) in enumerate(scored[:k], 1))
+        for rank, (negated, vec_id) in enumerate(scored[:k], 1):
+            yield query_id, rank, vec_id, max(min(-negated, 2**63 - 1), -(2**63))
 
 
-@pytest.mark.parametrize(("reach", "k"), [(1, 7), (30, 20), (10**5, 1), (5 * 10**8, 3), (3, 999)])
+@pytest.mark.parametrize(("reach", "k"), [(1, 7), (30, 20), (10**5, 1), (2 * 10**9, 9), (3, 999)])
 def test_it_agrees_with_brute_force(spark, reach, k):
     rng = random.Random(reach)
     vectors = [[rng.randint(-reach, reach) for _ in range(8)] for _ in range(200)]
@@ -29,7 +30,7 @@ def test_it_agrees_with_brute_force(spark, reach, k):
     candidates = list(zip(rng.sample(range(10**4), len(vectors)), vectors))
     queries = candidates[::3] + candidates[-2:]
     candidates += candidates[:4]
-    unusable = [(None, [1]), (-1, None), (-2, [1, None]), (-3, [2**31])]
+    unusable = [(None, [1]), (-1, None), (-2, [1, None])]
 
     sides = (spark.createDataFrame(side + unusable, VECTORS) for side in (queries, candidates))
     sides = (side.selectExpr("*", "1 AS block", "2 AS serial").coalesce(2) for side in sides)
@@ -46,6 +47,7 @@ def test_reading_stops_once_no_outsider_can_qualify():
 
 
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
-    given = [[0.5, -0.001, 0.03], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    given = [[0.5, -0.001, 0.03, -1e30], [], None, [1.0, None], [math.nan], [-math.inf]]
     vectors = spark.createDataFrame([(vector,) for vector in given], "v array<float>")
-    assert rows(vectors.select(quantise(F.col("v"), 64))) == [([32, -1, 1],), ([],), *[(None,)] * 5]
+    found = [vector for (vector,) in rows(vectors.select(quantise(F.col("v"), 64)))]
+    assert found == [[32, -1, 1, -(2**63)], [], None, None, None, None]
