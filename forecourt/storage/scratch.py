@@ -77,14 +77,14 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as a table that lasts until it is released or the block ends."""
         path = scratch_folder(self._spark)
-        with temporary_conf(self._spark, _DROP_SHUFFLE_FILES):
+        with temporary_conf(rows.sparkSession, _DROP_SHUFFLE_FILES):
             table = _write_table(rows, path)
         self._tables.append((table, path))
         return table
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`store`, for a result that is still read after the block."""
-        with temporary_conf(self._spark, _DROP_SHUFFLE_FILES):
+        with temporary_conf(rows.sparkSession, _DROP_SHUFFLE_FILES):
             return materialise(rows)
 
     def release(self, *tables: DataFrame) -> None:
