@@ -11,6 +11,7 @@ from forecourt.models import bookings as booking_models
 from forecourt.models import demand, issue_types, segments
 from forecourt.plans import (
     bookings,
+    distinct_bookings,
     estimates,
     facts,
     fleet,
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         bookings.reservations_by_country_model,
         bookings.reservations_by_registration_type,
         bookings.top_dealerships_per_country,
+        distinct_bookings.distinct_bookings_by_model,
         fleet.fleet_by_country_model,
         fleet.fleet_by_dealer,
         fleet.fleet_rollup,
@@ -60,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         payments.payment_channel_detail,
         payments.payment_channel_counts,
         payments.payment_channel_backfill,
+        payments.payment_extract,
         reserved_days.weekly_reserved_days,
         reserved_days.reserved_days_detail,
         reserved_days.reserved_days_backfill,

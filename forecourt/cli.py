@@ -1,4 +1,4 @@
-"""The command line: ``run`` a batch job, ``merge`` an extract, or ``stream`` arriving files."""
+"""The command line: run jobs, merge extracts, follow and read streams, and compare outputs."""
 
 from __future__ import annotations
 
@@ -8,20 +8,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.catalog import JOBS
 from forecourt.config import ConfigError, Deployment, load_deployment
-from forecourt.ingest.snapshot import open_snapshot
+from forecourt.ingest.change_feed import snapshot_change_feed
+from forecourt.ingest.snapshot import open_snapshot, snapshot_at
 from forecourt.ingest.upserts import merge_issue_export, merge_reservations
+from forecourt.quality.bundle_changes import weekly_bundle_changes
 from forecourt.session import build_session
-from forecourt.sources.arrivals import arriving_exports, arriving_rows
+from forecourt.sources.arrivals import arriving_exports, arriving_files, arriving_rows
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import Source, load_table
 from forecourt.sources.tracker import TrackerExport
 from forecourt.storage.formats import WRITE_OPTIONS
 from forecourt.storage.reports import publish_report
 from forecourt.streaming import jobs as streams
+from forecourt.streaming.archive import archive_exports
 from forecourt.streaming.sinks import Destination
 
 MERGES = {"reservations": merge_reservations, "issues": merge_issue_export}
@@ -33,8 +36,19 @@ STREAMS = {
     "reserved_days": streams.track_reserved_days,
     "fleet_size": streams.track_fleet_size,
     "issue_statuses": streams.log_issue_statuses,
+    "export_archive": archive_exports,
 }
 
+STREAM_REPORTS = {
+    "reservations_by_model": streams.read_reservations_by_model,
+    "reserved_days": streams.read_reserved_days,
+}
+
+COMPARISONS = {"bundles": weekly_bundle_changes, "snapshots": snapshot_change_feed}
+
+# What a streaming job can follow: the files of a table, or raw export files.
+_INBOXES = (*SCHEMAS, "exports")
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # The settings that can be given on the command line, where they override the configuration file.
@@ -93,10 +107,8 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace, deployment: Deplo
 def _stream(spark: SparkSession, arguments: argparse.Namespace, deployment: Deployment) -> None:
     job, limit = STREAMS[arguments.name], arguments.files_per_batch
     inputs = {
-        table: arriving_exports(spark, folder, limit)
-        if table == "issues"
-        else arriving_rows(spark, folder, table, limit)
-        for table, folder in _given(arguments, SCHEMAS).items()
+        name: _arrivals(spark, name, folder, limit)
+        for name, folder in _given(arguments, _INBOXES).items()
     }
     if "source" in _parameters(job):
         inputs["source"] = _source(spark, arguments, deployment)
@@ -105,6 +117,39 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace, deployment: Depl
     started.query.awaitTermination()
 
 
+def _arrivals(spark: SparkSession, name: str, folder: str, limit: int | None) -> DataFrame:
+    if name == "exports":
+        return arriving_files(spark, folder, limit)
+    if name == "issues":
+        return arriving_exports(spark, folder, limit)
+    return arriving_rows(spark, folder, name, limit)
+
+
+def _read(spark: SparkSession, arguments: argparse.Namespace, deployment: Deployment) -> None:
+    read = STREAM_REPORTS[arguments.name]
+    report = read(spark, Destination(arguments.stream), deployment.settings)
+    _deliver(report, arguments.name, arguments, deployment)
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace, deployment: Deployment) -> None:
+    folders = arguments.previous, arguments.current
+    if arguments.name == "snapshots":
+        snapshots = (snapshot_at(spark, folder) for folder in folders)
+        snapshot_change_feed(spark, *snapshots, deployment.settings, arguments.output).show()
+    else:
+        changes = weekly_bundle_changes(spark, *folders, **_given(arguments, ["threshold"]))
+        _deliver(changes, "weekly_bundle_changes", arguments, deployment)
+
+
+def _deliver(
+    report: DataFrame, name: str, arguments: argparse.Namespace, deployment: Deployment
+) -> None:
+    if arguments.output is None:
+        report.show(truncate=60)
+    else:
+        print(publish_report(report, arguments.output, name, deployment.settings.run_date))
+
+
 def _source(spark: SparkSession, arguments: argparse.Namespace, deployment: Deployment) -> Source:
     if arguments.snapshot:
         return open_snapshot(spark, arguments.snapshot, deployment.settings.run_date)
@@ -114,7 +159,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace, deployment: Depl
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description=__doc__.replace("``", ""))
+    parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     for job, options in _command(commands, "run", _run, JOBS, "run a batch job"):
@@ -133,13 +178,24 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--extract-name", required=True, help="labels the rows set aside")
 
     for job, options in _command(commands, "stream", _stream, STREAMS, "follow arriving files"):
-        for table in filter(SCHEMAS.__contains__, _parameters(job)):
+        for table in filter(_INBOXES.__contains__, _parameters(job)):
             options.add_argument(_flag(table), required=True, help=f"where {table} files arrive")
         if "source" in _parameters(job):
             _add_source_options(options)
         options.add_argument("--output", required=True, help="the job's own folder")
         options.add_argument("--every", help='keep running, with a batch every, say, "5 minutes"')
         options.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+
+    for _, options in _command(commands, "read", _read, STREAM_REPORTS, "report from a stream"):
+        options.add_argument("--stream", required=True, help="the streaming job's own folder")
+        options.add_argument("--output", help="the folder to publish in")
+
+    for job, options in _command(commands, "compare", _compare, COMPARISONS, "compare two outputs"):
+        options.add_argument("--previous", required=True, help="the earlier one's dated folder")
+        options.add_argument("--current", required=True, help="the later one's dated folder")
+        options.add_argument("--output", required="output" in _parameters(job), help="publish here")
+        if "threshold" in _parameters(job):
+            options.add_argument("--threshold", type=float, help="the change that is a jump (0.2)")
     return parser
 
 

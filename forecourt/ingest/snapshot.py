@@ -56,7 +56,11 @@ def source_snapshot(
 
 def open_snapshot(spark: SparkSession, output: Path, run_date: date) -> Source:
     """A complete snapshot as a source for the reports."""
-    root = dated_path(output, "snapshot", run_date)
+    return snapshot_at(spark, dated_path(output, "snapshot", run_date))
+
+
+def snapshot_at(spark: SparkSession, root: Path) -> Source:
+    """Like :func:`open_snapshot`, given the snapshot's own dated folder."""
     if not VersionedFolder(spark, join_path(root, _MANIFEST)).is_published():
         raise SourceError(f"There is no complete snapshot in {root}")
     names = SCHEMAS.keys() & Folder(spark, root).names()

@@ -108,3 +108,25 @@ SELECT country_id,
 FROM counted
 QUALIFY place <= 5
 """
+
+DISTINCT_BOOKINGS_BY_MODEL = f"""
+WITH {FACTS},
+pairs AS (
+    SELECT reservation_id, vehicle_id, starts, booked_at FROM facts
+    QUALIFY row_number() OVER (
+        PARTITION BY reservation_id ORDER BY created_at DESC NULLS FIRST, id DESC, seq DESC) = 1
+),
+at_pickup AS (
+    SELECT booked_at, v.model_id
+    FROM pairs p JOIN vehicles v ON v.vehicle_id = p.vehicle_id AND v.created_at <= starts
+    QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY created_at DESC, seq DESC) = 1
+),
+names AS (
+    SELECT m.vehicle_model_id AS model_id, s.vehicle_model_name AS standard_model
+    FROM vehicle_models m JOIN standard_models s USING (standard_model_id) WHERE m.is_standard = 0
+    QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY m.created_at DESC NULLS FIRST,
+                               s.created_at DESC NULLS FIRST, standard_model DESC NULLS FIRST) = 1
+)
+SELECT standard_model, {_WEEK_AND_TOTAL}
+FROM at_pickup JOIN names USING (model_id) WHERE standard_model IS NOT NULL GROUP BY ALL
+"""

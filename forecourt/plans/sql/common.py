@@ -52,7 +52,7 @@ offers AS (
 
 _FACT_JOINS = f"""{ACTIVE}, {STATIONS}, {BOOKED}, {MODELS}, {OFFERS},
 facts AS (
-    SELECT r.*, a.vehicle_id, a.pickup_station_id, l.name AS station_name, v.model_id,
+    SELECT r.*, a.seq, a.vehicle_id, a.pickup_station_id, l.name AS station_name, v.model_id,
            m.vehicle_model_name AS local_model, s.vehicle_model_name AS standard_model, b.booked_at
     FROM active r
     JOIN assigned a ON a.reservation_id = r.reservation_id

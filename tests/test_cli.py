@@ -9,12 +9,13 @@ from forecourt.cli import main
 from forecourt.config import ConfigError, load_deployment
 from forecourt.plans.sql.fleet import FLEET_BY_DEALER
 from forecourt.settings import EXAMPLE
-from forecourt.sources.schemas import SCHEMAS
+from forecourt.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from forecourt.sources.tracker import HEADERS, TrackerExport
 from forecourt.storage.keyed_table import KeyedTable
 from forecourt.storage.reports import read_bundle, read_report
 from tests.awkward_tables import arrow_table
 from tests.helpers import assert_matches_sql, rows
+from tests.small_source import USUAL_ROWS
 
 EXAMPLE_FILE = Path(__file__).parents[1] / "examples" / "deployment.toml"
 DAY = date(2022, 2, 1)
@@ -32,7 +33,7 @@ def test_the_example_configuration(monkeypatch):
     deployment = load_deployment(EXAMPLE_FILE)
 
     production = deployment.source("production")
-    assert production.keys() == SCHEMAS.keys()
+    assert production.keys() == {*SCHEMAS, *OPTIONAL_SCHEMAS}
     assert production["vehicle_models"].qualified_name == "`model-catalogue`.`vehicle_models`"
     assert production["payment"].database.options["password"] == "hunter2"
     assert isinstance(production["issues"], TrackerExport)
@@ -92,3 +93,14 @@ def test_a_stream_works_off_what_has_arrived(spark, tmp_path):
     command(f"stream fleet_size --vehicles {tmp_path / 'in'} --output {tmp_path / 'out'}")
     counts = KeyedTable(spark, tmp_path / "out" / "table", ["station_id"]).read()
     assert rows(counts) == [(10, 1, 0)]
+
+
+def test_a_report_is_read_from_a_stream_for_any_week(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    rental = arrow_table("reservations", [USUAL_ROWS["reservations"]])
+    pq.write_table(rental, tmp_path / "in" / "1.parquet")
+    job = tmp_path / "job"
+    command(f"stream reserved_days --reservations {tmp_path / 'in'} --output {job}")
+    command(f"read reserved_days --stream {job} --as-of 2021-10-04 --output {tmp_path}")
+    report = read_report(spark, tmp_path, "reserved_days", DAY)
+    assert rows(report) == [(1, date(2021, 9, 27), 1, 1)]

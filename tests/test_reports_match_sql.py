@@ -33,7 +33,8 @@ STATEMENTS = {
 
 
 def test_only_estimates_and_models_lack_a_statement():
-    for name in JOBS.keys() - STATEMENTS.keys():
+    # The payment extract reads a table that these sources lack; it has a hand-computed test.
+    for name in JOBS.keys() - STATEMENTS.keys() - {"payment_extract"}:
         assert name.startswith("approx_") or ".models." in JOBS[name].__module__
 
 
