@@ -153,9 +153,9 @@ def format_conversations(turns: DataFrame, codec: ChatCodec) -> DataFrame:
     this turn), ``input_ids``, ``loss_mask`` and ``formatted``. A conversation is its rows joined
     by position; :func:`training_sequences` does that.
 
-    A null role or text is empty. Turns are ordered by ``turn`` with null last, ties by role and
-    then text, and a repeated row is a further turn. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty one.
+    A null role or text is empty. Turns are ordered by ``turn`` with null last, ties by how role
+    and text begin and then by their hash; a repeated row is a further turn. Rows without a
+    ``conv_id`` form one conversation. Other columns are ignored; an empty table gives an empty one.
     """
     rows = turns.select(
         "conv_id",
@@ -163,8 +163,10 @@ def format_conversations(turns: DataFrame, codec: ChatCodec) -> DataFrame:
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    order = ["unnumbered", "turn", "role", "text"]
-    placed = OrderedGroups.sized_for(rows, ["conv_id"], order).scan(
+    # Of bounded size, because the points at which a long conversation is cut go to every task.
+    tie = "struct(left(role, 64) AS role, left(text, 64) AS text, xxhash64(role, text) AS hash)"
+    rows = rows.withColumn("tie", F.expr(tie))
+    placed = OrderedGroups.sized_for(rows, ["conv_id"], ["unnumbered", "turn", "tie"]).scan(
         rows.withColumn("encoded", _encode(turns.sparkSession, codec)),
         position=sum_before(F.lit(1)),
         token_offset=sum_before(F.size("encoded.input_ids")),

@@ -80,8 +80,10 @@ def top_k_inner_products(
         "vector",
     )
     # The work lies in the products, not the bytes, so small partitions must not be coalesced.
+    most_tasks = max(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    tasks = min(2 * query_blocks * shards, most_tasks)
     asking, offered = (
-        side.repartition(2 * query_blocks * shards, "block", "shard").groupBy("block", "shard")
+        side.repartition(tasks, "block", "shard").groupBy("block", "shard")
         for side in (asking, offered)
     )
     winners = asking.cogroup(offered).applyInArrow(
