@@ -33,7 +33,7 @@ from forecourt.llm.support.documents import (
 )
 from forecourt.llm.support.hashing import mix, rolling_hashes
 from forecourt.llm.support.marks import repeated_spans, screening_hashes
-from forecourt.llm.support.parcels import Arrays, bucket_count, bucket_records
+from forecourt.llm.support.parcels import Arrays, Exchange, bucket_count, bucket_records
 from forecourt.llm.support.texts import Texts, Words, apply_to_texts
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import skew_join
@@ -221,11 +221,11 @@ class _Join:
         """
         percent = self._similarity.percent
         shingles = self.members.agg(F.sum("n_shingles")).first()[0] or 0
-        buckets = bucket_count(self._spark, shingles * (400 - 3 * percent) / 400)
+        exchange = Exchange.sized_for(self._spark, shingles * (400 - 3 * percent) / 400)
         marker = partial(_leading_shingles, similarity=self._similarity)
         n_shared = F.expr("aggregate(spans.length, 0L, (sum, length) -> sum + length)")
         passed = self._store(
-            repeated_spans(texts, marker, buckets)
+            repeated_spans(texts, marker, exchange)
             .select(*KEY, n_shared.alias("n_shared"))
             .join(self.classes.select("*", "first.doc", "first.variant"), list(KEY))
             .where(400 * F.col("n_shared") >= percent * F.col("size"))

@@ -30,7 +30,7 @@ from forecourt.llm.support.documents import (
 )
 from forecourt.llm.support.hashing import FIRST_MIXER, hashes_at, mix
 from forecourt.llm.support.marks import SPANS, repeated_spans, screening_hashes
-from forecourt.llm.support.parcels import Arrays, bucket_count
+from forecourt.llm.support.parcels import Arrays, Exchange
 from forecourt.llm.support.texts import TYPICAL_WORD_BYTES, Texts, Words, apply_to_texts
 from forecourt.storage.scratch import Workspace
 
@@ -64,11 +64,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, keep_layout: bool =
     spark, texts = docs.sparkSession, keyed_texts(docs)
     cover = _Cover.for_window(window)
     with Workspace(spark) as workspace:
-        buckets = bucket_count(spark, total_bytes(docs) / TYPICAL_WORD_BYTES * cover.density)
-        anchored = workspace.store(repeated_spans(texts, cover.anchors, buckets))
+        anchors = total_bytes(docs) / TYPICAL_WORD_BYTES * cover.density
+        exchange = Exchange.sized_for(spark, anchors)
+        anchored = workspace.store(repeated_spans(texts, cover.anchors, exchange))
         windows = anchored.select(F.inline("spans")).agg(F.sum("length")).first()[0] or 0
-        suspects, buckets = texts.join(anchored, list(KEY)), bucket_count(spark, windows)
-        repeats = workspace.keep(repeated_spans(suspects, cover.extend, buckets))
+        suspects, exchange = texts.join(anchored, list(KEY)), Exchange.sized_for(spark, windows)
+        repeats = workspace.keep(repeated_spans(suspects, cover.extend, exchange))
 
     cut = apply_to_texts(
         partial(_cut_words, keep_layout=keep_layout),

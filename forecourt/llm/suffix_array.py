@@ -16,7 +16,8 @@ Suffixes are ordered to a given depth only, so the recursion ends after a few le
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,11 @@ from pyspark.sql import DataFrame
 from forecourt.llm.support.arrays import dense_ranks, order_key
 from forecourt.llm.support.parcels import (
     Arrays,
+    Exchange,
     bucket_count,
     parcel,
     per_bucket,
     per_parcel,
-    scatter,
     take,
 )
 from forecourt.storage.scratch import Workspace
@@ -75,7 +76,8 @@ def visit_sorted_suffixes(
             parcels. Ranges with greater numbers hold greater suffixes.
         workspace: Holds the tables that the result reads.
     """
-    level = _Level(blocks, _read_bytes, n_bytes, n_suffixes, alphabet=257)
+    exchange = Exchange.sized_for(blocks.sparkSession, n_bytes)
+    level = _Level(blocks, _read_bytes, n_bytes, n_suffixes, exchange, alphabet=257)
     return _sort(level, depth, describe, visit, workspace)[0]
 
 
@@ -92,6 +94,7 @@ class _Level:
     read: Read
     n_symbols: float
     n_wanted: float
+    exchange: Exchange
     alphabet: int | None = None
 
 
@@ -103,7 +106,9 @@ def _sort(
     if reduced_depth <= _DIRECT_DEPTH:
         ranks, source = _rank_directly(reduced, reduced_depth), reduced.blocks
     else:
-        ranks, source = _sort(reduced, reduced_depth, _address, _return_ranks, workspace)
+        return_ranks = partial(_return_ranks, exchange=level.exchange)
+        sent, source = _sort(reduced, reduced_depth, _address, return_ranks, workspace)
+        ranks = level.exchange.deliver(sent)
     ranked = workspace.store(per_bucket(level.blocks.union(ranks), _attach_ranks))
     workspace.release(*(table for table in (source, reduced.blocks) if table is not level.blocks))
     return _merge(level, ranked, describe, visit), ranked
@@ -112,7 +117,9 @@ def _sort(
 def _reduce(level: _Level, workspace: Workspace) -> _Level:
     """Replace each block by the names of its sampled triples."""
     read, alphabet = level.read, level.alphabet
-    sizes = level.n_symbols * 2 / 3, level.n_wanted * 2 / 3
+    reduced = replace(
+        level, n_symbols=level.n_symbols * 2 / 3, n_wanted=level.n_wanted * 2 / 3, alphabet=None
+    )
 
     def triples(block: Arrays) -> list[np.ndarray]:
         symbols, _ = read(block)
@@ -126,9 +133,9 @@ def _reduce(level: _Level, workspace: Workspace) -> _Level:
         return {"symbols": names, "wanted": _needed_samples(read(block)[1])}
 
     if alphabet:
-        return _Level(level.blocks, read_packed, *sizes)
-    named = _name_tuples(level.blocks, triples, 3, sizes[0], as_block)
-    return _Level(workspace.store(named), _read_names, *sizes)
+        return replace(reduced, read=read_packed)
+    named = _name_tuples(level, triples, 3, reduced.n_symbols, as_block)
+    return replace(reduced, blocks=workspace.store(named), read=_read_names)
 
 
 def _rank_directly(level: _Level, depth: int) -> DataFrame:
@@ -142,11 +149,11 @@ def _rank_directly(level: _Level, depth: int) -> DataFrame:
     def as_ranks(block: Arrays, names: np.ndarray) -> Arrays:
         return {"at": np.flatnonzero(read(block)[1]), "rank": names}
 
-    return _name_tuples(level.blocks, prefixes, depth, level.n_symbols, as_ranks)
+    return _name_tuples(level, prefixes, depth, level.n_symbols, as_ranks)
 
 
 def _name_tuples(
-    blocks: DataFrame,
+    level: _Level,
     tuples_of: Callable[[Arrays], list[np.ndarray]],
     width: int,
     n_tuples: float,
@@ -157,6 +164,7 @@ def _name_tuples(
     A tuple that equals a splitter takes its range's first name without being shuffled. Frequent
     tuples are all but certain to be splitters, so no range is hot.
     """
+    blocks, exchange = level.blocks, level.exchange
     splitters, range_size = _draw_splitters(blocks, tuples_of, width, n_tuples)
     stride = _NAME_HEADROOM * range_size
     fields = [f"symbol{index}" for index in range(width)]
@@ -166,13 +174,14 @@ def _name_tuples(
         ranges, is_splitter = _locate(splitters.value, columns)
         at = np.flatnonzero(~is_splitter)
         records = take(dict(zip(fields, columns, strict=True)), at)
-        return scatter(ranges[at], {**records, **_address(number, block, at)})
+        return exchange.send(ranges[at], {**records, **_address(number, block, at)})
 
     def name_range(number: int, records: Arrays) -> pa.RecordBatch:
         ranks = dense_ranks(order_key(*(records[field] for field in fields))) + 1
         if ranks.max() >= stride:
             raise OverflowError(f"Range {number} holds more than {stride} distinct tuples")
-        return scatter(records["block"], {"at": records["at"], "name": number * stride + ranks})
+        names = {"at": records["at"], "name": number * stride + ranks}
+        return exchange.send(records["block"], names)
 
     def assemble(number: int, block: Arrays) -> pa.RecordBatch:
         columns = tuples_of(block)
@@ -183,7 +192,8 @@ def _name_tuples(
         names[stayed] = _locate(splitters.value, [column[stayed] for column in columns])[0] * stride
         return parcel(number, finish(block, names))
 
-    return per_bucket(blocks.union(per_bucket(per_parcel(blocks, to_ranges), name_range)), assemble)
+    named = per_bucket(exchange.deliver(per_parcel(blocks, to_ranges)), name_range)
+    return per_bucket(blocks.union(exchange.deliver(named)), assemble)
 
 
 def _merge(level: _Level, ranked: DataFrame, describe: Describe, visit: Visit) -> DataFrame:
@@ -192,7 +202,7 @@ def _merge(level: _Level, ranked: DataFrame, describe: Describe, visit: Visit) -
     Splitters are suffixes at 1 modulo 3. A sampled suffix compares with them by its rank, any
     other by its first symbol and the rank that follows.
     """
-    read = level.read
+    read, exchange = level.read, level.exchange
 
     def splitter_keys(block: Arrays) -> list[np.ndarray]:
         _, suffixes = _suffix_records(block, read)
@@ -207,13 +217,13 @@ def _merge(level: _Level, ranked: DataFrame, describe: Describe, visit: Visit) -
         rest = np.flatnonzero(suffixes["residue"] == 0)
         keys = [suffixes["symbol0"][rest], suffixes["rank1"][rest]]
         ranges[rest] = _locate(splitters.value[:2], keys)[0]
-        return scatter(ranges, {**suffixes, **describe(number, block, at)})
+        return exchange.send(ranges, {**suffixes, **describe(number, block, at)})
 
     def merge_range(number: int, records: Arrays) -> pa.RecordBatch:
         order = _merged_order(*(records.pop(field) for field in _MERGE_FIELDS))
         return visit(number, take(records, order))
 
-    return per_bucket(per_parcel(ranked, to_ranges), merge_range)
+    return per_bucket(exchange.deliver(per_parcel(ranked, to_ranges)), merge_range)
 
 
 def _merged_order(
@@ -310,9 +320,9 @@ def _address(number: int, _: Arrays, at: np.ndarray) -> Arrays:
     return {"block": np.full(len(at), number), "at": at}
 
 
-def _return_ranks(number: int, suffixes: Arrays) -> pa.RecordBatch:
+def _return_ranks(number: int, suffixes: Arrays, exchange: Exchange) -> pa.RecordBatch:
     ranks = (number << 32) + 1 + np.arange(len(suffixes["at"]))
-    return scatter(suffixes["block"], {"at": suffixes["at"], "rank": ranks})
+    return exchange.send(suffixes["block"], {"at": suffixes["at"], "rank": ranks})
 
 
 def _attach_ranks(number: int, block: Arrays) -> pa.RecordBatch:

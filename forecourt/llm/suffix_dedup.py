@@ -47,7 +47,7 @@ from forecourt.llm.support.marks import PLACE, SPANS, routed_marks, spans_per_do
 from forecourt.llm.support.parcels import (
     PARCELS,
     Arrays,
-    bucket_count,
+    Exchange,
     bucket_records,
     buffered,
     parcel,
@@ -106,11 +106,11 @@ def _starts_of_repeats(texts: DataFrame, length: int) -> DataFrame:
     """Per document with any, ``spans`` of the positions whose string also starts earlier."""
     spark = texts.sparkSession
     segment_strings = (length - _minimiser_length(length) + 2) / 2
-    buckets = bucket_count(spark, total_bytes(texts) / segment_strings)
+    exchange = Exchange.sized_for(spark, total_bytes(texts) / segment_strings)
     with Workspace(spark) as workspace:
-        segments = routed_marks(texts, partial(_segments, length=length), buckets)
-        triaged = per_bucket(segments, partial(_triage, buckets=buckets))
-        marked = workspace.store(spans_per_document(triaged))
+        segments = routed_marks(texts, partial(_segments, length=length), exchange)
+        triaged = per_bucket(segments, partial(_triage, exchange=exchange))
+        marked = workspace.store(spans_per_document(triaged, exchange))
         found = _sort_and_compare(texts, marked.where(F.col("kind") == _TO_SORT), length, workspace)
         return workspace.keep(
             marked.where(F.col("kind") == _REPEATED)
@@ -130,7 +130,7 @@ def _sort_and_compare(
     )
     if not n_spans:
         return wanted
-    buckets = bucket_count(spark, n_suffixes)
+    exchange = Exchange.sized_for(spark, n_suffixes)
     pack = partial(_pack_blocks, length=length, size=2 * bucket_records(spark))
     compared = visit_sorted_suffixes(
         workspace.store(one_per_key(texts, *KEY).join(wanted, list(KEY)).mapInArrow(pack, PARCELS)),
@@ -138,12 +138,12 @@ def _sort_and_compare(
         n_suffixes=n_suffixes,
         depth=length,
         describe=partial(_describe_suffixes, length=length),
-        visit=partial(_compare_adjacent, buckets=buckets),
+        visit=partial(_compare_adjacent, exchange=exchange),
         workspace=workspace,
     )
     compared, at_ends = workspace.store(compared), F.col("bucket") == _RANGE_ENDS
-    across = per_bucket(compared.where(at_ends), partial(_compare_range_ends, buckets=buckets))
-    return spans_per_document(compared.where(~at_ends).union(across))
+    across = per_bucket(compared.where(at_ends), partial(_compare_range_ends, exchange=exchange))
+    return spans_per_document(compared.where(~at_ends).union(across), exchange)
 
 
 def _minimiser_length(length: int) -> int:
@@ -188,7 +188,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _triage(_: int, segments: Arrays, buckets: int) -> pa.RecordBatch:
+def _triage(_: int, segments: Arrays, exchange: Exchange) -> pa.RecordBatch:
     """Set copies of a segment aside, and pick the originals that share a minimiser."""
     segments = take(segments, is_repeated(segments["minimiser"]))
     segments = take(segments, np.argsort(segments["key"]))
@@ -197,7 +197,7 @@ def _triage(_: int, segments: Arrays, buckets: int) -> pa.RecordBatch:
     contested = is_repeated(segments["minimiser"][heads])[np.cumsum(heads) - 1]
     chosen = copies | contested
     kinds = np.where(copies[chosen], _REPEATED, _TO_SORT)
-    return to_documents(take(segments, chosen), buckets, kinds)
+    return to_documents(take(segments, chosen), exchange, kinds)
 
 
 def _pack_blocks(
@@ -237,22 +237,22 @@ def _describe_suffixes(_: int, block: Arrays, at: np.ndarray, length: int) -> Ar
     }
 
 
-def _compare_adjacent(number: int, suffixes: Arrays, buckets: int) -> pa.RecordBatch:
+def _compare_adjacent(number: int, suffixes: Arrays, exchange: Exchange) -> pa.RecordBatch:
     """Mark the repeats in one range of the suffix array, and pass on the runs at its ends."""
     later = _after_earliest(suffixes, run_heads(suffixes["prefix"]))
     ends = take(suffixes, np.flatnonzero(~later)[[0, -1]])
     passed_on = parcel(_RANGE_ENDS, {**ends, "order": np.array([2 * number, 2 * number + 1])})
-    return pa.concat_batches([_repeats(suffixes, later, buckets), passed_on])
+    return pa.concat_batches([_repeats(suffixes, later, exchange), passed_on])
 
 
-def _compare_range_ends(_: int, ends: Arrays, buckets: int) -> pa.RecordBatch:
+def _compare_range_ends(_: int, ends: Arrays, exchange: Exchange) -> pa.RecordBatch:
     ends = take(ends, np.argsort(ends["order"]))
-    return _repeats(ends, _after_earliest(ends, run_heads(ends["prefix"])), buckets)
+    return _repeats(ends, _after_earliest(ends, run_heads(ends["prefix"])), exchange)
 
 
-def _repeats(suffixes: Arrays, later: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _repeats(suffixes: Arrays, later: np.ndarray, exchange: Exchange) -> pa.RecordBatch:
     marks = {**take(suffixes, later), "length": np.ones(later.sum(), dtype=np.int64)}
-    return to_documents(marks, buckets, _REPEATED)
+    return to_documents(marks, exchange, _REPEATED)
 
 
 def _after_earliest(records: Arrays, heads: np.ndarray) -> np.ndarray:

@@ -26,10 +26,10 @@ from forecourt.llm.support.hashing import combine, mix
 from forecourt.llm.support.parcels import (
     PARCELS,
     Arrays,
+    Exchange,
     bucket_records,
     buffered,
     per_bucket,
-    scatter,
     take,
 )
 from forecourt.llm.support.texts import Texts, pieces
@@ -40,17 +40,17 @@ SPANS = "array<struct<start: bigint, length: bigint>>"
 Marker = Callable[[Texts, pa.RecordBatch], Iterable[Arrays]]
 
 
-def repeated_spans(texts: DataFrame, marker: Marker, buckets: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, marker: Marker, exchange: Exchange) -> DataFrame:
     """Per document with any, the ``spans`` covered by marks whose hashes another mark shares."""
 
     def keep_repeated(_: int, marks: Arrays) -> pa.RecordBatch:
-        return to_documents(take(marks, is_repeated(marks["key"])), buckets)
+        return to_documents(take(marks, is_repeated(marks["key"])), exchange)
 
-    repeated = per_bucket(routed_marks(texts, marker, buckets), keep_repeated)
-    return spans_per_document(repeated).drop("kind")
+    repeated = per_bucket(routed_marks(texts, marker, exchange), keep_repeated)
+    return spans_per_document(repeated, exchange).drop("kind")
 
 
-def routed_marks(texts: DataFrame, marker: Marker, buckets: int) -> DataFrame:
+def routed_marks(texts: DataFrame, marker: Marker, exchange: Exchange) -> DataFrame:
     """Parcels of the marks that ``marker`` finds in keyed texts, safe against hot hashes.
 
     Marks that share a route within one task meet in a salted bucket. They send at most two
@@ -61,19 +61,19 @@ def routed_marks(texts: DataFrame, marker: Marker, buckets: int) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (marks for piece in pieces(batches) for marks in marker(*piece))
-        return (_route(marks, buckets) for marks in buffered(found, size))
+        return (_route(marks, exchange) for marks in buffered(found, size))
 
-    return texts.mapInArrow(mark, PARCELS)
+    return exchange.deliver(texts.mapInArrow(mark, PARCELS))
 
 
-def to_documents(marks: Arrays, buckets: int, kind: np.ndarray | int = 0) -> pa.RecordBatch:
+def to_documents(marks: Arrays, exchange: Exchange, kind: np.ndarray | int = 0) -> pa.RecordBatch:
     """Parcels for :func:`spans_per_document`."""
     records = {name: marks[name] for name in (*PLACE, "length")}
     records["kind"] = np.broadcast_to(kind, len(marks["doc"]))
-    return scatter(combine(marks["doc"], marks["variant"]) % buckets, records)
+    return exchange.send(combine(marks["doc"], marks["variant"]) % exchange.buckets, records)
 
 
-def spans_per_document(parcels: DataFrame) -> DataFrame:
+def spans_per_document(parcels: DataFrame, exchange: Exchange) -> DataFrame:
     """One row per document and ``kind`` of mark, with the maximal ``spans`` that they cover."""
 
     def unite(_: int, marks: Arrays) -> pa.RecordBatch:
@@ -91,7 +91,8 @@ def spans_per_document(parcels: DataFrame) -> DataFrame:
             }
         )
 
-    return per_bucket(parcels, unite, f"doc bigint, variant int, kind bigint, spans {SPANS}")
+    schema = f"doc bigint, variant int, kind bigint, spans {SPANS}"
+    return per_bucket(exchange.deliver(parcels), unite, schema)
 
 
 def screening_hashes(hashes: np.ndarray) -> Arrays:
@@ -99,7 +100,7 @@ def screening_hashes(hashes: np.ndarray) -> Arrays:
     return {"route": mix(hashes), "key": hashes >> 32}
 
 
-def _route(marks: Arrays, buckets: int) -> pa.RecordBatch:
+def _route(marks: Arrays, exchange: Exchange) -> pa.RecordBatch:
     routes, keys = marks.pop("route"), marks["key"]
     crowd = np.flatnonzero(is_repeated(routes))
     places = order_key(*(marks[name][crowd] for name in PLACE))
@@ -108,7 +109,11 @@ def _route(marks: Arrays, buckets: int) -> pa.RecordBatch:
     opens = run_heads(routes[earliest])
     delegates = earliest[opens | np.roll(opens, -1)]
 
-    targets = np.concatenate([routes, routes[delegates]])
-    targets[crowd] = combine(routes[crowd], int(routes.sum()), int(marks["doc"].sum()))
-    sent = {name: np.concatenate([values, values[delegates]]) for name, values in marks.items()}
-    return scatter(targets % buckets, sent)
+    # Of the identical marks of a repeated row, two are enough.
+    distinct = run_heads(routes[crowd], keys[crowd], *(marks[name][crowd] for name in PLACE))
+    kept = np.delete(np.arange(len(routes)), crowd[~(distinct | np.roll(distinct, 1))])
+
+    salted = routes.copy()
+    salted[crowd] = combine(routes[crowd], int(routes.sum()), int(marks["doc"].sum()))
+    targets = np.concatenate([salted[kept], routes[delegates]]) % exchange.buckets
+    return exchange.send(targets, take(marks, np.concatenate([kept, delegates])))

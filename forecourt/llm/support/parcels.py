@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm.support.arrays import run_heads
+from forecourt.llm.support.hashing import mix
 
 PARCELS = "bucket bigint, arrays map<string, binary>"
 
@@ -23,6 +26,10 @@ PARCELS = "bucket bigint, arrays map<string, binary>"
 BUCKET_RECORDS_SETTING = "spark.forecourt.bucketRecords"
 DEFAULT_BUCKET_RECORDS = 400_000
 
+# A task cuts its records into parcels of at least about this size.
+_PARCEL_RECORDS = 200
+_LEAST_FAN_OUT = 24
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -57,14 +64,44 @@ def parcel(bucket: int, arrays: Arrays) -> pa.RecordBatch:
     return _batch([bucket], [{name: _narrow(values) for name, values in arrays.items()}])
 
 
-def scatter(buckets: np.ndarray, records: Arrays) -> pa.RecordBatch:
-    """Parcels that take each record to its bucket."""
-    order = np.argsort(_narrow(buckets), kind="stable")
-    buckets = buckets[order]
-    records = {name: _narrow(values)[order] for name, values in records.items()}
-    heads = np.flatnonzero(run_heads(buckets))
-    bounds = pairwise([*heads.tolist(), len(buckets)])
-    return _batch(buckets[heads], [take(records, slice(*bound)) for bound in bounds])
+@dataclass(frozen=True)
+class Exchange:
+    """The way of records to their buckets.
+
+    A task that sent to a million buckets would make parcels of one record. It therefore sends to
+    at most ``fan_out`` groups of buckets, and each further shuffle divides a group as finely again.
+    """
+
+    buckets: int
+    fan_out: int
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, records: float) -> Exchange:
+        fan_out = max(bucket_records(spark) // _PARCEL_RECORDS, _LEAST_FAN_OUT)
+        return cls(bucket_count(spark, records), fan_out)
+
+    def send(self, destinations: np.ndarray, records: Arrays, hop: int = 1) -> pa.RecordBatch:
+        """Parcels that :meth:`deliver` takes to each record's bucket."""
+        groups = self.fan_out**hop
+        if groups >= self.buckets:
+            return _scatter(destinations, records)
+        return _scatter(mix(destinations) % groups, {**records, "destination": destinations})
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Sent parcels, regrouped until each is for one bucket."""
+        hop, size = 1, bucket_records(parcels.sparkSession)
+        while self.fan_out**hop < self.buckets:
+            hop += 1
+            grouped = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            parcels = grouped.mapInArrow(partial(self._relay, hop=hop, size=size), PARCELS)
+        return parcels
+
+    def _relay(
+        self, batches: Iterator[pa.RecordBatch], hop: int, size: int
+    ) -> Iterator[pa.RecordBatch]:
+        arrived = (_unpack([arrays.as_py()]) for batch in batches for arrays in batch["arrays"])
+        for records in buffered(arrived, size):
+            yield self.send(records.pop("destination"), records, hop)
 
 
 def per_bucket(
@@ -91,6 +128,15 @@ def per_parcel(
     return parcels.mapInArrow(apply, schema)
 
 
+def _scatter(buckets: np.ndarray, records: Arrays) -> pa.RecordBatch:
+    order = np.argsort(_narrow(buckets), kind="stable")
+    buckets = buckets[order]
+    records = {name: _narrow(values)[order] for name, values in records.items()}
+    heads = np.flatnonzero(run_heads(buckets))
+    bounds = pairwise([*heads.tolist(), len(buckets)])
+    return _batch(buckets[heads], [take(records, slice(*bound)) for bound in bounds])
+
+
 def _concatenate(parts: list[Arrays]) -> Arrays:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 

@@ -48,8 +48,8 @@ def test_a_repeat_at_the_far_end_of_a_very_long_text(spark):
 
 
 def test_layout_stays_and_repeated_rows_are_copies(spark):
-    corpus = [(1, "x\na  b\ty"), (None, "a b"), (2, "c d"), (2, "c d"), (2, "e f"), (None, None)]
+    corpus = [(1, "x\na  b\ty"), (None, "a b"), *[(2, "c d")] * 9, (2, "e f"), (None, None)]
     result = remove_repeated_words(documents(spark, corpus), window=2)
     assert bag(result.select("doc_id", "kept_text")) == bag(
-        [(1, "x\n\ty"), (None, ""), (2, ""), (2, ""), (2, "e f"), (None, "")]
+        [(1, "x\n\ty"), (None, ""), *[(2, "")] * 9, (2, "e f"), (None, "")]
     )

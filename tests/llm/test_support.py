@@ -1,6 +1,7 @@
 """The vectorised helpers agree with plain Python, and hot hashes are spread."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from forecourt.llm.support.arrays import merge_ranges, order_key
 from forecourt.llm.support.documents import keyed_texts, keys_of
 from forecourt.llm.support.hashing import byte_window_hashes, hashes_at, mix, rolling_hashes
 from forecourt.llm.support.marks import repeated_spans, routed_marks, screening_hashes
+from forecourt.llm.support.parcels import PARCELS, Exchange, per_bucket
 from forecourt.llm.support.texts import ALPHANUMERIC, NON_SPACE, Texts, Words
 from tests.llm import corpora
 from tests.llm.brute_force import runs
@@ -71,9 +73,22 @@ def test_a_word_in_every_document_does_not_fill_one_bucket(spark, small_buckets)
         yield {**screening_hashes(found.hashes()), **keys_of(batch, owners), **places}
 
     docs = spark.range(300, numPartitions=20).selectExpr("id AS doc_id", "'hot ' || id AS text")
-    parcels = routed_marks(keyed_texts(docs), each_word, 64)
+    parcels = routed_marks(keyed_texts(docs), each_word, Exchange(64, fan_out=64))
     loads = parcels.selectExpr("bucket", "length(arrays.length) - 1 AS marks").groupBy("bucket")
     assert max(marks for _, marks in loads.sum("marks").collect()) < 100
 
-    spans = repeated_spans(keyed_texts(docs), each_word, 64).select("spans").collect()
+    spans = repeated_spans(keyed_texts(docs), each_word, Exchange(64, fan_out=4)).collect()
     assert [[tuple(span) for span in row.spans] for row in spans] == [[(0, 1)]] * 300
+
+
+def test_many_buckets_are_reached_through_few_parcels(spark):
+    exchange, values = Exchange(buckets=100, fan_out=5), np.arange(3_000)
+    sent = exchange.send(values % 100, {"value": values})
+    assert sent.num_rows == 5
+
+    def listed(bucket, records):
+        return pa.record_batch({"bucket": [bucket], "values": [sorted(records["value"])]})
+
+    delivered = exchange.deliver(spark.createDataFrame(pa.table(sent), PARCELS))
+    found = dict(per_bucket(delivered, listed, "bucket long, values array<long>").collect())
+    assert found == {bucket: list(range(bucket, 3_000, 100)) for bucket in range(100)}
