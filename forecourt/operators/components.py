@@ -22,6 +22,9 @@ from forecourt.storage.scratch import materialise
 # The most links that a task holds in memory at once.
 BLOCK_LINKS = 2_000_000
 
+# Once no more than this share of a block is left, one task finishes in a single pass.
+_LAST_PASS_SHARE = 0.01
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -32,12 +35,11 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     is linked to another one.
     """
     links = links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a != b")
-    passes = []
-    while True:
-        roots, links = _contract(links, len(passes), block_links)
+    links, passes = materialise(links), []
+    while (n_links := links.count()) or not passes:
+        is_last = n_links <= block_links * _LAST_PASS_SHARE
+        roots, links = _contract(links, len(passes), block_links, is_last)
         passes.append(roots)
-        if links.isEmpty():
-            break
 
     final = passes.pop()
     for earlier in reversed(passes):
@@ -53,17 +55,22 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     return skew_join(final, components, "root").drop("root")
 
 
-def _contract(links: DataFrame, seed: int, block_links: int) -> tuple[DataFrame, DataFrame]:
+def _contract(
+    links: DataFrame, seed: int, block_links: int, is_last: bool
+) -> tuple[DataFrame, DataFrame]:
     """One pass: the root that each node is merged into, and the links left between roots."""
     both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     # Rebalancing brings a node's links together, but splits those of a hub over several tasks.
-    ranked = both_ways.hint("rebalance", "a").selectExpr(
+    gathered = both_ways.coalesce(1) if is_last else both_ways.hint("rebalance", "a")
+    ranked = gathered.selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank"
     )
     # What a task merges depends on the order of its input, so the outcome is fixed on storage.
     sightings = materialise(
         ranked.mapInArrow(_block_merger(block_links), "node bigint, seen bigint, at_home boolean")
     )
+    if is_last:
+        return sightings.selectExpr("node", "seen AS root"), links.limit(0)
     roots = sightings.where("at_home").groupBy("node").agg(F.min("seen").alias("root"))
     remaining = (
         sightings.join(roots, "node")
