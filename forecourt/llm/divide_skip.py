@@ -45,21 +45,16 @@ class InvertedIndex:
         self._members = members.tolist()
         self._entries = owners_of(self._lengths) * self.n_sets + members
 
-    def lists_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists of a query's tokens, longest first, and the weight of each."""
-        places = np.searchsorted(self._tokens, query).clip(max=len(self._tokens) - 1)
-        known = places[self._tokens[places] == query]
-        lists, weights = np.unique(self._list_of_token[known], return_counts=True)
-        order = np.argsort(-self._lengths[lists])
-        return lists[order], weights[order]
-
     def search(
-        self, lists: np.ndarray, weights: np.ndarray, threshold: int, eligible: np.ndarray
+        self, query: np.ndarray, threshold: int, eligible: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """Each eligible set whose lists weigh at least ``threshold``, with that weight.
+        """Each eligible set that has at least ``threshold`` of the query's tokens, and how many.
 
         Sets come in ascending order. The caller may clear ``eligible`` flags between two of them.
         """
+        lists, weights = self._lists_of(query)
+        if weights.sum() < threshold:
+            return
         allowance = threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
         n_long = np.searchsorted(np.cumsum(weights), min(allowance, threshold - 1), "right")
         long_lists, long_weights = lists[:n_long] * self.n_sets, weights[:n_long]
@@ -72,6 +67,14 @@ class InvertedIndex:
             if weight >= threshold:
                 yield member, weight
 
+    def _lists_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of a query's tokens, longest first, and the weight of each."""
+        places = np.searchsorted(self._tokens, query).clip(max=len(self._tokens) - 1)
+        known = places[self._tokens[places] == query]
+        lists, weights = np.unique(self._list_of_token[known], return_counts=True)
+        order = np.argsort(-self._lengths[lists])
+        return lists[order], weights[order]
+
     def _merge_skip(
         self, lists: np.ndarray, weights: np.ndarray, needed: int, eligible: np.ndarray
     ) -> Iterator[tuple[int, int]]:

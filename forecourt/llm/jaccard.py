@@ -343,20 +343,35 @@ def _search_shard(rows: pa.Table, similarity: Similarity, all_links: bool) -> pa
     sizes = shingles[indexed].value_lengths().to_numpy().astype(np.int64)
     index = InvertedIndex(shingles[indexed].flatten().to_numpy(), sizes)
 
+    bitmaps = _parity_bitmaps(shingles)
     merged, links = labels.copy(), []
     for visitor in range(index.n_sets, len(nodes)):
         query = shingles[visitor].values.to_numpy()
-        lists, weights = index.lists_of(query)
         required = similarity.required_overlap(len(query), sizes)
         eligible = (labels[indexed] < labels[visitor]) & (merged[indexed] != merged[visitor])
-        eligible &= required <= np.minimum(sizes, weights.sum())
+        eligible &= required <= np.minimum(sizes, len(query))
+        least_apart = np.bitwise_count(bitmaps[indexed][eligible] ^ bitmaps[visitor]).sum(axis=1)
+        eligible[eligible] = least_apart <= (sizes + len(query) - 2 * required)[eligible]
         if not eligible.any():
             continue
-        threshold = int(required[eligible].min())
-        for member, overlap in index.search(lists, weights, threshold, eligible):
+        for member, overlap in index.search(query, int(required[eligible].min()), eligible):
             if overlap >= required[member]:
                 links.append((nodes[visitor], nodes[member], overlap))
                 if not all_links:
                     merged[merged == merged[member]] = merged[visitor]
                     eligible &= merged[indexed] != merged[visitor]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 3).T), ["a", "b", "n_common"])
+
+
+def _parity_bitmaps(sets: pa.ListArray) -> np.ndarray:
+    """A bitmap per set, in which each shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits. That lets a search
+    skip the near misses of a large group, which stand on almost all of its lists.
+    """
+    shingles = sets.flatten().to_numpy()
+    bits = max(64, 1 << (4 * len(shingles) // len(sets)).bit_length())
+    flips = np.zeros(len(sets) * bits, dtype=np.uint8)
+    places = owners_of(sets.value_lengths().to_numpy()) * bits + (shingles & bits - 1)
+    np.bitwise_xor.at(flips, places, np.uint8(1))
+    return np.packbits(flips).view(np.uint64).reshape(len(sets), -1)
