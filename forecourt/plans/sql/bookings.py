@@ -112,7 +112,8 @@ QUALIFY place <= 5
 DISTINCT_BOOKINGS_BY_MODEL = f"""
 WITH {FACTS},
 pairs AS (
-    SELECT reservation_id, vehicle_id, starts, booked_at FROM facts
+    SELECT reservation_id, vehicle_id, starts, booked_at
+    FROM facts JOIN assigned USING (reservation_id, vehicle_id, pickup_station_id)
     QUALIFY row_number() OVER (
         PARTITION BY reservation_id ORDER BY created_at DESC NULLS FIRST, id DESC, seq DESC) = 1
 ),
