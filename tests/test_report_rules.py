@@ -16,6 +16,7 @@ from tests.small_source import DELETED, EARLIER, RENAMED_MODEL, STANDARD_MODEL
 
 REGIONAL = replace(EXAMPLE, rules=REGIONAL_RULES)
 
+
 def rental(start, end):
     return {"reservation_start_time": at(start), "reservation_end_time": end and at(end)}
 
