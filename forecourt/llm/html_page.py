@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 
 from forecourt.llm.html_names import (
@@ -44,6 +44,15 @@ _ARTICLE_BONUS, _NAME_BONUS, _HEADLINE_BONUS = 8.0, 2.0, 10.0
 # A block is a link if more than this share of its letters and digits is inside links.
 _LINKED_SHARE = 0.8
 
+# All that is not text: comments, declarations, elements with raw content, and tags. One pattern is
+# faster than the standard library's parser, and accepts any input.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
+           | (script|style|textarea|title)(?=[\s>])(?![^>]*/>) .*? (?:</\1[^>]*>?|\Z)
+           | (/?) ([a-z][^\s/>]*) ((?: [^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | = )*+) >? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NOT_A_LETTER = re.compile(r"\W+")
 _NUMBER = re.compile(r"\d+")
 
@@ -105,7 +114,7 @@ class Container:
         return container
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A run of text; ``links`` counts its links if it consists of them, and is 0 otherwise."""
 
@@ -115,12 +124,12 @@ class Block:
     container: Container
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     """An open element, with what it inherits from those around it."""
 
     tag: str
-    position: tuple[int, int]
+    position: int
     container: Container
     dropped: bool = False
     headings_only: bool = False
@@ -184,26 +193,22 @@ class Page:
                 yield from run
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Cuts a page into blocks. The elements at ``trusted`` positions are not judged by name."""
 
-    def __init__(self, html: str, trusted: Collection[tuple[int, int]] = ()) -> None:
-        super().__init__()
+    def __init__(self, html: str, trusted: Collection[int] = ()) -> None:
         self.blocks: list[Block] = []
         self.containers = [Container(None, "", 0)]
         self._trusted = trusted
-        self._open = [_Element("", (0, 0), self.containers[0])]
+        self._open = [_Element("", -1, self.containers[0])]
         self._open_tags: Counter[str] = Counter()
         self._around_lost_headline: list[_Element] = []
         self._pending: list[str] = []
         self._linked: list[str] = []
         self._links = 0
-        # Browsers read "<![" as a comment up to the next ">"; the standard parser may reject it.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
-        self.close()
-        self._end_block()
+        self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
 
-    def misjudged_wrappers(self) -> list[tuple[int, int]]:
+    def misjudged_wrappers(self) -> list[int]:
         """The elements around the headline, if it seems that the article was dropped with them.
 
         Some sites wrap everything in a form, or in a name such as "content-sidebar-wrap".
@@ -215,7 +220,22 @@ class _Reader(HTMLParser):
             around.pop()
         return [element.position for element in around if element.dropped]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        resume = 0
+        for markup in _MARKUP.finditer(html):
+            start, end = markup.span()
+            if start > resume:
+                self._add_text(html[resume:start])
+            resume = end
+            _, slash, tag, attributes = markup.groups()
+            if slash:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes, start)
+        self._add_text(html[resume:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: str, position: int) -> None:
         breaks_text = tag in BLOCKS or tag == "br"
         if breaks_text:
             self._end_block()
@@ -231,27 +251,31 @@ class _Reader(HTMLParser):
         elif tag == "h1":
             self._around_lost_headline = list(self._open)
         is_too_deep = len(self._open) > MAX_DEPTH and (outer.dropped or tag not in NEVER_TEXT)
-        if not (tag in VOID or tag in ("html", "head", "body") or is_too_deep):
-            self._enter(tag, {name: value or "" for name, value in attrs}, outer)
+        is_empty = tag in VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+        if not (is_empty or is_too_deep or tag in ("html", "head", "body")):
+            self._enter(tag, attributes, position, outer)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close({tag}, () if tag in BLOCKS or tag in NEVER_TEXT or tag == "a" else BLOCKS)
         elif tag in ("p", "br"):
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.dropped and (element.in_heading or not element.headings_only):
+            data = unescape(data)
             self._pending.append(data)
             if element.in_link:
                 self._linked.append(data)
 
-    def _enter(self, tag: str, attrs: dict[str, str], outer: _Element) -> None:
+    def _enter(self, tag: str, attributes: str, position: int, outer: _Element) -> None:
+        pairs = _ATTRIBUTE.findall(attributes) if attributes and not outer.dropped else ()
+        attrs = {name.lower(): value.strip("\"'") for name, value in pairs}
         is_link = tag == "a" and "href" in attrs
         element = _Element(
             tag,
-            self.getpos(),
+            position,
             outer.container,
             outer.dropped or tag in NEVER_TEXT,
             outer.headings_only,
@@ -312,6 +336,8 @@ class _Reader(HTMLParser):
                 container.parent.has_prose |= container.has_prose
 
     def _end_block(self) -> None:
+        if not self._pending:
+            return
         if text := " ".join("".join(self._pending).split()):
             element, linked = self._open[-1], "".join(self._linked)
             is_link = bool(linked) and _letters(linked) > _LINKED_SHARE * _letters(text)
