@@ -212,7 +212,8 @@ def _pickups(tables: Tables, settings: Settings) -> DataFrame:
 def _sum_per_reservation(
     tables: Tables, settings: Settings, per_vehicle: DataFrame, *by: str
 ) -> DataFrame:
-    like = [dimensions.assignments(tables), tables["vehicles"]]
+    # A vehicle has at most one weight per model, so only many assignments can make it hot.
+    like = [dimensions.assignments(tables)]
     return (
         salted_join([_pickups(tables, settings), per_vehicle], "vehicle_id", like=like)
         .groupBy("reservation_id", *by)
