@@ -21,7 +21,7 @@ from forecourt.storage.scratch import materialise
 TASK_ROWS_SETTING = "spark.forecourt.joinRowsPerTask"
 DEFAULT_TASK_ROWS = 1_000_000
 
-# The keys whose rows are counted. Any other holds less than a thousandth of the rows.
+# The keys whose rows are counted. Any other makes less than a thousandth of the joined rows.
 MAX_SUSPECTS = 1_000
 
 # The rows expected in the sample from a key that is just large enough to matter.
@@ -47,7 +47,7 @@ def salted_join(
     conf = joined.sparkSession.conf
     task_rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     most_tasks = 8 * int(conf.get("spark.sql.shuffle.partitions"))
-    suspects = _frequent_keys(like or tables, key, task_rows ** (1 / len(tables)))
+    suspects = _suspects(like or tables, len(tables), key, task_rows)
 
     heights = _row_counts(joined, key, suspects)
     for other in others:
@@ -62,13 +62,20 @@ def salted_join(
     return joined
 
 
-def _frequent_keys(tables: Sequence[DataFrame], key: str, rows_per_table: float) -> list[int]:
-    """The keys that may average ``rows_per_table``, as those with a large product of counts do."""
-    least = rows_per_table * len(tables)
-    rate = min(1.0, _SAMPLED_PER_SUSPECT / least)
-    sample = stack(rows.select(key) for rows in tables).sample(rate, seed=0).dropna()
-    frequent = sample.groupBy(key).count().where(F.col("count") > rate * least / 2)
-    return [value for value, _ in frequent.orderBy(F.desc("count")).take(MAX_SUSPECTS)]
+def _suspects(tables: Sequence[DataFrame], n_joined: int, key: str, task_rows: int) -> list[int]:
+    """The keys whose counts in a sample, generously read, multiply to more than ``task_rows``."""
+    least_rows = n_joined * task_rows ** (1 / n_joined)
+    rate = min(1.0, _SAMPLED_PER_SUSPECT / least_rows)
+    keys = stack(rows.select(key, F.lit(side).alias("side")) for side, rows in enumerate(tables))
+    counts = (F.count_if(F.col("side") == side) + 1.0 for side in range(len(tables)))
+    estimates = (
+        keys.sample(rate, seed=0)
+        .dropna()
+        .groupBy(key)
+        .agg((math.prod(counts) / rate**n_joined).alias("rows"))
+        .where(F.col("rows") > task_rows)
+    )
+    return [value for value, _ in estimates.orderBy(F.desc("rows")).take(MAX_SUSPECTS)]
 
 
 def _row_counts(rows: DataFrame, key: str, values: list[int]) -> dict[int, int]:
