@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.documents import KEY, key_columns, keyed_rows, one_per_key, restore_rows
@@ -31,6 +31,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-6
 MAX_ITERATIONS = 100
 
+# The order in which a source's documents queue for one more copy.
+_QUEUE_ORDER = ("turn", *KEY, "serial")
+
 # Adds a column `weight` to a table that has one row for each `source`.
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -135,7 +138,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         rate = F.when(F.col("size") > 0, F.round(_rate(recipe.max_copies), 9)).otherwise(0.0)
         tilts = sources.select("stratum", "source_size", "target", "tilt")
         rated = skew_join(sized, tilts, "stratum").withColumn("rate", rate)
-        return workspace.keep(_with_copies(rated, sources, recipe.seed, workspace))
+        return workspace.keep(_with_copies(rated, recipe.seed, workspace))
 
 
 def _with_targets(histogram: DataFrame, recipe: Recipe, workspace: Workspace) -> DataFrame:
@@ -219,9 +222,7 @@ def _exact_sum(values: Column) -> Column:
     return F.sum(values.cast("decimal(38, 9)")).cast("double")
 
 
-def _with_copies(
-    rated: DataFrame, sources: DataFrame, seed: int, workspace: Workspace
-) -> DataFrame:
+def _with_copies(rated: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
     """Round all rates down, then round up in a random order until each source's target is met.
 
     The order is that of Pareto sampling, in which a document's chance is its rate's fraction.
@@ -232,20 +233,49 @@ def _with_copies(
     turn = F.try_divide(draw / (1 - draw) * (1 - fraction), fraction)
     rows = rated.withColumns({"copies": F.floor("rate"), "turn": turn})
     # Tells repeated rows apart. It is stored before it is used, so a rerun task cannot change it.
-    rows = rows.withColumn("serial", F.monotonically_increasing_id())
+    rows = workspace.store(rows.withColumn("serial", F.monotonically_increasing_id()))
 
-    queue = None
+    gap = F.col("target") - F.sum(F.col("copies") * F.col("size"))
+    place, last = F.struct(*_QUEUE_ORDER), F.col("last")
+    is_reached = last.isNull() | (place < last) | (place == last) & F.col("last_fits")
     for part_that_must_fit in (1.0, 0.5):
-        rows = workspace.store(rows)
-        queue = queue or OrderedGroups.sized_for(rows, ["stratum"], ["turn", *KEY, "serial"])
-        taken = rows.groupBy("stratum").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-        gaps = taken.join(sources, "stratum").selectExpr("stratum", "target - taken AS gap")
+        gaps = rows.groupBy("stratum", "target").agg(gap.alias("gap")).drop("target")
+        gapped = skew_join(rows, workspace.store(gaps), "stratum")
         need = F.col("size") * part_that_must_fit
         waiting = (F.col("copies") < F.col("rate")) & (need <= F.col("gap"))
-        queued = queue.scan(
-            skew_join(rows, workspace.store(gaps), "stratum"),
-            ahead=sum_before(F.when(waiting, F.col("size"))),
+        ends = workspace.store(_where_gaps_close(gapped.where(waiting), need, workspace))
+        rows = (
+            skew_join(gapped, ends, "stratum", how="left")
+            .withColumn("copies", F.col("copies") + (waiting & is_reached).cast("int"))
+            .select(*rows.columns)
         )
-        copies = F.col("copies") + (waiting & (F.col("ahead") + need <= F.col("gap"))).cast("int")
-        rows = queued.withColumn("copies", copies).select(*rows.columns)
     return rows
+
+
+def _where_gaps_close(queue: DataFrame, need: Column, workspace: Workspace) -> DataFrame:
+    """Per source, the ``last`` place in its queue that the gap reaches, and if that document fits.
+
+    A source whose whole queue fits has no row. Queues are not sorted: sizes are summed per band of
+    log(turn), and only the band in which the gap closes is put in order. Whatever the rates, that
+    logarithm has a density of at most 1/4, so a band holds a fraction of one task's share even of
+    the largest source. The width of the bands does not change the result.
+    """
+    bands_per_unit = int(queue.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = queue.withColumn("band", F.floor(F.log("turn") * bands_per_unit))
+    by_band = Window.partitionBy("stratum").orderBy("band")
+    closing = (
+        banded.groupBy("stratum", "gap", "band")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", F.sum("words").over(by_band) - F.col("words"))
+        .where("before <= gap AND gap < before + words")
+        .select("stratum", "band", "before")
+    )
+    near = workspace.store(skew_join(banded, workspace.store(closing), "stratum", "band"))
+    in_order = OrderedGroups.sized_for(near, ["stratum"], _QUEUE_ORDER)
+    ahead, gap = F.col("before") + F.col("in_band"), F.col("gap")
+    return (
+        in_order.scan(near, in_band=sum_before(F.col("size")))
+        .where((ahead <= gap) & (gap < ahead + F.col("size")))
+        .withColumns({"last": F.struct(*_QUEUE_ORDER), "last_fits": ahead + need <= gap})
+        .select("stratum", "last", "last_fits")
+    )

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from forecourt.llm.mixing import Recipe, cyclic_weights, fixed_weights, mix_documents, plan_mix
+from forecourt.session import temporary_conf
 from tests.helpers import bag, frame
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -71,3 +72,16 @@ def test_the_mix_repeats_whole_rows_and_copes_with_odd_ones(spark):
     found = mix.collect()
     assert Counter(row[:3] for row in found) == {data[0]: 2, data[1]: 4, data[3]: 2}
     assert sorted(row[3:] for row in found if row.doc_id == 2) == [(7, 8, n) for n in (1, 2, 3, 4)]
+
+
+def test_rounding_meets_the_targets_alike_for_any_width_of_its_bands(spark):
+    docs = corpus_of(spark, {"hot": [1, 2, 3] * 400, "small": [2] * 303})
+    plans = []
+    for partitions in ("1", "16"):
+        with temporary_conf(spark, {"spark.sql.shuffle.partitions": partitions}):
+            plans.append(plan_mix(docs, Recipe(cyclic_weights([1]))).collect())
+    assert bag(plans[0]) == bag(plans[1])
+    taken = {s: sum(row.copies * row.size for row in own) for s, own in by_source(plans[0]).items()}
+    # Both targets are 1503. A last document is taken if half of it fits.
+    assert taken["hot"] in (1503, 1504)
+    assert taken["small"] == 1504
