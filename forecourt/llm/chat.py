@@ -146,32 +146,33 @@ class ChatCodec:
         return self.unescape(self.tokenizer.decode(ids.tolist()))
 
 
-def format_conversations(turns: DataFrame, codec: ChatCodec) -> DataFrame:
-    """Encode ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), one output row for each.
+def format_turns(turns: DataFrame, codec: ChatCodec) -> DataFrame:
+    """Encode ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) where they lie, with no shuffle.
 
-    Returns ``conv_id``, ``position`` (from 0), ``token_offset`` (the conversation's tokens before
-    this turn), ``input_ids``, ``loss_mask`` and ``formatted``. A conversation is its rows joined
-    by position; :func:`training_sequences` does that.
+    Returns a row for each: ``conv_id``, ``order`` (a struct that sorts a conversation's turns),
+    ``input_ids``, ``loss_mask`` and ``formatted``.
 
     A null role or text is empty. Turns are ordered by ``turn`` with null last, ties by how role
     and text begin and then by their hash; a repeated row is a further turn. Rows without a
     ``conv_id`` form one conversation. Other columns are ignored; an empty table gives an empty one.
     """
-    rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    # Of bounded size, because the points at which a long conversation is cut go to every task.
-    tie = "struct(left(role, 64) AS role, left(text, 64) AS text, xxhash64(role, text) AS hash)"
-    rows = rows.withColumn("tie", F.expr(tie))
-    placed = OrderedGroups.sized_for(rows, ["conv_id"], ["unnumbered", "turn", "tie"]).scan(
-        rows.withColumn("encoded", _encode(turns.sparkSession, codec)),
+    encoded = _with_order(turns).withColumn("encoded", _encode(turns.sparkSession, codec))
+    return encoded.select("conv_id", "order", "encoded.*")
+
+
+def format_conversations(turns: DataFrame, codec: ChatCodec) -> DataFrame:
+    """:func:`format_turns`, with each turn placed in its conversation.
+
+    Returns ``conv_id``, ``position`` (from 0), ``token_offset`` (the conversation's tokens before
+    this turn), ``input_ids``, ``loss_mask`` and ``formatted``. A conversation is its rows joined
+    by position; :func:`training_sequences` does that.
+    """
+    placed = OrderedGroups.sized_for(_with_order(turns), ["conv_id"], ["order"]).scan(
+        format_turns(turns, codec),
         position=sum_before(F.lit(1)),
-        token_offset=sum_before(F.size("encoded.input_ids")),
+        token_offset=sum_before(F.size("input_ids")),
     )
-    return placed.select("conv_id", "position", "token_offset", "encoded.*")
+    return placed.select("conv_id", "position", "token_offset", *_ENCODED.names)
 
 
 def training_sequences(formatted: DataFrame, max_tokens: int) -> DataFrame:
@@ -212,6 +213,14 @@ def read_back(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     return decoded.select(*formatted.columns, "decoded.*")
 
 
+def _with_order(turns: DataFrame) -> DataFrame:
+    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
+    # Of bounded size, because the points at which a long conversation is cut go to every task.
+    order = """struct(turn IS NULL AS unnumbered, turn,
+        left(role, 64) AS role, left(text, 64) AS text, xxhash64(role, text) AS hash)"""
+    return turns.select("conv_id", "turn", *said).withColumn("order", F.expr(order))
+
+
 def _encode(spark: SparkSession, codec: ChatCodec) -> Column:
     tokenizer, template = spark.sparkContext.broadcast(codec.tokenizer), codec.template
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.chat import ChatCodec, format_conversations, load_tokenizer, read_back
+from forecourt.llm.chat import ChatCodec, format_turns, load_tokenizer, read_back
 from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.html_extraction import extract_main_text
 from forecourt.llm.jaccard import near_duplicate_groups
@@ -86,16 +86,16 @@ def chat_digests(turns: DataFrame, codec: ChatCodec | None = None) -> DataFrame:
     batch at a time. Encoding and decoding happen before that, spread over all tasks.
     """
     codec = codec or ChatCodec(load_tokenizer())
-    decoded = read_back(format_conversations(turns, codec), codec).select(
+    decoded = read_back(format_turns(turns, codec), codec).select(
         F.col("conv_id").cast("bigint").alias("conv_id"),
-        "position",
+        "order",
         "role",
         "text",
         "loss_text",
         F.length("formatted").alias("formatted_chars"),
         F.size("input_ids").alias("n_tokens"),
     )
-    in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "order")
     return in_order.mapInArrow(_digest_conversations, from_arrow_schema(pa.schema(_CHAT_DIGEST)))
 
 

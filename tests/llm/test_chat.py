@@ -8,6 +8,7 @@ from forecourt.llm.chat import (
     ChatCodec,
     ChatTemplate,
     format_conversations,
+    format_turns,
     load_tokenizer,
     read_back,
     training_sequences,
@@ -82,6 +83,14 @@ def test_a_long_conversation_is_split_into_whole_sequences(spark, codec):
     assert {len(part.input_ids) for part in parts[:-1]} == {16}
 
 
+def test_turns_are_formatted_without_a_shuffle(spark, codec):
+    said = [(1, None, "user", "c"), (1, 9, "assistant", "b"), (1, 2, "user", "a")]
+    formatted = format_turns(spark.createDataFrame(said, TURNS), codec)
+    assert "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+    spelt = [row.formatted for row in formatted.orderBy("order").collect()]
+    assert spelt == ["[INST]a[/INST]", "<s>b</s>", "[INST]c[/INST]"]
+
+
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError, match="opening marker"):
         ChatTemplate({"user": ("<a>", "<b>"), "assistant": ("<a>", "<c>")})
