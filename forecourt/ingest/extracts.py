@@ -24,11 +24,12 @@ def extract_booking_times(
     """
     key, saved = reservations.column("reservation_id"), reservations.column("created_at")
     in_time = f"{saved} BETWEEN {timestamp_literal(since)} AND {timestamp_literal(until)}"
+    # The id range comes first: Derby parses the time bounds anew for each row that reaches them.
     parts = (
         reservations.database.query(
             spark,
             f"SELECT {key}, MIN({saved}) AS booked_at FROM {reservations.relation} "
-            f"WHERE {in_time} AND ({id_range}) GROUP BY {key}",
+            f"WHERE ({id_range}) AND {in_time} GROUP BY {key}",
         )
         for id_range in reservations.ranges(spark, "reservation_id")
     )
