@@ -47,8 +47,9 @@ class Database:
         """Read a table or derived table, with one task for each condition in ``ranges``."""
         rows = self._open(spark, relation, ranges)
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        texts = {name: _exact_text(name) for name, kind in rows.dtypes if kind == "string"}
         if not times:
-            return rows
+            return rows.withColumns(texts)
         # JDBC turns a wall-clock time into an instant by the JVM's zone and calendar, and Spark
         # turns it back by its own, which can shift it. As text it arrives unchanged.
         columns = ", ".join(
@@ -56,7 +57,7 @@ class Database:
             for name, column in zip(rows.columns, map(self.quote, rows.columns), strict=True)
         )
         as_text = self._open(spark, f"(SELECT {columns} FROM {relation}) as_text", ranges)
-        return as_text.withColumns({name: _parsed_time(name) for name in times})
+        return as_text.withColumns(texts | {name: _parsed_time(name) for name in times})
 
     def _open(self, spark: SparkSession, relation: str, ranges: Sequence[str]) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
@@ -163,6 +164,14 @@ def timestamp_literal(value: datetime) -> str:
     return f"'{datetime.isoformat(value, ' ', 'microseconds')}'"
 
 
+def _exact_text(column: str) -> Column:
+    """The same text, as an expression on which Spark passes no filter to the database.
+
+    A database may ignore case or trailing spaces when it compares, or refuse to compare long text.
+    """
+    return F.concat(F.col(quoted(column)), F.lit(""))
+
+
 def _parsed_time(column: str) -> Column:
     """A time that was sent as text. A zero date is a value, not null, and becomes the year 1.
 

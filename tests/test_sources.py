@@ -104,6 +104,17 @@ def test_filters_reach_the_database(spark, saves):
     assert rows(undated) == [(None, None)]
 
 
+@pytest.mark.parametrize("kind", ["VARCHAR(20)", "CLOB"])
+def test_text_from_a_database_is_compared_exactly(spark, kind):
+    database = embedded_database(
+        spark, f"CREATE TABLE t (name {kind})", "INSERT INTO t VALUES 'Test', 'Test ', NULL"
+    )
+    names = SqlTable(database, "T").read(spark)
+    assert rows(names.where("name = 'Test'")) == [("Test",)]
+    assert rows(names.where("name NOT IN ('Test', 'Headquarters')")) == [("Test ",)]
+    assert rows(names.where("name IS NULL")) == [(None,)]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_the_database_computes_booking_times_within_the_bounds(spark, saves, zone):
     with jvm_zone(spark, zone):
