@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
+from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.spans import moment
 from forecourt.functions.text import quoted
+from forecourt.sources.schemas import TEXT, ddl
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
 _LARGEST_BIGINT = 2**63 - 1
 
+# How many values decide where a read is divided. Some databases take no longer IN list.
+_PROBES = 1000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -61,8 +67,14 @@ class Database:
 
     def _open(self, spark: SparkSession, relation: str, ranges: Sequence[str]) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        predicates = list(ranges) or None
-        return spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
+        load = partial(spark.read.jdbc, self.url, relation, predicates=list(ranges) or None)
+        rows = load(properties=options)
+        # A session may keep the lengths of text types, but Spark can fetch only plain strings.
+        plain = {name: TEXT for name, kind in rows.dtypes if kind.startswith(("char(", "varchar("))}
+        if not plain:
+            return rows
+        rows = load(properties=options | {"customSchema": ddl(dict(rows.dtypes) | plain)})
+        return rows.withColumns({name: F.col(quoted(name)).cast(TEXT) for name in plain})
 
 
 @dataclass(frozen=True)
@@ -121,7 +133,7 @@ class SqlTable:
     def ranges(self, spark: SparkSession, name: str) -> list[str]:
         """SQL conditions on an integer column, of which every row meets exactly one.
 
-        The cuts are the values at evenly spaced ranks, so ranges hold about equally many rows
+        The cuts are estimated quantiles of the column, so ranges hold about equally many rows
         however the values are spread. A frequent value, null included, gets its own range. The
         outer ranges are open, so rows that are inserted meanwhile are still read.
         """
@@ -129,7 +141,9 @@ class SqlTable:
         counts = f"SELECT COUNT(*) AS n_rows, COUNT({column}) AS n_values FROM {self.relation}"
         n_rows, n_values = map(int, database.query(spark, counts).first())
         parts = max(round(database.connections * n_values / max(n_rows, 1)), 1)
-        cuts = self._values_at(spark, column, {n_values * n // parts + 1 for n in range(1, parts)})
+        probes = self._probes(spark, column, n_values) if parts > 1 else []
+        ranks = {len(probes) * n // parts for n in range(1, parts)}
+        cuts = [value for rank, value in enumerate(probes) if rank in ranks]
         cuts = sorted({*cuts, *(a + 1 for a, b in pairwise(cuts) if a == b < _LARGEST_BIGINT)})
 
         lower = [f"{column} IS NOT NULL", *(f"{column} >= {cut}" for cut in cuts)]
@@ -144,18 +158,19 @@ class SqlTable:
         rows = self.database.read(spark, self.relation, ranges)
         return rows.withColumnsRenamed({own: declared for declared, own in self.columns.items()})
 
-    def _values_at(self, spark: SparkSession, column: str, ranks: Collection[int]) -> list[int]:
-        """The values at these ranks, from 1, found in one ordered pass over the column."""
-        if not ranks:
-            return []
+    def _probes(self, spark: SparkSession, column: str, n_values: int) -> list[int]:
+        """One value from each equal stretch of the column, found in one pass and then sorted."""
+        stretches = min(n_values, _PROBES)
+        edges = [n_values * n // stretches for n in range(stretches + 1)]
+        # A fixed stride could fall in step with a pattern in the order of the rows.
+        rng = Random(0)
+        places = ", ".join(str(rng.randint(start + 1, end)) for start, end in pairwise(edges))
+
         values = f"SELECT {column} AS k FROM {self.relation} WHERE {column} IS NOT NULL"
-        # Derby cannot order a window, but numbers rows in the order of their subquery.
-        numbered = (
-            f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({values} ORDER BY k) listed"
-            if self.database.url.startswith("jdbc:derby:")
-            else f"SELECT k, ROW_NUMBER() OVER (ORDER BY k) AS n FROM ({values}) listed"
-        )
-        picked = f"SELECT k FROM ({numbered}) numbered WHERE n IN ({', '.join(map(str, ranks))})"
+        # Any order will do. Some databases insist on one; Derby would need temporary files for it.
+        order = "" if self.database.url.startswith("jdbc:derby:") else "ORDER BY k"
+        numbered = f"SELECT k, ROW_NUMBER() OVER ({order}) AS n FROM ({values}) listed"
+        picked = f"SELECT k FROM ({numbered}) numbered WHERE n IN ({places})"
         return sorted(int(value) for (value,) in self.database.query(spark, picked).collect())
 
 

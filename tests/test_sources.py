@@ -10,6 +10,7 @@ from forecourt.functions.records import RENTAL_END, RENTAL_START
 from forecourt.ingest.extracts import assignments_per_station, extract_booking_times
 from forecourt.ingest.snapshot import open_snapshot, source_snapshot
 from forecourt.plans.monthly import monthly_utilisation
+from forecourt.session import temporary_conf
 from forecourt.settings import EXAMPLE, Region
 from forecourt.sources.jdbc import Database, SqlTable
 from forecourt.sources.schemas import SchemaError
@@ -92,6 +93,26 @@ def test_connections_get_about_equally_many_rows(spark, oddities):
     assert sum(sizes) == len(ids) and max(sizes) <= 2 * len(ids) / 6
 
 
+@pytest.mark.parametrize(
+    "key",
+    ["-n", "MOD(n * 919, 40000)", f"MOD(n, 4) * {2**61} + n", "CASE WHEN MOD(n, 8) > 0 THEN n END"],
+    ids=["falling", "scattered", "interleaved", "with nulls"],
+)
+def test_a_long_table_is_divided_evenly_in_any_order_of_its_rows(spark, key):
+    database = embedded_database(
+        spark,
+        "CREATE TABLE digits (d BIGINT)",
+        f"INSERT INTO digits VALUES {', '.join(map(str, range(200)))}",
+        "CREATE TABLE t (n BIGINT, id BIGINT)",
+        f"""INSERT INTO t SELECT n, {key}
+            FROM (SELECT ROW_NUMBER() OVER () AS n FROM digits a, digits b) numbers""",
+    )
+    table = SqlTable(replace(database, connections=8), "T", split_by="ID").read(spark)
+    sizes = [size for _, size in rows(table.groupBy(F.spark_partition_id()).count())]
+    assert bag(table.select("n")) == bag(spark.range(1, 40_001))
+    assert max(sizes) <= 1.5 * 40_000 / 8
+
+
 def test_a_source_may_be_a_statement_with_a_condition(spark, saves):
     keys = f'SELECT DISTINCT "KEY" FROM {saves.qualified_name}'
     table = replace(saves, statement=keys, where='"KEY" > 0')
@@ -115,6 +136,19 @@ def test_text_from_a_database_is_compared_exactly(spark, kind):
     assert rows(names.where("name IS NULL")) == [(None,)]
 
 
+def test_a_database_is_read_in_a_session_that_keeps_text_lengths(spark):
+    database = embedded_database(
+        spark,
+        "CREATE TABLE t (id INT, code CHAR(2), name VARCHAR(20), saved TIMESTAMP)",
+        "INSERT INTO t VALUES (1, 'DE', 'Test ', '2021-01-01 10:00:00.5')",
+    )
+    table = SqlTable(replace(database, options={"customSchema": "ID bigint"}), "T")
+    with temporary_conf(spark, {"spark.sql.preserveCharVarcharTypeInfo": "true"}):
+        read = table.read(spark)
+        assert [kind for _, kind in read.dtypes] == ["bigint", "string", "string", "timestamp_ntz"]
+        assert rows(read) == [(1, "DE", "Test ", at("2021-01-01 10:00:00.5"))]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_the_database_computes_booking_times_within_the_bounds(spark, saves, zone):
     with jvm_zone(spark, zone):
